@@ -1,0 +1,37 @@
+"""Shard-pruned reads of the readings.
+
+Readings are delivered as block files and each segment's meters sit in a few blocks. When
+only some segments are needed, only their blocks should be opened. The list of blocks is
+small (one name per block file), so it is turned into a literal ``IN`` filter that Spark
+pushes into the scan: on a table partitioned by ``block`` whole folders are skipped, and on
+a single Parquet dataset row groups whose block statistics miss the list are skipped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlab.sources.tables import READINGS_SCHEMA
+
+# Most block files the literal filter will carry; beyond it a semi-join is used instead.
+MAX_LITERAL_SHARDS = 10_000
+
+
+def shard_names(shards: DataFrame, col: str = "file") -> list[str]:
+    """The distinct shard names in ``shards``, sorted (bounded by the number of block files)."""
+    names = shards.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_LITERAL_SHARDS + 1)
+    return sorted(r[0] for r in names.collect())
+
+
+def shard_pruned_scan(spark: SparkSession, path: str, shards: DataFrame, col: str = "file") -> DataFrame:
+    """Rows of the readings at ``path`` whose ``block`` is one of the shards named in ``shards``.
+
+    Whole blocks are returned unchanged, whatever meters they hold.
+    """
+    readings = spark.read.schema(READINGS_SCHEMA).parquet(path)
+    names = shard_names(shards, col)
+    if len(names) <= MAX_LITERAL_SHARDS:
+        return readings.where(F.col("block").isin(names))
+    wanted = shards.select(F.col(col).alias("block")).distinct()
+    return readings.join(wanted, "block", "left_semi").select(*readings.columns)
