@@ -1,0 +1 @@
+SELECT * FROM meter_readings WHERE block IN (SELECT file FROM households WHERE acorn IN ('ACORN-A', 'ACORN-B', 'ACORN-C', 'ACORN-D'))
