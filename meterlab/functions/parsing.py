@@ -3,8 +3,9 @@
 Raw readings arrive as text. Times look like ``2013-01-08 16:30:00.0000000`` (seven fraction
 digits, sometimes none) and energy like ``0.304``, `` 0.049``, ``Null`` or ``NaN``. The parsers
 below accept exactly the documented forms and turn anything else into null, without depending
-on the session time zone or on ANSI mode: times are built with ``try_make_timestamp_ntz`` from
-regex-extracted fields, numbers are validated by a regex before any cast.
+on the session time zone or on ANSI mode: a time is checked by one regex, its fields are cut out by
+position and assembled with ``try_make_timestamp_ntz``; numbers are validated by a regex
+before any cast.
 """
 
 from __future__ import annotations
@@ -25,18 +26,23 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def _timestamp_from_match(text: Column, pattern: str, with_fraction: bool) -> Column:
+    """Build a wall-clock time from text already known to match ``pattern``.
+
+    The pattern fixes every field's position, so fields are cut out with ``substring``
+    (cheap) after a single regex test, instead of one regex extraction per field.
+    """
     matched = text.rlike(pattern)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
-    seconds = F.regexp_extract(text, pattern, 6)
+    seconds = F.substring(text, 18, 2)
     if with_fraction:
         # Keep the fraction to the microsecond: drop a seventh digit, pad shorter ones.
-        frac = F.rpad(F.substring(F.regexp_extract(text, pattern, 7), 1, 6), 6, "0")
+        frac = F.rpad(F.substring(text, 21, 6), 6, "0")
         seconds = F.concat(seconds, F.lit("."), frac)
     sec = seconds.cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), sec)
+    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec)
     return F.when(matched, ts)
 
 
