@@ -28,3 +28,8 @@ def segment_group_classifier(spark: SparkSession, root: str) -> DataFrame:
 def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily energy forecasts for June 2014 from each meter's own earlier complete days."""
     return Sh.next_day_forecast(M.daily_usage(R.grid_readings(read_readings(spark, root))))
+
+
+def similar_meters(spark: SparkSession, root: str) -> DataFrame:
+    """For each meter, the five meters with the most similar average daily load shape."""
+    return Sh.similar_meters(_shapes(spark, root))

@@ -121,3 +121,23 @@ def test_clusters_cover_complete_meters(spark, data_dir):
     clusters = models.meter_load_clusters(spark, root).toPandas()
     assert clusters.lclid.is_unique and len(clusters) > 0
     assert clusters.cluster.between(0, 3).all() and (clusters.distance >= 0).all()
+
+
+def test_similar_meters_equal_brute_force(spark, data_dir):
+    import numpy as np
+
+    root = f"{data_dir}/sf0.01"
+    got = models.similar_meters(spark, root).toPandas()
+    shapes = models.Sh.complete_shapes(models._shapes(spark, root)).toPandas()
+    ids = shapes.lclid.tolist()
+    p = np.array(shapes.profile.tolist())
+    u = p / np.linalg.norm(p, axis=1, keepdims=True)
+    sim = u @ u.T
+    want = []
+    for i, x in enumerate(ids):
+        order = sorted((-sim[i, j], ids[j]) for j in range(len(ids)) if j != i)[:5]
+        want += [(x, r + 1, nb, -s) for r, (s, nb) in enumerate(order)]
+    rows = sorted(map(tuple, got[["lclid", "rank", "neighbour", "similarity"]].values.tolist()))
+    assert len(rows) == len(want)
+    for a, b in zip(rows, sorted(want)):
+        assert a[:3] == b[:3] and a[3] == pytest.approx(b[3], abs=1e-9)
