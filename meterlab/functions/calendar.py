@@ -1,8 +1,9 @@
 """Calendar fields and time arithmetic on wall-clock (``timestamp_ntz``) times.
 
-``date_trunc`` on a ``timestamp_ntz`` goes through the session time zone and returns a zoned
-type, which shifts times inside a daylight-saving gap. Arithmetic here works on microseconds
-since 1970-01-01 instead (``timestamp_diff`` / ``timestamp_add``), which is zone-free.
+``date_trunc``, ``timestamp_diff`` and ``timestamp_add`` on a ``timestamp_ntz`` go through the
+session time zone, which shifts times by an hour in winter or inside a daylight-saving gap
+when the session is not on UTC. Arithmetic here works on microseconds since 1970-01-01,
+computed from and turned back into calendar fields, which Spark handles without a zone.
 """
 
 from __future__ import annotations
@@ -18,21 +19,42 @@ MICROS_PER_HALF_HOUR = 1_800_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_SECOND = 1_000_000
 
+_EPOCH_DATE = _dt.date(1970, 1, 1)
 
-def _epoch() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
+
+def _epoch_date() -> Column:
+    return F.lit(_EPOCH_DATE)
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock time."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), as_col(ts))
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, in any session time zone.
+
+    Built from the date and the time-of-day fields, which Spark reads from a
+    ``timestamp_ntz`` without consulting the session zone.
+    """
+    t = as_col(ts)
+    days = F.datediff(F.to_date(t), _epoch_date()).cast("long")
+    return (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("long") * F.lit(MICROS_PER_HOUR)
+        + F.minute(t).cast("long") * F.lit(MICROS_PER_MINUTE)
+        + (F.extract(F.lit("SECOND"), t) * F.lit(MICROS_PER_SECOND)).cast("long")
+    )
 
 
 def from_epoch_micros(us: str | Column) -> Column:
-    """Inverse of ``epoch_micros``: a ``timestamp_ntz`` from microseconds since 1970."""
-    return F.timestamp_add("MICROSECOND", as_col(us), _epoch())
+    """Inverse of ``epoch_micros``: a ``timestamp_ntz`` assembled from calendar fields."""
+    u = as_col(us)
+    days = F.floor(u / F.lit(MICROS_PER_DAY))
+    rem = u - days * F.lit(MICROS_PER_DAY)
+    day = F.date_add(_epoch_date(), days.cast("int"))
+    hour = F.floor(rem / F.lit(MICROS_PER_HOUR)).cast("int")
+    minute = F.floor(F.pmod(rem, F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE)).cast("int")
+    sec = F.pmod(rem, F.lit(MICROS_PER_MINUTE)).cast("decimal(18,0)") / F.lit(MICROS_PER_SECOND)
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, sec.cast("decimal(8,6)"))
 
 
 def floor_to(ts: str | Column, micros: int) -> Column:

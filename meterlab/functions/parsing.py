@@ -3,9 +3,9 @@
 Raw readings arrive as text. Times look like ``2013-01-08 16:30:00.0000000`` (seven fraction
 digits, sometimes none) and energy like ``0.304``, `` 0.049``, ``Null`` or ``NaN``. The parsers
 below accept exactly the documented forms and turn anything else into null, without depending
-on the session time zone or on ANSI mode: a time is checked by one regex, its fields are cut out by
-position and assembled with ``try_make_timestamp_ntz``; numbers are validated by a regex
-before any cast.
+on the session time zone or on ANSI mode: a time's digit layout is checked with a character
+mask, its fields are cut out by position and assembled with ``try_make_timestamp_ntz``;
+numbers are validated by a regex before any cast.
 """
 
 from __future__ import annotations
@@ -15,23 +15,30 @@ from pyspark.sql import functions as F
 
 from meterlab.functions._util import as_col
 
-# Reading time: date, time of day and an optional fraction of one to seven digits.
-READING_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)(?:\.(\d{1,7}))?$"
-# Hourly weather time: date and time of day, no fraction.
-HOUR_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 # Calendar day of the daily weather export.
 DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 # A plain decimal number: optional sign, digits with an optional point, or a point and digits.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
-def _timestamp_from_match(text: Column, pattern: str, with_fraction: bool) -> Column:
-    """Build a wall-clock time from text already known to match ``pattern``.
+def _digit_shape(text: Column) -> Column:
+    """The text with every digit replaced by ``0``, to compare against fixed layouts."""
+    return F.translate(text, "0123456789", "0000000000")
 
-    The pattern fixes every field's position, so fields are cut out with ``substring``
-    (cheap) after a single regex test, instead of one regex extraction per field.
+
+# Layouts a reading time may take once digits are masked: no fraction, or one to seven digits.
+_READING_LAYOUTS = ["0000-00-00 00:00:00"] + ["0000-00-00 00:00:00." + "0" * n for n in range(1, 8)]
+_HOUR_LAYOUTS = ["0000-00-00 00:00:00"]
+
+
+def _timestamp_from_layout(text: Column, layouts: list[str], with_fraction: bool) -> Column:
+    """Build a wall-clock time from text whose digit layout is one of ``layouts``.
+
+    The layout fixes every field's position, so fields are cut out with ``substring``; a
+    character mask checks the layout, which is cheaper than a regular expression. Seconds
+    must be below 60 and impossible dates give null.
     """
-    matched = text.rlike(pattern)
+    valid = _digit_shape(text).isin(layouts) & (F.substring(text, 18, 1) <= F.lit("5"))
 
     def part(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).cast("int")
@@ -43,7 +50,7 @@ def _timestamp_from_match(text: Column, pattern: str, with_fraction: bool) -> Co
         seconds = F.concat(seconds, F.lit("."), frac)
     sec = seconds.cast("decimal(8,6)")
     ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec)
-    return F.when(matched, ts)
+    return F.when(valid, ts)
 
 
 def parse_reading_time(col: str | Column) -> Column:
@@ -52,12 +59,12 @@ def parse_reading_time(col: str | Column) -> Column:
     Impossible dates such as February 30 give null rather than an error. A seventh fraction
     digit is dropped (truncated), which keeps microseconds exact.
     """
-    return _timestamp_from_match(as_col(col), READING_TIME_PATTERN, True)
+    return _timestamp_from_layout(as_col(col), _READING_LAYOUTS, True)
 
 
 def parse_hour_time(col: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` (no fraction) as ``timestamp_ntz``; null otherwise."""
-    return _timestamp_from_match(as_col(col), HOUR_TIME_PATTERN, False)
+    return _timestamp_from_layout(as_col(col), _HOUR_LAYOUTS, False)
 
 
 def parse_day(col: str | Column) -> Column:

@@ -100,3 +100,20 @@ def test_calendar_and_grid(spark):
     }
     assert out[1]["hh"] == 47 and out[1]["grid"] is False and out[1]["day_of_week"] == 1
     assert out[2]["grid"] is False and out[2]["hour"] == dt.datetime(2014, 6, 30)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/London", "America/New_York"])
+def test_time_arithmetic_is_zone_free(spark, zone):
+    from meterlab.functions import epoch_micros, from_epoch_micros
+
+    times = [dt.datetime(2013, 3, 31, 1, 30, 5, 123456), dt.datetime(2013, 1, 15, 10, 0), dt.datetime(2013, 10, 27, 1, 30), dt.datetime(1969, 12, 31, 23, 0)]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+        rows = df.select(epoch_micros("ts").alias("us"), from_epoch_micros(epoch_micros("ts")).alias("back"), hour_start("ts").alias("h")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for t, r in zip(times, rows):
+        assert r.us == (t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        assert r.back == t
+        assert r.h == t.replace(minute=0, second=0, microsecond=0)
