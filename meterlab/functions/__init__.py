@@ -24,6 +24,7 @@ from meterlab.functions.parsing import (
     parse_energy,
     parse_hour_time,
     parse_reading_time,
+    reading_time_on_grid,
     trimmed_energy_text,
     truncate_energy,
 )
@@ -44,6 +45,7 @@ __all__ = [
     "parse_energy",
     "parse_hour_time",
     "parse_reading_time",
+    "reading_time_on_grid",
     "trimmed_energy_text",
     "truncate_energy",
     "weekday_name",

@@ -62,6 +62,20 @@ def parse_reading_time(col: str | Column) -> Column:
     return _timestamp_from_layout(as_col(col), _READING_LAYOUTS, True)
 
 
+def reading_time_on_grid(col: str | Column) -> Column:
+    """True when reading-time text, if it parses, names a whole half hour.
+
+    Decided from the text alone (minute 00 or 30, seconds 00, a fraction of zeros up to the
+    microsecond), so filters can use it without parsing the time again. Combine it with a
+    non-null parsed time to also exclude text that does not parse.
+    """
+    text = as_col(col)
+    minute_ok = F.substring(text, 15, 2).isin("00", "30")
+    second_ok = F.substring(text, 18, 2) == F.lit("00")
+    fraction_ok = F.translate(F.substring(text, 21, 6), "0", "") == F.lit("")
+    return minute_ok & second_ok & fraction_ok
+
+
 def parse_hour_time(col: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` (no fraction) as ``timestamp_ntz``; null otherwise."""
     return _timestamp_from_layout(as_col(col), _HOUR_LAYOUTS, False)

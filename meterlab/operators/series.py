@@ -46,7 +46,9 @@ def with_neighbour(
     carry = [c for c in carry if c != order_col]
     cols = [order_col, *carry]
     bucket = "__bucket"
-    bucketed = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
+    # The rows feed three branches below; saving them once to the checkpoint folder keeps
+    # the upstream scan and shuffles from running three times.
+    bucketed = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width))).checkpoint(eager=True)
 
     inner = Window.partitionBy(*keys, bucket).orderBy(order_col)
     step = F.lag if direction == "previous" else F.lead

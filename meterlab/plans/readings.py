@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from meterlab.functions import (
     calendar_fields,
     energy_is_number,
-    is_half_hour_grid,
     parse_energy,
     parse_reading_time,
+    reading_time_on_grid,
     trimmed_energy_text,
     truncate_energy,
 )
@@ -106,7 +106,7 @@ def with_validation_reason(raw: DataFrame, households: DataFrame) -> DataFrame:
         F.when(ts.isNull(), F.lit("bad_time"))
         .when(~energy_is_number("energy_kwh_hh"), F.lit("bad_energy"))
         .when(value < 0, F.lit("negative_energy"))
-        .when(~is_half_hour_grid(ts), F.lit("off_grid"))
+        .when(~reading_time_on_grid("tstp"), F.lit("off_grid"))
         .when(F.col("__known").isNull(), F.lit("unknown_meter"))
         .otherwise(F.lit("ok"))
     )
@@ -114,14 +114,18 @@ def with_validation_reason(raw: DataFrame, households: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).select(*raw.columns, "reason")
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, grid_only: bool = False) -> DataFrame:
     """One row per (lclid, ts): the version with the latest ``received_at``.
 
     Ties on ``received_at`` go to the energy text (white space removed) that sorts last,
     nulls first. Rows whose time does not parse are dropped. Returns
     ``(lclid, ts, kwh, received_at, energy_text)``; ``energy_text`` is the kept row's trimmed
-    text, for analyses that need the value exactly as written.
+    text, for analyses that need the value exactly as written. With ``grid_only`` only
+    versions on a whole half hour are kept; that test reads the raw text, before the
+    deduplication shuffle.
     """
+    if grid_only:
+        raw = raw.where(reading_time_on_grid("tstp"))
     versions = raw.select(
         "lclid",
         parse_reading_time("tstp").alias("ts"),
@@ -131,7 +135,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     latest = keep_latest(
         versions,
         ["lclid", "ts"],
-        [F.col("received_at"), F.col("energy_text")],
+        ["received_at", "energy_text"],
         ["received_at", "energy_text"],
     )
     return latest.select(
@@ -147,10 +151,10 @@ def dedup_readings(raw: DataFrame) -> DataFrame:
 def grid_readings(raw: DataFrame, require_kwh: bool = True) -> DataFrame:
     """Deduplicated readings on a whole half hour; with ``require_kwh`` only non-null energy.
 
-    Returns ``(lclid, ts, kwh, received_at, energy_text)``. The grid test is on the grouping
-    key, so Spark applies it before the deduplication shuffle.
+    Returns ``(lclid, ts, kwh, received_at, energy_text)``. The grid test reads the raw
+    text before the deduplication shuffle.
     """
-    deduped = latest_versions(raw).where(is_half_hour_grid("ts"))
+    deduped = latest_versions(raw, grid_only=True)
     if require_kwh:
         deduped = deduped.where(F.col("kwh").isNotNull())
     return deduped
