@@ -1,6 +1,6 @@
 """Segment analyses: the load step, the enriched usage table and the weekday and month profiles.
 
-Whole-kWh jobs follow the original load step, which reads energy as an integer before any
+Whole-kWh jobs follow the standard load step, which reads energy as an integer before any
 mean; the ``*_fractional`` jobs keep fractional kWh. Both fill missing energy with the mean
 over the whole readings table before any filter.
 """
