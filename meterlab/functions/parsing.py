@@ -114,12 +114,14 @@ def parse_energy(col: str | Column) -> Column:
 def truncate_energy(col: str | Column) -> Column:
     """Energy text truncated toward zero to an integer, exactly from its digits; null when missing.
 
-    The integer part is taken from the text itself, so ``0.9999999999999999999`` gives 0 and
-    ``-1.9`` gives -1, with no rounding through a double.
+    The integer part is taken from the text itself (the digits before the point), so
+    ``0.9999999999999999999`` gives 0 and ``-1.9`` gives -1, with no rounding through a double.
     """
     text = trimmed_energy_text(col)
     negative = F.startswith(text, F.lit("-"))
-    digits = F.regexp_extract(text, r"^[+-]?(\d*)", 1)
+    signed = F.startswith(text, F.lit("-")) | F.startswith(text, F.lit("+"))
+    unsigned = F.when(signed, F.substring(text, 2, 1 << 20)).otherwise(text)
+    digits = F.substring_index(unsigned, ".", 1)
     magnitude = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
     value = F.when(negative, -magnitude).otherwise(magnitude)
     return F.when(energy_is_number(col), value)

@@ -35,7 +35,9 @@ def store_usage(spark: SparkSession, root: str, usage: DataFrame, name: str = "u
     skips row groups too. Returns the stored table with its columns in the usual order.
     """
     path = stored_path(spark, root, name)
-    stored = write_table(usage.sortWithinPartitions("acorn"), path, partition_by=["year", "month"])
+    stored = write_table(
+        usage.sortWithinPartitions("year", "month", "acorn"), path, partition_by=["year", "month"]
+    )
     return stored.select(*R.USAGE_COLUMNS)
 
 

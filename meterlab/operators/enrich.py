@@ -20,7 +20,7 @@ from meterlab.functions.calendar import (
 )
 
 # Largest side, in rows, that the joins here will broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
