@@ -112,3 +112,32 @@ def test_asof_weather_matches_brute_force(spark):
         cands = [x for x in weather if t is not None and x[0] <= t and x[0] > t - dt.timedelta(hours=1)]
         best = max(cands) if cands else (None, None, None)
         assert (got[t].weather_ts, got[t].temperature, got[t].summary) == best
+
+
+def test_hot_meter_and_hot_copies(spark):
+    """One meter holds most rows and one half hour is re-sent many times; results stay exact."""
+    import datetime as dt
+
+    from meterlab.plans import readings as R
+    from meterlab.sources.tables import READINGS_SCHEMA
+
+    base = dt.datetime(2013, 1, 1)
+    rows = []
+    for i in range(3000):
+        t = base + dt.timedelta(minutes=30 * i)
+        if i % 7 != 3:
+            rows.append(("hot", t.strftime("%Y-%m-%d %H:%M:%S.0000000"), "0.5", "block_0", base + dt.timedelta(days=70)))
+    for i in range(0, 60, 2):
+        t = base + dt.timedelta(minutes=30 * i)
+        rows.append(("cold", t.strftime("%Y-%m-%d %H:%M:%S"), "1.0", "block_1", base + dt.timedelta(days=70)))
+    # Made-up re-sends: the same half hour delivered 500 times with rising arrival times.
+    for k in range(500):
+        rows.append(("hot", "2013-01-01 00:00:00.0000000", f"{k / 100:.2f}", "block_0", base + dt.timedelta(days=80, seconds=k)))
+    raw = spark.createDataFrame(rows, READINGS_SCHEMA)
+    dedup = {(r.lclid, r.ts): r.kwh for r in R.dedup_readings(raw).collect()}
+    assert dedup[("hot", base)] == 4.99
+    gaps = M.meter_gaps(R.grid_readings(raw, require_kwh=False)).collect()
+    hot_gaps = sorted((g.gap_start, g.n_missing) for g in gaps if g.lclid == "hot")
+    want = [(base + dt.timedelta(minutes=30 * i), 1) for i in range(3000) if i % 7 == 3 and 0 < i < 2999]
+    assert hot_gaps == want
+    assert sorted(g.n_missing for g in gaps if g.lclid == "cold") == [1] * 29
