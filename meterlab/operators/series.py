@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import MICROS_PER_DAY
+from meterlab.sources.storage import checkpointed
 
 DEFAULT_BUCKET_MICROS = MICROS_PER_DAY
 
@@ -48,7 +49,7 @@ def with_neighbour(
     bucket = "__bucket"
     # The rows feed three branches below; saving them once to the checkpoint folder keeps
     # the upstream scan and shuffles from running three times.
-    bucketed = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width))).checkpoint(eager=True)
+    bucketed = checkpointed(df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width))))
 
     inner = Window.partitionBy(*keys, bucket).orderBy(order_col)
     step = F.lag if direction == "previous" else F.lead

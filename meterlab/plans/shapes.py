@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meterlab.functions import half_hour_of_day
 from meterlab.plans.meters import HALF_HOURS_PER_DAY
+from meterlab.sources.storage import checkpointed
 
 SLOTS = list(range(HALF_HOURS_PER_DAY))
 SEGMENT_GROUPS = ("Affluent", "Comfortable", "Adversity")
@@ -208,7 +209,7 @@ def similar_meters(shapes: DataFrame, k: int = 5, per_bucket: int = 64) -> DataF
     n_buckets = max(1, stats["n"] // per_bucket)
     width = max((stats["hi"] - stats["lo"]) / n_buckets, 1e-9)
     bucket = F.floor((F.col("a") - F.lit(stats["lo"])) / F.lit(width)).cast("long")
-    points = points.withColumn("b", bucket).checkpoint(eager=True)
+    points = checkpointed(points.withColumn("b", bucket))
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         joined = left.join(right, "b").where(F.col("lclid") != F.col("nb"))

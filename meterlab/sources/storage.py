@@ -9,6 +9,7 @@ Written tables are read back, which also cuts the lineage of long plans.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,23 +19,35 @@ WORK_SUBDIR = "meterlab"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: on a cluster this must be a shared file system, never a
-    machine-local folder, so the library does not invent one.
+    On a cluster this must be a shared file system, so the library never invents one there
+    and raises instead. A single-machine session (``local`` master) without the setting gets
+    a fresh temporary folder, since its executors share the machine's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs "
-            "that store tables or checkpoint state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running "
+                "jobs that store tables or checkpoint state"
+            )
+        root = tempfile.mkdtemp(prefix="meterlab-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Save ``df`` to the checkpoint folder now and return a frame reading it back.
+
+    This cuts the lineage: later steps read the saved rows instead of recomputing the
+    upstream scans and shuffles, and a lost executor only costs the saved partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, source_root: str) -> str:
     """Folder for the tables and stream checkpoints computed from the tables at ``source_root``."""
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from meterlab.functions import epoch_micros, hour_start, is_half_hour_grid, parse_reading_time
 from meterlab.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR
 from meterlab.operators.enrich import broadcast_if_small
+from meterlab.sources.storage import checkpointed
 from meterlab.sources.tables import READINGS_SCHEMA, table_path
 from meterlab.streaming.merge import merge_partitions, read_if_exists
 from meterlab.streaming.upsert import keep_latest_versions, latest_versions, month_key
@@ -173,7 +174,7 @@ def stream_hourly_segment_load(spark: SparkSession, root: str, work: str, househ
         )
         versions = latest_versions(timely).withColumn("ym", month_key("ts"))
         merge_partitions(spark, versions_store, versions, "ym", keep_latest_versions)
-        hours = versions.select(hour_start("ts").alias("hour_ts")).distinct().checkpoint(eager=True)
+        hours = checkpointed(versions.select(hour_start("ts").alias("hour_ts")).distinct())
         months = [r[0] for r in hours.select(month_key("hour_ts")).distinct().collect()]
         if not months:
             return

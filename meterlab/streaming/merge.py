@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.sources.storage import checkpointed
+
 # Most partitions one merge may touch; the touched list is a literal filter on the target.
 MAX_TOUCHED_PARTITIONS = 100_000
 
@@ -55,7 +57,7 @@ def merge_partitions(
         current = updates.limit(0)
     else:
         current = existing.where(F.col(partition_col).isin(touched)).select(*updates.columns)
-    merged = combine(current, updates.select(*updates.columns)).checkpoint(eager=True)
+    merged = checkpointed(combine(current, updates.select(*updates.columns)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -22,6 +22,7 @@ from meterlab.functions import is_half_hour_grid
 from meterlab.operators.dedup import keep_latest
 from meterlab.plans import meters as M
 from meterlab.plans.readings import latest_versions
+from meterlab.sources.storage import checkpointed
 from meterlab.streaming.merge import applied_batches, merge_partitions, record_batches
 
 VERSION_COLUMNS = ["lclid", "ts", "kwh", "received_at", "energy_text"]
@@ -105,12 +106,12 @@ def daily_usage_upsert(
     log = store + "__batches"
     for group in day_groups(pending_days(spark, raw, log), days_per_merge):
         batch = merge_versions(spark, versions_store, rows_received(raw, group))
-        touched = (
+        touched = checkpointed(
             batch.where(is_half_hour_grid("ts"))
             .select("lclid", F.to_date("ts").alias("day"))
             .distinct()
             .withColumn("ym", month_key("day"))
-        ).checkpoint(eager=True)
+        )
         months = [r[0] for r in touched.select("ym").distinct().collect()]
         stored_versions = spark.read.parquet(versions_store).where(F.col("ym").isin(months))
         in_touched = stored_versions.withColumn("day", F.to_date("ts")).join(
