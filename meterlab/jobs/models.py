@@ -15,8 +15,8 @@ def _shapes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """Clusters of meters with similar normalised daily load shapes (k-means until settled)."""
-    return Sh.meter_load_clusters(_shapes(spark, root))
+    """Clusters of meters with similar daily load shapes (k-means until settled)."""
+    return Sh.meter_load_clusters(Sh.robust_profiles(R.grid_readings(read_readings(spark, root))))
 
 
 def segment_group_classifier(spark: SparkSession, root: str) -> DataFrame:

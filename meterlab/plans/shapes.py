@@ -47,61 +47,57 @@ def complete_shapes(shapes: DataFrame) -> DataFrame:
     return shapes.where(full & nonzero)
 
 
-def normalised(df: DataFrame, src: str, dst: str) -> DataFrame:
-    """Add ``dst``: the array ``src`` divided by the sum of its absolute values, so shapes
-    compare regardless of consumption level (all zeros stay zeros)."""
-    total = F.aggregate(src, F.lit(0.0), lambda acc, v: acc + F.abs(v))
-    with_total = df.withColumn("__total", total)
-    shape = F.transform(src, lambda v: F.when(F.col("__total") > 0, v / F.col("__total")).otherwise(F.lit(0.0)))
-    return with_total.withColumn(dst, shape).drop("__total")
-
-
-def meter_load_clusters(shapes: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
-    """Cluster meters by normalised daily load shape with k-means.
-
-    MLlib iterates until the centres move less than ``tol`` (or ``max_iter`` rounds). Returns
-    ``(lclid, cluster, n_readings, mean_kwh, distance)``; ``distance`` is the Euclidean
-    distance of the meter's normalised shape to its cluster centre.
+def meter_load_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
+    """Cluster meters by daily load shape with k-means.
+
+    ``profiles`` comes from ``robust_profiles``. A meter's shape is the log of each half
+    hour's median relative to its overall median (clipped to 1/20..20), so the level of use
+    and rare spikes do not decide the grouping. MLlib iterates until the centres move less
+    than ``tol`` (or ``max_iter`` rounds). Returns ``(lclid, cluster, n_readings, distance)``;
+    ``distance`` is the Euclidean distance of the meter's shape to its cluster centre.
     """
-    data = normalised(complete_shapes(shapes), "profile", "shape")
-    data = data.withColumn("features", array_to_vector("shape"))
+    log_rel = F.transform("rel", lambda v: F.log(F.least(F.greatest(v, F.lit(0.05)), F.lit(20.0))))
+    data = profiles.withColumn("shape", log_rel).withColumn("features", array_to_vector("shape"))
     n = data.count()
-    k = max(1, min(k, n))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol).fit(data) if n else None
-    if model is None:
-        return data.select(
-            "lclid", F.lit(0).alias("cluster"), "n_readings", "mean_kwh", F.lit(0.0).alias("distance")
-        )
+    if n == 0:
+        return data.select("lclid", F.lit(0).alias("cluster"), "n_readings", F.lit(0.0).alias("distance"))
+    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, tol=tol).fit(data)
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
     assigned = model.transform(data).withColumn("cluster", F.col("prediction").cast("int"))
     with_centre = assigned.withColumn("__centre", F.element_at(centres, F.col("cluster") + 1))
     squares = F.zip_with("shape", "__centre", lambda a, b: (a - b) * (a - b))
     dist = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
-    return with_centre.select("lclid", "cluster", "n_readings", "mean_kwh", dist.alias("distance"))
+    return with_centre.select("lclid", "cluster", "n_readings", dist.alias("distance"))
 
 
-def robust_features(grid: DataFrame) -> DataFrame:
-    """Per meter classifier features that rare spikes cannot dominate.
-
-    ``features``: log of the meter's median and 90th-percentile reading, then the median of
-    each half hour divided by the overall median (half hours never reported take 1).
-    Medians come from mergeable approximate-percentile sketches.
-    """
+def robust_profiles(grid: DataFrame) -> DataFrame:
+    """Per meter: ``n_readings``, ``median`` and ``p90`` of its readings, and ``rel``, the
+    median of each half hour of the day divided by the overall median (1 where the meter never
+    reported that half hour). Medians come from mergeable approximate-percentile sketches, so
+    a busy meter is combined map-side like any other."""
     slot = half_hour_of_day("ts")
     per_slot = grid.groupBy("lclid", slot.alias("slot")).agg(F.percentile_approx("kwh", 0.5, 1000).alias("m"))
     per_meter = grid.groupBy("lclid").agg(
         F.percentile_approx("kwh", [0.5, 0.9], 1000).alias("q"), F.count(F.lit(1)).alias("n_readings")
     )
+    # At most 48 entries per meter, so collecting a meter's slots into one map is bounded.
     slots = per_slot.groupBy("lclid").agg(F.map_from_entries(F.collect_list(F.struct("slot", "m"))).alias("slots"))
     joined = per_meter.join(slots, "lclid").withColumns(
-        {"__med": F.greatest(F.col("q")[0], F.lit(1e-3)), "__p90": F.greatest(F.col("q")[1], F.lit(1e-3))}
+        {"median": F.greatest(F.col("q")[0], F.lit(1e-3)), "p90": F.greatest(F.col("q")[1], F.lit(1e-3))}
     )
     rel = F.transform(
         F.sequence(F.lit(0), F.lit(HALF_HOURS_PER_DAY - 1)),
-        lambda i: F.coalesce(F.element_at("slots", i) / F.col("__med"), F.lit(1.0)),
+        lambda i: F.coalesce(F.element_at("slots", i) / F.col("median"), F.lit(1.0)),
     )
-    feats = F.concat(F.array(F.log(F.col("__med")), F.log(F.col("__p90"))), rel)
-    return joined.select("lclid", "n_readings", array_to_vector(feats).alias("features"))
+    return joined.select("lclid", "n_readings", "median", "p90", rel.alias("rel"))
+
+
+def robust_features(grid: DataFrame) -> DataFrame:
+    """Per meter classifier features that rare spikes cannot dominate: the log of the median
+    and 90th-percentile reading, then the relative half-hour medians of ``robust_profiles``."""
+    prof = robust_profiles(grid)
+    feats = F.concat(F.array(F.log(F.col("median")), F.log(F.col("p90"))), F.col("rel"))
+    return prof.select("lclid", "n_readings", array_to_vector(feats).alias("features"))
 
 
 def is_test_meter(lclid: F.Column, share: int = 5) -> F.Column:
