@@ -117,6 +117,8 @@ def condition_profile_hour(spark: SparkSession, root: str) -> DataFrame:
 def usage_with_weather_asof(spark: SparkSession, root: str) -> DataFrame:
     """Every reading with the latest hourly weather at or before its time, within one hour."""
     typed = R.typed_readings(read_readings(spark, root)).select("lclid", "ts", "kwh")
-    return asof_weather(typed, weather_dedup(spark, root)).select(
+    # Every weather row of an hour counts towards its mean, repeated rows included.
+    per_hour = Wp.weather_dedup(read_weather_hourly(spark, root), collapse_repeats=False)
+    return asof_weather(typed, per_hour).select(
         "lclid", "ts", "kwh", "weather_ts", "temperature", "summary"
     )

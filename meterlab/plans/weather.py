@@ -48,13 +48,14 @@ def prepare_weather(raw: DataFrame) -> DataFrame:
     return out.withColumns(calendar_fields("ts", with_day_of_week=False))
 
 
-def weather_dedup(raw: DataFrame) -> DataFrame:
+def weather_dedup(raw: DataFrame, collapse_repeats: bool = True) -> DataFrame:
     """One row per hour: exact repeats collapse; versions of a repeated hour are merged.
 
     ``n_versions`` counts the distinct rows of the hour, ``temperature`` is the mean of their
-    non-null temperatures and ``summary`` the smallest non-null label.
+    non-null temperatures and ``summary`` the smallest non-null label. With
+    ``collapse_repeats=False`` every row counts, exact repeats included.
     """
-    distinct = raw.dropDuplicates()
+    distinct = raw.dropDuplicates() if collapse_repeats else raw
     parsed = distinct.withColumn("ts", parse_hour_time("time")).where(F.col("ts").isNotNull())
     return parsed.groupBy("ts").agg(
         F.count(F.lit(1)).alias("n_versions"),
