@@ -184,3 +184,15 @@ def segment_report(
     W.publish_weather_charts(spark, root, usage, usage_view, temperature_view)
     report = build_segment_report(usage, weekdays, months, quarter)
     return write_table(report, stored_path(spark, root, "segment_report")).orderBy("segment")
+
+
+def segment_report_fractional(spark: SparkSession, root: str) -> DataFrame:
+    """The stated-goal report for segments A to D with fractional kWh.
+
+    Read next to ``segment_report``, it shows where reading energy as whole kWh moves a peak
+    weekday or month. Nothing is stored.
+    """
+    usage = _usage(spark, root, False)
+    return build_segment_report(
+        usage, P.weekday_profile(usage), P.monthly_profile(usage), P.selected_months_profile(usage)
+    )
