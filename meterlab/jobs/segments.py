@@ -22,6 +22,12 @@ def _usage(spark: SparkSession, root: str, truncate: bool) -> DataFrame:
     return R.usage(read_readings(spark, root), read_households(spark, root), truncate)
 
 
+def _clean(spark: SparkSession, root: str, truncate: bool) -> tuple[DataFrame, DataFrame]:
+    """Cleaned readings and the household register, for profiles that aggregate per meter
+    before meeting the register."""
+    return R.clean_readings(read_readings(spark, root), truncate), read_households(spark, root)
+
+
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """Parse raw readings, truncate energy to whole kWh, fill gaps with the mean, add calendar fields."""
     return R.clean_readings(read_readings(spark, root), truncate=True)
@@ -48,57 +54,57 @@ def usage_table(spark: SparkSession, root: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean whole-kWh usage per weekday for segments A to D over 2013 and 2014."""
-    return P.weekday_profile(_usage(spark, root, True))
+    return P.weekday_profile_of(*_clean(spark, root, True))
 
 
 def peak_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Per segment A to D, the weekday with the highest whole-kWh mean over 2013 and 2014."""
-    return P.peak_weekday(_usage(spark, root, True))
+    return P.peak_of_weekday_profile(P.weekday_profile_of(*_clean(spark, root, True)))
 
 
 def monthly_profile(spark: SparkSession, root: str, view_name: str = MONTHLY_VIEW) -> DataFrame:
     """Mean whole-kWh usage per month of 2013 for segments A to D, published as a view for charts."""
-    return publish_view(P.monthly_profile(_usage(spark, root, True)), view_name)
+    return publish_view(P.monthly_profile_of(*_clean(spark, root, True)), view_name)
 
 
 def peak_month(spark: SparkSession, root: str) -> DataFrame:
     """Per segment A to D, the 2013 month with the highest whole-kWh mean."""
-    return P.peak_month(_usage(spark, root, True))
+    return P.peak_of_monthly_profile(P.monthly_profile_of(*_clean(spark, root, True)))
 
 
 def selected_months_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean whole-kWh usage for January to March, 2013 and 2014 pooled, per segment A to D."""
-    return P.selected_months_profile(_usage(spark, root, True))
+    return P.selected_months_profile_of(*_clean(spark, root, True))
 
 
 def weekday_profile_fractional(spark: SparkSession, root: str) -> DataFrame:
     """Weekday profile of segments A to D over 2013 and 2014 with fractional kWh."""
-    return P.weekday_profile(_usage(spark, root, False))
+    return P.weekday_profile_of(*_clean(spark, root, False))
 
 
 def monthly_profile_fractional(spark: SparkSession, root: str) -> DataFrame:
     """Monthly 2013 profile of segments A to D with fractional kWh."""
-    return P.monthly_profile(_usage(spark, root, False))
+    return P.monthly_profile_of(*_clean(spark, root, False))
 
 
 def peak_month_fractional(spark: SparkSession, root: str) -> DataFrame:
     """Per segment A to D, the 2013 month with the highest fractional mean."""
-    return P.peak_month(_usage(spark, root, False))
+    return P.peak_of_monthly_profile(P.monthly_profile_of(*_clean(spark, root, False)))
 
 
 def monthly_profile_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Every segment as one row with its twelve fractional monthly 2013 means as columns."""
-    return P.monthly_profile_pivot(_usage(spark, root, False))
+    return P.monthly_profile_pivot_of(*_clean(spark, root, False))
 
 
 def year_over_year_q1(spark: SparkSession, root: str) -> DataFrame:
     """January to March means of 2013 and 2014 side by side per segment A to D (fractional kWh)."""
-    return P.year_over_year(_usage(spark, root, False))
+    return P.year_over_year_of(*_clean(spark, root, False))
 
 
 def segment_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Mean 2013 fractional usage per segment, per segment group and overall."""
-    return P.segment_rollup(_usage(spark, root, False))
+    return P.segment_rollup_of(*_clean(spark, root, False))
 
 
 def reading_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -192,7 +198,13 @@ def segment_report_fractional(spark: SparkSession, root: str) -> DataFrame:
     Read next to ``segment_report``, it shows where reading energy as whole kWh moves a peak
     weekday or month. Nothing is stored.
     """
-    usage = _usage(spark, root, False)
+    clean, households = _clean(spark, root, False)
+    present = households.where(F.col("acorn").isin(list(P.DEFAULT_SEGMENTS))).join(
+        clean.select("lclid").distinct(), "lclid", "left_semi"
+    )
     return build_segment_report(
-        usage, P.weekday_profile(usage), P.monthly_profile(usage), P.selected_months_profile(usage)
+        present,
+        P.weekday_profile_of(clean, households),
+        P.monthly_profile_of(clean, households),
+        P.selected_months_profile_of(clean, households),
     )

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlab.operators.enrich import broadcast_if_small
+
 # The four segments the stated analyses cover.
 DEFAULT_SEGMENTS = ("ACORN-A", "ACORN-B", "ACORN-C", "ACORN-D")
 DEFAULT_YEARS = (2013, 2014)
@@ -178,3 +180,109 @@ def segment_rollup(usage: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
         .otherwise(F.lit("all"))
     )
     return cube.select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
+
+
+# Aggregating before the household join.
+#
+# A mean over readings equals the sum of per-meter sums over the sum of per-meter counts, so
+# readings are first reduced to one row per meter and grouping key (combined map-side, which
+# also collapses a busy meter), and only those rows meet the household register. The
+# shuffle then carries per-meter partial sums instead of every reading.
+
+
+def per_meter_sums(readings: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """``(lclid, *keys, __s, __n, __rows)``: sum and count of non-null ``kwh`` and all rows."""
+    return readings.groupBy("lclid", *keys).agg(
+        F.sum("kwh").alias("__s"), F.count("kwh").alias("__n"), F.count(F.lit(1)).alias("__rows")
+    )
+
+
+def _mean(s: str = "__s", n: str = "__n") -> Column:
+    return F.try_divide(F.sum(s).cast("double"), F.sum(n))
+
+
+def _with_segments(sums: DataFrame, households: DataFrame, segments: Sequence[str] | None, cols=("acorn",)) -> DataFrame:
+    dim = households
+    if segments is not None:
+        dim = dim.where(F.col("acorn").isin(list(segments)))
+    return sums.join(broadcast_if_small(dim.select("lclid", *cols)), "lclid")
+
+
+def segment_means(
+    clean: DataFrame,
+    households: DataFrame,
+    keys: Sequence[str],
+    segments: Sequence[str] | None = DEFAULT_SEGMENTS,
+    years: Sequence[int] | None = None,
+    months: Sequence[int] | None = None,
+) -> DataFrame:
+    """Mean ``kwh`` per segment and ``keys`` over cleaned readings whose meter is registered in
+    one of ``segments`` (all segments when ``None``), aggregated before the join."""
+    rows = filter_cohort(clean, None, years, months)
+    joined = _with_segments(per_meter_sums(rows, keys), households, segments)
+    return joined.groupBy(F.col("acorn").alias("segment"), *keys).agg(_mean().alias("avg_kwh"))
+
+
+def weekday_profile_of(clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, years=DEFAULT_YEARS) -> DataFrame:
+    """``weekday_profile`` computed from cleaned readings and the register directly."""
+    prof = segment_means(clean, households, ["day_of_week", "weekday_name"], segments, years)
+    return prof.orderBy("segment", "day_of_week")
+
+
+def monthly_profile_of(clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, years=(PROFILE_YEAR,)) -> DataFrame:
+    """``monthly_profile`` computed from cleaned readings and the register directly."""
+    prof = segment_means(clean, households, ["month", "month_name"], segments, years)
+    return prof.orderBy("segment", "month")
+
+
+def selected_months_profile_of(
+    clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, years=DEFAULT_YEARS, months=QUARTER_MONTHS
+) -> DataFrame:
+    """``selected_months_profile`` computed from cleaned readings and the register directly."""
+    return segment_means(clean, households, ["month", "month_name"], segments, years, months)
+
+
+def monthly_profile_pivot_of(clean: DataFrame, households: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
+    """``monthly_profile_pivot`` from cleaned readings: every segment value of registered meters."""
+    prof = segment_means(clean, households, ["month"], None, (year,))
+    months = list(range(1, 13))
+    pivoted = prof.groupBy("segment").pivot("month", months).agg(F.first("avg_kwh"))
+    return pivoted.select("segment", *[F.col(str(m)).alias(f"m{m:02d}") for m in months])
+
+
+def year_over_year_of(
+    clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, months=QUARTER_MONTHS, years: tuple[int, int] = (2013, 2014)
+) -> DataFrame:
+    """``year_over_year`` from cleaned readings, aggregated per meter before the join."""
+    first, second = years
+    rows = filter_cohort(clean, None, years, months)
+    joined = _with_segments(per_meter_sums(rows, ["month", "year"]), households, segments)
+
+    def part(col: str, y: int) -> Column:
+        return F.sum(F.when(F.col("year") == y, F.col(col)))
+
+    agg = joined.groupBy(F.col("acorn").alias("segment"), "month").agg(
+        F.try_divide(part("__s", first).cast("double"), part("__n", first)).alias(f"avg_{first}"),
+        F.try_divide(part("__s", second).cast("double"), part("__n", second)).alias(f"avg_{second}"),
+        F.coalesce(part("__rows", first), F.lit(0)).cast("long").alias(f"n_{first}"),
+        F.coalesce(part("__rows", second), F.lit(0)).cast("long").alias(f"n_{second}"),
+    )
+    return agg.select(
+        "segment", "month", f"avg_{first}", f"avg_{second}",
+        (F.col(f"avg_{second}") - F.col(f"avg_{first}")).alias("change"), f"n_{first}", f"n_{second}",
+    )
+
+
+def segment_rollup_of(clean: DataFrame, households: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
+    """``segment_rollup`` from cleaned readings, aggregated per meter before the join."""
+    rows = filter_cohort(clean, None, (year,), None)
+    joined = _with_segments(per_meter_sums(rows, []), households, None, ("acorn_grouped", "acorn"))
+    cube = joined.rollup("acorn_grouped", "acorn").agg(
+        F.sum("__rows").cast("long").alias("n_readings"), _mean().alias("avg_kwh"), F.grouping_id().alias("__gid")
+    )
+    level = (
+        F.when(F.col("__gid") == 0, F.lit("segment"))
+        .when(F.col("__gid") == 1, F.lit("group"))
+        .otherwise(F.lit("all"))
+    )
+    return cube.select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
