@@ -75,22 +75,22 @@ def off_grid_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_load_curve(spark: SparkSession, root: str) -> DataFrame:
     """Mean usage per segment in each of the 48 half hours of the day."""
-    return M.segment_load_curve(_enriched(spark, root, ["acorn"]))
+    return M.segment_load_curve(_grid(spark, root), read_households(spark, root))
 
 
 def weekday_weekend_load_curve(spark: SparkSession, root: str) -> DataFrame:
     """Daily load shape per segment group, for weekdays and weekends separately."""
-    return M.weekday_weekend_load_curve(_enriched(spark, root, ["acorn_grouped"]))
+    return M.weekday_weekend_load_curve(_grid(spark, root), read_households(spark, root))
 
 
 def tariff_load_curve(spark: SparkSession, root: str) -> DataFrame:
     """Daily load shape of standard versus time-of-use households."""
-    return M.tariff_load_curve(_enriched(spark, root, ["stdortou"]))
+    return M.tariff_load_curve(_grid(spark, root), read_households(spark, root))
 
 
 def peak_half_hour_per_segment(spark: SparkSession, root: str) -> DataFrame:
     """Per segment, the half hour of the day with the highest mean usage."""
-    return M.peak_half_hour(M.segment_load_curve(_enriched(spark, root, ["acorn"])))
+    return M.peak_half_hour(M.segment_load_curve(_grid(spark, root), read_households(spark, root)))
 
 
 def peak_demand_per_meter(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def load_factor(spark: SparkSession, root: str) -> DataFrame:
 
 def top_meters_per_segment(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest-consuming meters of each segment in 2013."""
-    return M.top_meters_per_segment(_enriched(spark, root, ["acorn"]))
+    return M.top_meters_per_segment(_grid(spark, root), read_households(spark, root))
 
 
 def rolling_7day_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -120,12 +120,12 @@ def evening_peak_share(spark: SparkSession, root: str) -> DataFrame:
 
 def tou_peak_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly evening-peak share for standard versus time-of-use households."""
-    return M.tou_peak_share_by_month(_enriched(spark, root, ["stdortou"]))
+    return M.tou_peak_share_by_month(_grid(spark, root), read_households(spark, root))
 
 
 def reading_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of half-hourly readings in 0.1 kWh bins per segment group."""
-    return M.reading_histogram(_enriched(spark, root, ["acorn_grouped"]))
+    return M.reading_histogram(_grid(spark, root), read_households(spark, root))
 
 
 def anomalous_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ task ever holds a whole meter's history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.functions import epoch_micros, from_epoch_micros, half_hour_of_day, hour_start, parse_day
@@ -152,29 +152,61 @@ def with_households(grid: DataFrame, households: DataFrame, cols: list[str]) ->
     return grid.join(broadcast_if_small(dim), "lclid", "inner")
 
 
-def segment_load_curve(enriched: DataFrame) -> DataFrame:
+def _per_meter_then_register(
+    grid: DataFrame,
+    households: DataFrame,
+    keys: dict[str, Column],
+    register_cols: list[str],
+    register_filter: Column | None = None,
+) -> DataFrame:
+    """Grid readings reduced to ``(lclid, *keys, __s, __n)`` and joined to the register.
+
+    Sums and counts are taken per meter first (combined map-side, so a busy meter collapses
+    early) and only those rows meet the register; means over readings are then
+    ``sum(__s) / sum(__n)``. Meters without a register row drop out, as in an inner join.
+    """
+    sums = grid.groupBy("lclid", *[c.alias(k) for k, c in keys.items()]).agg(
+        F.sum("kwh").alias("__s"), F.count(F.lit(1)).alias("__n")
+    )
+    dim = households if register_filter is None else households.where(register_filter)
+    return sums.join(broadcast_if_small(dim.select("lclid", *register_cols)), "lclid", "inner")
+
+
+def _mean() -> Column:
+    return F.try_divide(F.sum("__s"), F.sum("__n"))
+
+
+def segment_load_curve(grid: DataFrame, households: DataFrame) -> DataFrame:
     """Mean usage per segment and half hour of the day (0 to 47)."""
-    return enriched.groupBy("acorn", half_hour_of_day("ts").alias("half_hour")).agg(
-        F.count(F.lit(1)).alias("n_readings"), F.avg("kwh").alias("avg_kwh")
+    joined = _per_meter_then_register(grid, households, {"half_hour": half_hour_of_day("ts")}, ["acorn"])
+    return joined.groupBy("acorn", "half_hour").agg(
+        F.sum("__n").alias("n_readings"), _mean().alias("avg_kwh")
     )
 
 
-def weekday_weekend_load_curve(enriched: DataFrame) -> DataFrame:
+def weekday_weekend_load_curve(grid: DataFrame, households: DataFrame) -> DataFrame:
     """Mean usage per segment group, weekday or weekend, and half hour of the day."""
     dow = F.dayofweek("ts")
     day_type = F.when(dow.isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
-    return enriched.groupBy(
-        "acorn_grouped", day_type.alias("day_type"), half_hour_of_day("ts").alias("half_hour")
-    ).agg(F.count(F.lit(1)).alias("n_readings"), F.avg("kwh").alias("avg_kwh"))
+    keys = {"day_type": day_type, "half_hour": half_hour_of_day("ts")}
+    joined = _per_meter_then_register(grid, households, keys, ["acorn_grouped"])
+    return joined.groupBy("acorn_grouped", "day_type", "half_hour").agg(
+        F.sum("__n").alias("n_readings"), _mean().alias("avg_kwh")
+    )
 
 
-def tariff_load_curve(enriched: DataFrame) -> DataFrame:
-    """Load shape of standard and time-of-use households, half hour by half hour."""
-    rows = enriched.where(F.col("stdortou").isin("Std", "ToU"))
-    return rows.groupBy("stdortou", half_hour_of_day("ts").alias("half_hour")).agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_distinct("lclid").alias("n_meters"),
-        F.avg("kwh").alias("avg_kwh"),
+def tariff_load_curve(grid: DataFrame, households: DataFrame) -> DataFrame:
+    """Load shape of standard and time-of-use households, half hour by half hour.
+
+    After the per-meter reduction each row is one meter, so distinct meters are a count.
+    """
+    joined = _per_meter_then_register(
+        grid, households, {"half_hour": half_hour_of_day("ts")}, ["stdortou"], F.col("stdortou").isin("Std", "ToU")
+    )
+    return joined.groupBy("stdortou", "half_hour").agg(
+        F.sum("__n").alias("n_readings"),
+        F.count(F.lit(1)).alias("n_meters"),
+        _mean().alias("avg_kwh"),
     )
 
 
@@ -204,13 +236,15 @@ def load_factor(grid: DataFrame) -> DataFrame:
     )
 
 
-def top_meters_per_segment(enriched: DataFrame, year: int = 2013, k: int = 10) -> DataFrame:
-    """The ``k`` highest-consuming meters of each segment in ``year``, by total energy."""
-    per_meter = (
-        enriched.where(F.year("ts") == year)
-        .groupBy("acorn", "lclid")
-        .agg(F.sum("kwh").alias("total_kwh"), F.count(F.lit(1)).alias("n_readings"))
-    )
+def top_meters_per_segment(grid: DataFrame, households: DataFrame, year: int = 2013, k: int = 10) -> DataFrame:
+    """The ``k`` highest-consuming meters of each segment in ``year``, by total energy.
+
+    Totals are computed per meter before the register is joined; ranking keeps ``k`` rows per
+    segment, limited before the shuffle.
+    """
+    rows = grid.where(F.year("ts") == year)
+    joined = _per_meter_then_register(rows, households, {}, ["acorn"])
+    per_meter = joined.select("acorn", "lclid", F.col("__s").alias("total_kwh"), F.col("__n").alias("n_readings"))
     top = top_per_group(
         per_meter, ["acorn"], [F.desc("total_kwh"), F.asc("lclid")], k, rank_col="rank"
     )
@@ -246,30 +280,27 @@ def evening_peak_share(grid: DataFrame) -> DataFrame:
     return agg.withColumn("peak_share", share)
 
 
-def tou_peak_share_by_month(enriched: DataFrame) -> DataFrame:
+def tou_peak_share_by_month(grid: DataFrame, households: DataFrame) -> DataFrame:
     """Evening-peak share per tariff and month, from summed energy (never averaged shares)."""
-    slot = half_hour_of_day("ts")
-    in_peak = (slot >= EVENING_PEAK_SLOTS[0]) & (slot < EVENING_PEAK_SLOTS[1])
-    rows = enriched.where(F.col("stdortou").isin("Std", "ToU"))
-    agg = rows.groupBy("stdortou", F.year("ts").alias("year"), F.month("ts").alias("month")).agg(
-        F.count_distinct("lclid").alias("n_meters"),
-        F.sum("kwh").alias("total_kwh"),
-        F.coalesce(F.sum(F.when(in_peak, F.col("kwh"))), F.lit(0.0)).alias("peak_kwh"),
+    per_meter = evening_peak_share(grid)
+    dim = households.where(F.col("stdortou").isin("Std", "ToU")).select("lclid", "stdortou")
+    joined = per_meter.join(broadcast_if_small(dim), "lclid", "inner")
+    agg = joined.groupBy("stdortou", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_meters"),
+        F.sum("total_kwh").alias("total_kwh"),
+        F.sum("peak_kwh").alias("peak_kwh"),
     )
     share = F.when(F.col("total_kwh") > 0, F.col("peak_kwh") / F.col("total_kwh"))
     return agg.withColumn("peak_share", share)
 
 
-def reading_histogram(enriched: DataFrame) -> DataFrame:
+def reading_histogram(grid: DataFrame, households: DataFrame) -> DataFrame:
     """Readings per segment group in 0.1 kWh bins, binned from the value exactly as written."""
     exact = F.col("energy_text").try_cast("decimal(38,18)")
-    bin_exact = F.floor(exact * 10)
-    bin_approx = F.floor(F.col("kwh") * 10)
-    b = F.coalesce(bin_exact, bin_approx).cast("int")
-    rows = enriched.where(F.col("kwh") >= 0)
-    return rows.groupBy("acorn_grouped", b.alias("bin_tenths")).agg(
-        F.count(F.lit(1)).alias("n_readings")
-    )
+    b = F.coalesce(F.floor(exact * 10), F.floor(F.col("kwh") * 10)).cast("int")
+    rows = grid.where(F.col("kwh") >= 0)
+    joined = _per_meter_then_register(rows, households, {"bin_tenths": b}, ["acorn_grouped"])
+    return joined.groupBy("acorn_grouped", "bin_tenths").agg(F.sum("__n").alias("n_readings"))
 
 
 def anomalous_readings(typed_raw: DataFrame, threshold: float = 4.0) -> DataFrame:
