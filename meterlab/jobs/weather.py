@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.operators.enrich import asof_weather
+from meterlab.operators.enrich import asof_weather, join_weather
 from meterlab.plans import readings as R
 from meterlab.plans import weather as Wp
 from meterlab.sources.storage import publish_view
@@ -27,6 +27,17 @@ def _uw(spark: SparkSession, root: str, align: str = "exact") -> DataFrame:
     return Wp.usage_with_weather(_usage(spark, root), _weather(spark, root), align)
 
 
+def _readings_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned whole-kWh readings with the weather of their exact time.
+
+    The condition analyses use no household column, and the household register holds each
+    meter at most once, so attaching it would neither add nor remove readings; leaving it
+    out spares a join of every reading with the register.
+    """
+    clean = R.clean_readings(read_readings(spark, root), truncate=True)
+    return join_weather(clean, _weather(spark, root), align="exact")
+
+
 def prepare_weather(spark: SparkSession, root: str) -> DataFrame:
     """Hourly weather with parsed time and calendar fields, gaps left as they are."""
     return _weather(spark, root)
@@ -64,7 +75,7 @@ def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_conditions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct condition labels seen on the readings after the weather join."""
-    return Wp.weather_conditions(_uw(spark, root))
+    return Wp.weather_conditions(_readings_weather(spark, root))
 
 
 def weather_matched_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -75,24 +86,24 @@ def weather_matched_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean usage and temperature per weather condition, incomplete groups dropped."""
-    return Wp.condition_profile(_uw(spark, root))
+    return Wp.condition_profile(_readings_weather(spark, root))
 
 
 def condition_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Weather conditions ranked by mean usage, highest first."""
-    return Wp.condition_ranking(_uw(spark, root))
+    return Wp.condition_ranking(_readings_weather(spark, root))
 
 
 def usage_by_condition(spark: SparkSession, root: str, view_name: str = USAGE_CHART_VIEW) -> DataFrame:
     """Mean usage per condition, readings without weather kept; published as a chart view."""
-    return publish_view(Wp.usage_by_condition(_uw(spark, root)), view_name)
+    return publish_view(Wp.usage_by_condition(_readings_weather(spark, root)), view_name)
 
 
 def temperature_by_condition(
     spark: SparkSession, root: str, view_name: str = TEMPERATURE_CHART_VIEW
 ) -> DataFrame:
     """Mean temperature per condition weighted by readings; published as a chart view."""
-    return publish_view(Wp.temperature_by_condition(_uw(spark, root)), view_name)
+    return publish_view(Wp.temperature_by_condition(_readings_weather(spark, root)), view_name)
 
 
 def publish_weather_charts(
