@@ -64,8 +64,9 @@ def floor_to(ts: str | Column, micros: int) -> Column:
 
 
 def hour_start(ts: str | Column) -> Column:
-    """The start of the hour that contains ``ts``."""
-    return floor_to(ts, MICROS_PER_HOUR)
+    """The start of the hour that contains ``ts``, assembled from its calendar fields."""
+    t = as_col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def is_half_hour_grid(ts: str | Column) -> Column:
