@@ -47,8 +47,12 @@ def keep_latest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def merge_versions(spark: SparkSession, store: str, batch_raw: DataFrame) -> DataFrame:
-    """Merge raw rows into the versions store; returns the batch's latest versions."""
-    versions = latest_versions(batch_raw).withColumn("ym", month_key("ts"))
+    """Merge raw rows into the versions store; returns the batch's latest versions.
+
+    The batch's versions are saved once to the checkpoint folder, so listing the touched
+    partitions, merging and any later use read them instead of rescanning the raw rows.
+    """
+    versions = checkpointed(latest_versions(batch_raw).withColumn("ym", month_key("ts")))
     merge_partitions(spark, store, versions, "ym", keep_latest_versions)
     return versions
 
