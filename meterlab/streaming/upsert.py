@@ -70,11 +70,12 @@ def day_groups(days: list[dt.date], days_per_merge: int) -> list[list[dt.date]]:
 
 def rows_received(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     """Raw rows received on the given consecutive days (a range filter pushed to the scan)."""
-    start = dt.datetime.combine(days[0], dt.time())
-    end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
+    # Bounds are wall-clock texts cast to timestamp_ntz, which no session time zone shifts.
+    start = F.lit(f"{days[0].isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(days[-1] + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     ra = F.col("received_at")
     chosen = F.to_date(ra).isin(days)
-    return raw.where((ra >= F.lit(start)) & (ra < F.lit(end)) & chosen)
+    return raw.where((ra >= start) & (ra < end) & chosen)
 
 
 def upsert_readings(
