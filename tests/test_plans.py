@@ -43,3 +43,11 @@ def test_segment_scan_pushes_block_filter(spark, data_dir, plan):
 def test_top_k_limits_before_shuffle(spark, data_dir, plan):
     text = plan(meters.top_meters_per_segment(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+def test_profiles_aggregate_before_the_register_join(spark, data_dir, plan):
+    text = plan(segments.weekday_profile(spark, f"{data_dir}/sf0.001"))
+    join_at = text.index("HashJoin")
+    # The per-meter partial sums are computed below the join, not above it only.
+    assert "HashAggregate" in text[join_at:] or "SortAggregate" in text[join_at:]
+    assert "partial_sum" in text
