@@ -3,8 +3,8 @@
 Suffixes that begin at a shared anchor (see ``repeats``) are range-partitioned by their leading
 bytes, with splitters from a sample. Each bucket sorts its suffixes by multikey quicksort. The
 bytes that a suffix shares with its neighbours in that order bound how far its windows can match;
-windows within the bound are compared. Suffixes with the leading bytes of a bucket's first or last
-one may have equals across the boundary: their windows are compared over all buckets.
+windows within the bound are compared. Those that also lie within what their suffix shares with the
+first or last one of the bucket may have equals across the boundary and are compared over all buckets.
 
 Strings are judged on the input and never cross documents. Null and empty texts lose nothing. Equal
 texts lose everything, if they are long enough to count.
@@ -18,21 +18,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlab.llm.joins import saved
 from meterlab.llm.repeats import Units, candidates, covered, pieces, runs, shared_anchors, sorted_suffixes
 from meterlab.llm.text import RangeHash, flat
 
 WINDOW, RUN = 400, 32
-_SPANS = "hash long, piece long, at long, count long"
+_SPANS = "piece long, at long, count long, meeting long, windows binary"
 
 
-def _spans(piece, at, count, hashes=None) -> pa.Table:
-    n = len(at)
-    return pa.table({
-        "hash": pa.array(hashes.view(np.int64)) if hashes is not None else pa.nulls(n, pa.int64()),
-        "piece": pa.array(np.broadcast_to(piece, n).astype(np.int64)), "at": pa.array(np.asarray(at, np.int64)), "count": pa.array(np.asarray(count, np.int64))})
+def _spans(piece: np.ndarray, at: np.ndarray, count: np.ndarray) -> pa.Table:
+    none = pa.nulls(len(at))
+    return pa.table({"piece": pa.array(piece), "at": pa.array(at), "count": pa.array(count), "meeting": none.cast(pa.int64()), "windows": none.cast(pa.binary())})
+
+
+def _packed(hashes: np.ndarray, piece: np.ndarray, at: np.ndarray, meetings: int) -> pa.Table:
+    """Windows packed by the place where equal ones of all buckets meet, as rows of hash, piece and place."""
+    to = (hashes >> np.uint64(3)) % np.uint64(meetings)
+    order = np.argsort(to, kind="stable")
+    some, begins = np.unique(to[order], return_index=True)
+    rows = np.stack([hashes.view(np.int64), piece, at], axis=1)[order]
+    none = pa.nulls(len(some)).cast(pa.int64())
+    return pa.table({"piece": none, "at": none, "count": none, "meeting": pa.array(some.astype(np.int64)),
+                     "windows": pa.array([x.tobytes() for x in np.split(rows, begins[1:])] if len(some) else [], pa.binary())})
+
+
+def _met(table: pa.Table) -> pa.Table:
+    """``piece, at, count`` of the windows that came from several buckets."""
+    rows = np.frombuffer(b"".join(table["windows"].to_pylist()), np.int64).reshape(-1, 3)
+    _, own, times = np.unique(rows[:, 0], return_inverse=True, return_counts=True)
+    rows = rows[times[own] > 1]
+    return pa.table({"piece": pa.array(rows[:, 1]), "at": pa.array(rows[:, 2]), "count": pa.array(np.ones(len(rows), np.int64))})
 
 
 def _suffixes(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
@@ -62,8 +78,8 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     return texts.groupBy("piece").cogroup(anchors.groupBy("piece")).applyInArrow(cut, "suffix binary, before binary, piece long, at long, count long")
 
 
-def _repeats(window: int, table: pa.Table) -> Iterator[pa.Table]:
-    """Repeated windows of one bucket, and those to compare with other buckets (with ``hash``)."""
+def _repeats(window: int, meetings: int, table: pa.Table) -> Iterator[pa.Table]:
+    """Repeated windows of one bucket, and those to compare with other buckets (in ``windows``)."""
     known = table.filter(pc.is_null(table["suffix"]))
     yield _spans(known["piece"].to_numpy(), known["at"].to_numpy(), known["count"].to_numpy())
     table = table.filter(pc.is_valid(table["suffix"])).combine_chunks()
@@ -81,12 +97,12 @@ def _repeats(window: int, table: pa.Table) -> Iterator[pa.Table]:
         return keys.view(">u8").ravel().astype(np.uint64)
 
     order, shared = sorted_suffixes(eight_bytes, len(sizes), -(-window // 8))
-    reach = np.zeros(len(order), np.int64)  # bytes shared with a neighbour, rounded up
-    after = np.append(shared[1:], 0)
-    reach[order] = 8 * np.maximum(shared, after) + 7
-    first = np.cumsum(shared < RUN // 8)  # suffixes with the same leading bytes
-    edge = np.zeros(len(order), bool)
-    edge[order] = (first == first[0]) | (first == first[-1])
+    # Bytes shared with either neighbour, and with the first or last suffix of the bucket, rounded up.
+    # None shares more with any other suffix, or with one beyond the boundary.
+    between = np.concatenate([[window], 8 * shared[1:] + 7, [window]])
+    reach, across = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    reach[order] = np.maximum(between[:-1], between[1:])
+    across[order] = np.maximum(np.minimum.accumulate(between[:-1]), np.minimum.accumulate(between[:0:-1])[::-1])
 
     before, starts = flat(column("before"))
     joined = np.empty(len(before) + len(suffixes), np.uint8)
@@ -97,8 +113,9 @@ def _repeats(window: int, table: pa.Table) -> Iterator[pa.Table]:
     count = column("count").to_numpy()
     row = np.repeat(np.arange(len(count)), count)
     place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    able = edge[row] | (window - (np.diff(starts)[row] - place) <= reach[row])
-    row, place = row[able], place[able]
+    needed = window - (np.diff(starts)[row] - place)
+    able = needed <= reach[row]
+    row, place, needed = row[able], place[able], needed[able]
     begin = text[row] + place
     hashes = RangeHash.of_bytes(joined)(begin, begin + window)
     by = np.argsort(hashes, kind="stable")
@@ -113,8 +130,8 @@ def _repeats(window: int, table: pa.Table) -> Iterator[pa.Table]:
     yield _spans(piece[row[at]], start[row[at]] + place[at], length)
     one = np.zeros(len(by), bool)
     one[by] = ~same[:-1]
-    open_ = np.flatnonzero(one & edge[row])
-    yield _spans(piece[row[open_]], start[row[open_]] + place[open_], np.ones(len(open_)), hashes[open_])
+    open_ = np.flatnonzero(one & (needed <= across[row]))
+    yield _packed(hashes[open_], piece[row[open_]], start[row[open_]] + place[open_], meetings)
 
 
 def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -123,19 +140,17 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts, count = pieces(docs)
     anchors = shared_anchors(texts, count, False, window, RUN)
     suffixes = _suffixes(texts, anchors, window)
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // 8)
 
     def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)
         if rows:
-            for out in _repeats(window, pa.Table.from_batches(rows)):
+            for out in _repeats(window, parts, pa.Table.from_batches(rows)):
                 yield from out.to_batches()
 
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // 8)
     found = saved(suffixes.repartitionByRange(parts, "suffix", "piece", "at").mapInArrow(bucket, _SPANS))
-    place = F.struct("piece", "at")
-    across = found.filter("hash is not null")
-    several = across.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter("low != high").select("hash")
-    spans = found.filter("hash is null").select("piece", "at", "count").union(across.join(several, "hash").select("piece", "at", "count"))
+    across = found.filter("meeting is not null").select("meeting", "windows").groupBy("meeting").applyInArrow(_met, "piece long, at long, count long")
+    spans = found.filter("meeting is null").select("piece", "at", "count").union(across)
 
     def remove(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         units = Units.of(left, words=False)
