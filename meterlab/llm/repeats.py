@@ -25,8 +25,8 @@ from meterlab.llm.text import PIECE_BYTES, RangeHash, flat, word_bounds, word_co
 LAST_ID = 2**63 - 1
 PIECES_PER_BUCKET = 32
 _PLACE_BITS = np.uint64(31)
-#: An anchor in more pieces than this is too common for its windows to meet in one group.
-COMMON_PIECES = 2000
+#: An anchor found more often than this is too common for its windows to meet in one group.
+COMMON = 5000
 TEXT_COLUMNS = "piece long, key long, key2 long, text string, first long, copies long"
 
 
@@ -133,30 +133,32 @@ def blocks(units: Units, window: int, run: int) -> Blocks:
 def shared_anchors(texts: DataFrame, count: int, words: bool, window: int, run: int) -> DataFrame:
     """``piece, grams, common``: anchors of each piece that another piece has too, packed as bytes.
 
-    ``common`` has one byte per anchor: 1 if it is in very many pieces.
+    ``common`` has one byte per anchor: 1 if it is found very often.
     """
     buckets = 1 + count // PIECES_PER_BUCKET
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        grams = np.unique(blocks(Units.of(table, words), window, run).gram)
+        grams, times = np.unique(blocks(Units.of(table, words), window, run).gram, return_counts=True)
         bucket = (grams >> np.uint64(3)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         some, begins = np.unique(bucket[order], return_index=True)
-        packed = [x.tobytes() for x in np.split(grams[order], begins[1:])] if len(some) else []
-        return pa.table({"bucket": pa.array(some.astype(np.int64)), "piece": pa.array([key[0].as_py()] * len(some), pa.int64()), "grams": pa.array(packed, pa.binary())})
+        packed = lambda x: pa.array([part.tobytes() for part in np.split(x[order], begins[1:])] if len(some) else [], pa.binary())
+        return pa.table({"bucket": pa.array(some.astype(np.int64)), "piece": pa.array([key[0].as_py()] * len(some), pa.int64()),
+                         "grams": packed(grams), "times": packed(np.minimum(times, 65535).astype(np.uint16))})
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
-        raw, offsets = flat(table.column("grams").combine_chunks() if table.column("grams").num_chunks != 1 else table.column("grams").chunk(0))
-        grams = raw.view(np.uint64)
-        _, own, times = np.unique(grams, return_inverse=True, return_counts=True)
-        times = times[own]
+        table = table.combine_chunks()
+        raw, offsets = flat(table.column("grams").chunk(0))
+        grams, times = raw.view(np.uint64), flat(table.column("times").chunk(0))[0].view(np.uint16)
+        _, own, pieces_with = np.unique(grams, return_inverse=True, return_counts=True)
+        shared, times = pieces_with[own] > 1, np.bincount(own, times)[own]
         piece = np.repeat(np.arange(table.num_rows), np.diff(offsets) // 8)
-        grams, times, piece = grams[times > 1], times[times > 1], piece[times > 1]
+        grams, times, piece = grams[shared], times[shared], piece[shared]
         edges = np.searchsorted(piece, np.arange(table.num_rows + 1))
         cut = lambda x: [x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        return pa.table({"piece": table.column("piece"), "grams": pa.array(cut(grams), pa.binary()), "common": pa.array(cut((times > COMMON_PIECES).astype(np.uint8)), pa.binary())})
+        return pa.table({"piece": table.column("piece"), "grams": pa.array(cut(grams), pa.binary()), "common": pa.array(cut((times > COMMON).astype(np.uint8)), pa.binary())})
 
-    packets = texts.groupBy("piece").applyInArrow(pack, "bucket long, piece long, grams binary")
+    packets = texts.groupBy("piece").applyInArrow(pack, "bucket long, piece long, grams binary, times binary")
     return packets.groupBy("bucket").applyInArrow(meet, "piece long, grams binary, common binary")
 
 
