@@ -6,8 +6,8 @@ sequence leads to first (optimal densification). Bands of four bins are the buck
 
 In a bucket every member is compared with one centre only, the member that meets most others over
 all buckets, so the number of pairs grows with the members and not with their square. Links are
-confirmed on the full sets. Members that a bucket then still holds in different components are
-compared with each other, so that no link depends on the choice of the centre.
+confirmed on the full sets. A member that is similar to the centre, but not enough for a link, may
+still link with others around it; it is compared with these through an index of their shingles.
 
 Documents with equal sets are one node, found by hash, however many there are. Null and empty
 texts have no shingles and link with nothing. Rows with equal ``doc_id`` and text share a result.
@@ -33,6 +33,10 @@ _EMPTY = np.uint64(2**64 - 1)
 #: Bin that an empty bin tries next, by attempt.
 _TRIES = np.random.default_rng(11).integers(0, BINS, (64 * BINS, BINS))
 LAST_ID = 2**63 - 1
+#: Two sets that are both near a third are half like each other at least: in percent, and in bins
+#: that then agree with near certainty.
+LOOSE, LOOSE_BINS = 50, 44
+BLOCK = 4096
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -111,10 +115,46 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
 
 
-def _alike(a: Column, b: Column) -> Column:
-    """Whether two signatures agree in enough bins for similar sets, with five deviations to spare."""
-    same = F.size(F.filter(F.sequence(F.lit(1), F.lit(BINS)), lambda i: F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1))))
-    return same >= 70
+def _agreeing(a: Column, b: Column) -> Column:
+    """Number of bins in which two signatures agree."""
+    return F.size(F.filter(F.sequence(F.lit(1), F.lit(BINS)), lambda i: F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1))))
+
+
+def _across(outside: DataFrame, inside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between different components that no centre has shown.
+
+    ``outside`` (``main, node, component``) are members that a centre of component ``main`` met
+    without a link; ``inside`` are all nodes that they may link with. These are split into blocks of
+    bounded size, and in a block common shingles are counted through an index of the shingles. One
+    link from a node to each component is enough.
+    """
+    blocks = inside.groupBy("main").agg((1 + F.floor(F.count("*") / BLOCK)).alias("blocks"))
+    left = inside.join(blocks, "main").select("main", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "component").join(sets, "node")
+    right = outside.join(blocks, "main").select("main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "node", "component").join(sets, "node")
+    right = right.select(*[F.col(c).alias(c) for c in right.columns])  # columns of its own, beside the same tables on the left
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        links = []
+        if left.num_rows and right.num_rows:
+            left, right = left.combine_chunks(), right.combine_chunks()
+            lists = left["shingles"].chunk(0)
+            sizes = np.diff(lists.offsets.to_numpy())
+            values, member = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.argsort(values, kind="stable")
+            values, member = values[order], member[order]
+            nodes, parts = left["node"].to_numpy(), left["component"].to_numpy()
+            lists = right["shingles"].chunk(0)
+            for i, (node, part) in enumerate(zip(right["node"].to_pylist(), right["component"].to_pylist(), strict=True)):
+                own = lists[i].values.to_numpy()
+                low, n = np.searchsorted(values, own), np.searchsorted(values, own, "right")
+                n -= low
+                common = np.bincount(member[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sizes))
+                hit = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common)) & (parts != part))
+                _, first = np.unique(parts[hit], return_index=True)
+                links += [(node, int(x)) for x in nodes[hit[first]]]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
+
+    return left.groupBy("main", "block").cogroup(right.groupBy("main", "block")).applyInArrow(compare, "a long, b long")
 
 
 def grouped(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -134,24 +174,23 @@ def grouped(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     met = members.groupBy("node").agg(F.sum("size").alias("met"))
     members = saved(members.drop("size").join(met, "node"))
     centres = members.groupBy("bucket").agg(F.max(F.struct("met", "node", "n")).alias("c"))
-    fits = lambda a, b: 100 * F.least(a, b) >= percent * F.greatest(a, b)
-    stars = members.join(centres, "bucket").filter((F.col("node") != F.col("c.node")) & fits(F.col("n"), F.col("c.n")))
-    stars = saved(stars.select(F.col("node").alias("a"), F.col("c.node").alias("b")).distinct())
+    stars = members.join(centres, "bucket").filter(F.col("node") != F.col("c.node"))
+    fits = lambda percent: 100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")
+    stars = saved(stars.filter(fits(LOOSE)).select(F.col("node").alias("a"), F.col("c.node").alias("b"), fits(percent).alias("fits")).distinct())
     wanted = members.select("node").distinct().join(nodes, "node").select("node", F.col("first.row").alias("row"))
     sets = saved(_sets(docs, wanted))
-    links = saved(_confirmed(stars, sets, percent))
+    links = saved(_confirmed(stars.filter("fits").select("a", "b"), sets, percent))
     found = saved(components(links))
 
-    # Buckets that still hold several components: their members outside the centre's are compared too.
-    placed = members.join(found, "node", "left").select("bucket", "node", "n", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    main = centres.join(parts, "bucket").select("bucket", F.col("c.node").alias("node")).join(found, "node", "left").select("bucket", F.coalesce("component", "node").alias("main"))
-    split = saved(placed.join(main, "bucket").join(nodes.select("node", "bins"), "node"))
-    apart = split.filter("component != main").select("bucket", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("bins").alias("a_bins"), F.col("component").alias("a_in"))
-    pairs = apart.join(split, "bucket").filter((F.col("a_in") != F.col("component")) & fits(F.col("a_n"), F.col("n")) & _alike(F.col("a_bins"), F.col("bins")))
-    pairs = pairs.select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct()
-    tested = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = saved(_confirmed(pairs.join(tested, ["a", "b"], "left_anti"), sets, percent))
+    # A member may link with another of its bucket but not with the centre. Then it is half like the
+    # centre at least, and is compared with all that the centre is connected to.
+    placed = saved(wanted.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))).join(nodes.select("node", "bins"), "node")
+    of = lambda x: placed.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in"), F.col("bins").alias(f"{x}_bins"))
+    apart = stars.select("a", "b").join(of("a"), "a").join(of("b"), "b").filter((F.col("a_in") != F.col("b_in")) & (_agreeing(F.col("a_bins"), F.col("b_bins")) >= LOOSE_BINS))
+    outside = saved(apart.select(F.col("b_in").alias("main"), F.col("a").alias("node"), F.col("a_in").alias("component")).distinct())
+    mains = outside.select("main").distinct()
+    inside = placed.join(mains, F.col("component") == F.col("main")).select("main", "node", "component").union(outside)
+    more = saved(_across(outside, inside, sets, percent))
     if not more.isEmpty():
         found = saved(components(links.union(more)))
 
