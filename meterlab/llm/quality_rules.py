@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.llm.joins import saved, small_side
 from meterlab.llm.text import SPACES, WORD, let
 
 SYMBOLS = "#*$%&|<>"
@@ -97,8 +98,8 @@ def limits(docs: DataFrame, few: int = FEW_DOCUMENTS, spreads: float = SPREADS)
     A limit is the median plus a slack plus ``spreads`` times the distance from the median to
     the upper quartile. Groups of fewer than ``few`` documents use their language's sketch.
     """
-    groups = _rates(docs).groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in SLACK])
+    groups = saved(_rates(docs).groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in SLACK]))
     languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in SLACK])
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
 
@@ -117,7 +118,7 @@ def judged(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -
     of the words in repeated 5-word windows. ``kept``: not ``base_failed``, and no rate above the
     limit of the document's language and source.
     """
-    most = limits(docs).select(F.col("lang").alias("_l"), F.col("source").alias("_s"), *[f"max_{r}" for r in SLACK])
+    most = small_side(limits(docs)).select(F.col("lang").alias("_l"), F.col("source").alias("_s"), *[f"max_{r}" for r in SLACK])
     m = F.col("measures")
     failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
     usual = F.lit(True)
