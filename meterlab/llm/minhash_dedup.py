@@ -210,4 +210,5 @@ def deduplicated(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Documents without words are all kept, except for repeated rows.
     """
     chosen = grouped(docs, percent).filter("row = first_row").select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", row_key(docs)).join(chosen, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_doc"), row_key(docs).alias("_row"))
+    return rows.join(chosen, "_row").dropDuplicates(["_row"]).select("_doc.*")

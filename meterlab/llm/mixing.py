@@ -67,20 +67,22 @@ def thresholds(rows: DataFrame, goals: DataFrame) -> DataFrame:
     return small_side(found.select("source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")))
 
 
+def _taken(docs: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
+    """``_doc`` (all columns of a document) and ``mix``."""
+    rows = saved(docs.select("source", word_count(docs["text"]).alias("size"), _place(docs).alias("place")))
+    found = thresholds(rows, targets(rows, weights, most))
+    own = docs.select(F.struct("*").alias("_doc"), F.col("source").alias("_source"), word_count(docs["text"]).alias("size"), _place(docs).alias("place"))
+    copies = F.when(F.col("size") == 0, 0).otherwise(F.col("whole") + (F.col("place") < F.col("threshold")).cast("long"))
+    mix = F.struct("size", "source_size", "target", copies.cast("long").alias("copies"))
+    return own.join(found, F.col("_source").eqNullSafe(F.col("source"))).select("_doc", mix.alias("mix"))
+
+
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
     """``docs`` with ``mix``: size, source_size, target and copies (times that the mix takes it)."""
-    rows = saved(docs.select("source", word_count(docs["text"]).alias("size"), _place(docs).alias("place")))
-    found = thresholds(rows, targets(rows, weights, most)).withColumnRenamed("source", "_source")
-    copies = F.when(F.col("_size") == 0, 0).otherwise(F.col("whole") + (F.col("_place") < F.col("threshold")).cast("long"))
-    return (
-        docs.withColumns({"_size": word_count(docs["text"]), "_place": _place(docs)})
-        .join(found, F.col("source").eqNullSafe(F.col("_source")))
-        .select(*[docs[c] for c in docs.columns], F.struct(
-            F.col("_size").alias("size"), F.col("source_size"), F.col("target"), copies.cast("long").alias("copies")).alias("mix"))
-    )
+    return _taken(docs, weights, most).select("_doc.*", "mix")
 
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of ``docs``."""
-    taken = mixed(docs, weights, most).filter("mix.copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(*docs.columns)
+    taken = _taken(docs, weights, most).filter("mix.copies > 0")
+    return taken.select("_doc", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select("_doc.*")

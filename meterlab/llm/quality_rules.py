@@ -130,4 +130,5 @@ def judged(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -
 
 def passing(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with the columns of ``docs``."""
-    return judged(docs).filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_doc"), "text", "lang", "source")
+    return judged(rows).filter("kept").select("_doc.*")

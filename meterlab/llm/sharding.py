@@ -118,15 +118,15 @@ def sharded(docs: DataFrame, shards: int | None = None, capacity: int | None = N
     # At most total / grain groups are this large, whatever the data.
     large = groups.filter(F.col("size") >= grain).select(
         F.col("key").alias("_large"), F.when(F.col("size") > capacity, F.ceil(F.col("size") / F.lit(grain))).alias("_pieces"))
-    placed = docs.withColumns({"_key": key, "_bytes": _size(docs)}).join(F.broadcast(large), F.col("_key") == F.col("_large"), "left")
+    placed = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"), key.alias("_key"), _size(docs).alias("_bytes")).join(F.broadcast(large), F.col("_key") == F.col("_large"), "left")
     unit = F.when(F.col("_large").isNull(), F.pmod(F.xxhash64("_key"), F.lit(count * grains)).cast("string")).when(
-        F.col("_pieces").isNull(), F.col("_key")).otherwise(F.concat_ws("/", "_key", F.pmod(F.xxhash64("doc_id"), F.col("_pieces"))))
+        F.col("_pieces").isNull(), F.col("_key")).otherwise(F.concat_ws("/", "_key", F.pmod(F.xxhash64("_id"), F.col("_pieces"))))
     placed = placed.withColumn("_unit", unit)
     units = placed.groupBy("_unit").agg(F.sum("_bytes").alias("size")).orderBy(F.desc("size"), "_unit").collect()
     sizes = [r["size"] for r in units]
     chosen = fewest_bytes(sizes, shards) if shards else best_fit(sizes, max([capacity, *sizes[:1]]))
     where = docs.sparkSession.createDataFrame([(r["_unit"], s) for r, s in zip(units, chosen, strict=True)], "_in string, shard int")
-    return placed.join(F.broadcast(where), F.col("_unit") == F.col("_in")).select(*[docs[c] for c in docs.columns], "shard")
+    return placed.join(F.broadcast(where), F.col("_unit") == F.col("_in")).select("_doc.*", "shard")
 
 
 def slots(rows: DataFrame) -> DataFrame:
