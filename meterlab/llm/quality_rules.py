@@ -119,13 +119,15 @@ def judged(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -
     limit of the document's language and source.
     """
     most = small_side(limits(docs)).select(F.col("lang").alias("_l"), F.col("source").alias("_s"), *[f"max_{r}" for r in SLACK])
-    m = F.col("measures")
-    failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
-    usual = F.lit(True)
-    for r in SLACK:
-        usual = usual & (m[r] <= F.col(f"max_{r}"))
+    failed = lambda m: (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
+
+    def usual(m: Column) -> Column:
+        within = [m[r] <= F.col(f"max_{r}") for r in SLACK]
+        return within[0] & within[1] & within[2]
+
     both = measured(docs).join(most, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")))
-    return both.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & usual).drop("_l", "_s", *[f"max_{r}" for r in SLACK])
+    return both.withColumns({
+        "base_failed": failed(F.col("measures")), "kept": let(F.col("measures"), lambda m: ~failed(m) & usual(m))}).drop("_l", "_s", *[f"max_{r}" for r in SLACK])
 
 
 def passing(docs: DataFrame) -> DataFrame:
