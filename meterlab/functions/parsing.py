@@ -3,9 +3,8 @@
 Raw readings arrive as text. Times look like ``2013-01-08 16:30:00.0000000`` (seven fraction
 digits, sometimes none) and energy like ``0.304``, `` 0.049``, ``Null`` or ``NaN``. The parsers
 below accept exactly the documented forms and turn anything else into null, without depending
-on the session time zone or on ANSI mode: a time's digit layout is checked with a character
-mask, its fields are cut out by position and assembled with ``try_make_timestamp_ntz``;
-numbers are validated by a regex before any cast.
+on the session time zone or on ANSI mode: the layout of times and numbers is checked by a
+regular expression before a cast that gives null where it fails.
 """
 
 from __future__ import annotations
@@ -21,36 +20,10 @@ DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
-def _digit_shape(text: Column) -> Column:
-    """The text with every digit replaced by ``0``, to compare against fixed layouts."""
-    return F.translate(text, "0123456789", "0000000000")
-
-
-# Layouts a reading time may take once digits are masked: no fraction, or one to seven digits.
-_READING_LAYOUTS = ["0000-00-00 00:00:00"] + ["0000-00-00 00:00:00." + "0" * n for n in range(1, 8)]
-_HOUR_LAYOUTS = ["0000-00-00 00:00:00"]
-
-
-def _timestamp_from_layout(text: Column, layouts: list[str], with_fraction: bool) -> Column:
-    """Build a wall-clock time from text whose digit layout is one of ``layouts``.
-
-    The layout fixes every field's position, so fields are cut out with ``substring``; a
-    character mask checks the layout, which is cheaper than a regular expression. Seconds
-    must be below 60 and impossible dates give null.
-    """
-    valid = _digit_shape(text).isin(layouts) & (F.substring(text, 18, 1) <= F.lit("5"))
-
-    def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
-
-    seconds = F.substring(text, 18, 2)
-    if with_fraction:
-        # Keep the fraction to the microsecond: drop a seventh digit, pad shorter ones.
-        frac = F.rpad(F.substring(text, 21, 6), 6, "0")
-        seconds = F.concat(seconds, F.lit("."), frac)
-    sec = seconds.cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec)
-    return F.when(valid, ts)
+# Whole texts that name a time, without a fraction and with one to seven digits of it.
+HOUR_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+READING_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,7})?\z"
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def parse_reading_time(col: str | Column) -> Column:
@@ -59,7 +32,8 @@ def parse_reading_time(col: str | Column) -> Column:
     Impossible dates such as February 30 give null rather than an error. A seventh fraction
     digit is dropped (truncated), which keeps microseconds exact.
     """
-    return _timestamp_from_layout(as_col(col), _READING_LAYOUTS, True)
+    text = as_col(col)
+    return F.when(text.rlike(READING_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def reading_time_on_grid(col: str | Column) -> Column:
@@ -78,7 +52,8 @@ def reading_time_on_grid(col: str | Column) -> Column:
 
 def parse_hour_time(col: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` (no fraction) as ``timestamp_ntz``; null otherwise."""
-    return _timestamp_from_layout(as_col(col), _HOUR_LAYOUTS, False)
+    text = as_col(col)
+    return F.when(text.rlike(HOUR_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_day(col: str | Column) -> Column:
@@ -94,7 +69,7 @@ def parse_day(col: str | Column) -> Column:
 
 def trimmed_energy_text(col: str | Column) -> Column:
     """The energy text with surrounding white space removed."""
-    return F.trim(as_col(col))
+    return F.trim(as_col(col), F.lit(WHITE_SPACE))
 
 
 def energy_is_number(col: str | Column) -> Column:

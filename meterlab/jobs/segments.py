@@ -168,8 +168,8 @@ def segment_report(
     spark: SparkSession,
     root: str,
     monthly_view: str = MONTHLY_VIEW,
-    usage_view: str = "climate_vs_power_consumption_chart",
-    temperature_view: str = "climate_vs_temperature_chart",
+    usage_view: str = "usage_by_weather_condition",
+    temperature_view: str = "temperature_by_weather_condition",
 ) -> DataFrame:
     """Answer the stated goals in one job for segments A to D.
 

@@ -11,8 +11,8 @@ from meterlab.plans import weather as Wp
 from meterlab.sources.storage import publish_view
 from meterlab.sources.tables import read_households, read_readings, read_weather_hourly
 
-USAGE_CHART_VIEW = "climate_vs_power_consumption_chart"
-TEMPERATURE_CHART_VIEW = "climate_vs_temperature_chart"
+USAGE_CHART_VIEW = "usage_by_weather_condition"
+TEMPERATURE_CHART_VIEW = "temperature_by_weather_condition"
 
 
 def _usage(spark: SparkSession, root: str, truncate: bool = True) -> DataFrame:

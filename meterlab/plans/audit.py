@@ -72,9 +72,10 @@ def imputation_mean(raw: DataFrame) -> DataFrame:
 
 
 def reading_count(raw: DataFrame) -> DataFrame:
-    """Rows per block plus a total row (block null), from one rollup aggregation."""
-    agg = raw.rollup("block").agg(F.count(F.lit(1)).alias("n_rows"), F.grouping_id().alias("__g"))
-    return agg.select(F.when(F.col("__g") == 0, F.col("block")).alias("block"), "n_rows")
+    """Rows per block plus a total row (block null), which is there for an empty table too."""
+    blocks = raw.groupBy("block").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = blocks.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"))
+    return blocks.unionByName(total.select(F.lit(None).cast("string").alias("block"), "n_rows"))
 
 
 def per_meter_counts(raw: DataFrame) -> DataFrame:

@@ -296,8 +296,11 @@ def tou_peak_share_by_month(grid: DataFrame, households: DataFrame) -> DataFrame
 
 def reading_histogram(grid: DataFrame, households: DataFrame) -> DataFrame:
     """Readings per segment group in 0.1 kWh bins, binned from the value exactly as written."""
-    exact = F.col("energy_text").try_cast("decimal(38,18)")
-    b = F.coalesce(F.floor(exact * 10), F.floor(F.col("kwh") * 10)).cast("int")
+    # The bin is read off the digits, since a number type would round long texts.
+    digits = F.ltrim("energy_text", F.lit("+-"))
+    whole = F.coalesce(F.substring_index(digits, ".", 1).try_cast("int"), F.lit(0))
+    tenths = F.coalesce(F.regexp_extract(digits, r"\.(\d)", 1).try_cast("int"), F.lit(0))
+    b = whole * 10 + tenths
     rows = grid.where(F.col("kwh") >= 0)
     joined = _per_meter_then_register(rows, households, {"bin_tenths": b}, ["acorn_grouped"])
     return joined.groupBy("acorn_grouped", "bin_tenths").agg(F.sum("__n").alias("n_readings"))

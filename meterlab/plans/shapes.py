@@ -51,17 +51,16 @@ def meter_load_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter
     """Cluster meters by daily load shape with k-means.
 
     ``profiles`` comes from ``robust_profiles``. A meter's shape is the log of each half
-    hour's median relative to its overall median (clipped to 1/20..20), so the level of use
-    and rare spikes do not decide the grouping. MLlib iterates until the centres move less
+    hour's median relative to its overall median, so the level of use and rare spikes do
+    not decide the grouping. A lone meter is cluster 0. MLlib iterates until the centres move less
     than ``tol`` (or ``max_iter`` rounds). Returns ``(lclid, cluster, n_readings, distance)``;
     ``distance`` is the Euclidean distance of the meter's shape to its cluster centre.
     """
-    log_rel = F.transform("rel", lambda v: F.log(F.least(F.greatest(v, F.lit(0.05)), F.lit(20.0))))
+    log_rel = F.transform("rel", lambda v: F.log(F.greatest(v, F.lit(0.0)) + 0.05))
     data = profiles.withColumn("shape", log_rel).withColumn("features", array_to_vector("shape"))
-    n = data.count()
-    if n == 0:
+    if data.limit(2).count() < 2:
         return data.select("lclid", F.lit(0).alias("cluster"), "n_readings", F.lit(0.0).alias("distance"))
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter, tol=tol).fit(data)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol).fit(data)
     centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in model.clusterCenters()])
     assigned = model.transform(data).withColumn("cluster", F.col("prediction").cast("int"))
     with_centre = assigned.withColumn("__centre", F.element_at(centres, F.col("cluster") + 1))

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from meterlab.sources.tables import READINGS_SCHEMA
 
-# Most block files the literal filter will carry; beyond it a semi-join is used instead.
-MAX_LITERAL_SHARDS = 10_000
-
 
 def shard_names(shards: DataFrame, col: str = "file") -> list[str]:
-    """The distinct shard names in ``shards``, sorted (bounded by the number of block files)."""
-    names = shards.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_LITERAL_SHARDS + 1)
+    """All distinct shard names in ``shards``, sorted: one per block file."""
+    names = shards.select(col).where(F.col(col).isNotNull()).distinct()
     return sorted(r[0] for r in names.collect())
 
 
@@ -30,8 +27,4 @@ def shard_pruned_scan(spark: SparkSession, path: str, shards: DataFrame, col: st
     Whole blocks are returned unchanged, whatever meters they hold.
     """
     readings = spark.read.schema(READINGS_SCHEMA).parquet(path)
-    names = shard_names(shards, col)
-    if len(names) <= MAX_LITERAL_SHARDS:
-        return readings.where(F.col("block").isin(names))
-    wanted = shards.select(F.col(col).alias("block")).distinct()
-    return readings.join(wanted, "block", "left_semi").select(*readings.columns)
+    return readings.where(F.col("block").isin(shard_names(shards, col)))

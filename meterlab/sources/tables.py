@@ -8,6 +8,7 @@ Parquet readers with a declared schema still get column pruning and filter pushd
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -152,3 +153,15 @@ def csv_multi_scan(spark: SparkSession, paths: list[str], schema: StructType) ->
         .schema(schema)
         .csv(list(paths))
     )
+
+
+#: Headers of the original block files, and the names this library uses.
+BLOCK_FILE_COLUMNS = {"LCLid": "lclid", "tstp": "tstp", "energy(kWh/hh)": "energy_kwh_hh"}
+
+
+def block_file_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read original block files: readings as text, with ``block`` taken from each file's name."""
+    schema = StructType([StructField(name, StringType()) for name in BLOCK_FILE_COLUMNS])
+    rows = csv_multi_scan(spark, paths, schema)
+    block = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.csv)?(\.gz)?$", 1)
+    return rows.select(*[F.col(f"`{old}`").alias(new) for old, new in BLOCK_FILE_COLUMNS.items()], block.alias("block"))

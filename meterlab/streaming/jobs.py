@@ -187,16 +187,21 @@ def stream_hourly_segment_load(spark: SparkSession, root: str, work: str, househ
             .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("kwh").alias("total_kwh"))
             .withColumn("ym", month_key("hour_ts"))
         )
+        # An hour whose readings all turned out missing stays as an empty row, replacing its old total.
+        empty = hours.join(fresh, "hour_ts", "left_anti").select(
+            "hour_ts", F.lit(None).cast("string").alias("acorn_grouped"), F.lit(0).cast("long").alias("n_readings"),
+            F.lit(None).cast("double").alias("total_kwh"), month_key("hour_ts").alias("ym"),
+        )
 
         def replace(current: DataFrame, upd: DataFrame) -> DataFrame:
             return current.join(hours, "hour_ts", "left_anti").unionByName(upd)
 
-        merge_partitions(spark, target, fresh, "ym", replace)
+        merge_partitions(spark, target, fresh.unionByName(empty), "ym", replace)
 
     run_to_end(readings_stream(spark, root), f"{work}/checkpoints/stream_hourly_segment_load", handle)
     return _read_or_empty(
         spark, target, "hour_ts timestamp_ntz, acorn_grouped string, n_readings bigint, total_kwh double"
-    ).select("hour_ts", "acorn_grouped", "n_readings", "total_kwh")
+    ).where("n_readings > 0").select("hour_ts", "acorn_grouped", "n_readings", "total_kwh")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from meterlab.sources.storage import checkpointed
 
-# Most partitions one merge may touch; the touched list is a literal filter on the target.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -30,11 +27,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def touched_partitions(updates: DataFrame, partition_col: str) -> list:
-    """Distinct partition values in ``updates`` (bounded by the table's partition count)."""
-    rows = updates.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(rows) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("update touches too many partitions for one merge; split the batch")
-    return [r[0] for r in rows]
+    """Distinct partition values in ``updates``: at most one per partition of the table."""
+    return [r[0] for r in updates.select(partition_col).distinct().collect()]
 
 
 def merge_partitions(

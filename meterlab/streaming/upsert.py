@@ -3,8 +3,9 @@
 Arriving readings are applied in batches (calendar days of ``received_at``, in date order).
 The readings store keeps one row per (meter, half hour) with the latest received version;
 the daily table is recomputed only for the meter-days a batch touches. Each applied day is
-recorded in a batch log, so a restart resumes after the last recorded day, and a replayed
-day changes nothing because the merge keeps the latest version.
+recorded in a batch log with its number of rows and its latest arrival, so a restart resumes
+after the last recorded day, and a day that has received more rows since is merged again. A
+replayed day changes nothing because the merge keeps the latest version.
 
 When several days are pending (catching up after downtime, or a first load), consecutive
 days are merged together, at most ``days_per_merge`` at a time. Keeping the latest version
@@ -57,11 +58,13 @@ def merge_versions(spark: SparkSession, store: str, batch_raw: DataFrame) -> Dat
     return versions
 
 
-def pending_days(spark: SparkSession, raw: DataFrame, log_path: str) -> list[dt.date]:
-    """Arrival days not yet applied, in order (one entry per day of the span)."""
-    days = raw.select(F.to_date("received_at").alias("d")).distinct().collect()
+def pending_days(spark: SparkSession, raw: DataFrame, log_path: str) -> dict[dt.date, str]:
+    """Arrival days not yet applied as they are now, in order, each with its entry for the log."""
+    received = raw.where(F.col("received_at").isNotNull()).groupBy(F.to_date("received_at").alias("d"))
+    days = received.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").cast("string").alias("latest")).collect()
     done = applied_batches(spark, log_path)
-    return sorted(r[0] for r in days if r[0] is not None and r[0].isoformat() not in done)
+    entries = {r["d"]: f"{r['d'].isoformat()} rows={r['n']} latest={r['latest']}" for r in sorted(days)}
+    return {day: entry for day, entry in entries.items() if entry not in done}
 
 
 def day_groups(days: list[dt.date], days_per_merge: int) -> list[list[dt.date]]:
@@ -86,9 +89,10 @@ def upsert_readings(
     Returns ``(lclid, ts, kwh, received_at)``, one row per meter and half hour.
     """
     log = store + "__batches"
-    for group in day_groups(pending_days(spark, raw, log), days_per_merge):
+    pending = pending_days(spark, raw, log)
+    for group in day_groups(list(pending), days_per_merge):
         merge_versions(spark, store, rows_received(raw, group))
-        record_batches(spark, log, [d.isoformat() for d in group])
+        record_batches(spark, log, [pending[d] for d in group])
     return spark.read.parquet(store).select("lclid", "ts", "kwh", "received_at")
 
 
@@ -109,7 +113,8 @@ def daily_usage_upsert(
     """
     versions_store = store + "__versions"
     log = store + "__batches"
-    for group in day_groups(pending_days(spark, raw, log), days_per_merge):
+    pending = pending_days(spark, raw, log)
+    for group in day_groups(list(pending), days_per_merge):
         batch = merge_versions(spark, versions_store, rows_received(raw, group))
         touched = checkpointed(
             batch.where(is_half_hour_grid("ts"))
@@ -132,7 +137,7 @@ def daily_usage_upsert(
             spark, store, fresh.select(*DAILY_COLUMNS, "ym").unionByName(_touched_placeholder(touched, fresh)), "ym",
             lambda cur, upd: replace_days(cur, upd.where(F.col("n_readings").isNotNull())),
         )
-        record_batches(spark, log, [d.isoformat() for d in group])
+        record_batches(spark, log, [pending[d] for d in group])
     return spark.read.parquet(store).select(*DAILY_COLUMNS)
 
 

@@ -117,3 +117,8 @@ def test_time_arithmetic_is_zone_free(spark, zone):
         assert r.us == (t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
         assert r.back == t
         assert r.h == t.replace(minute=0, second=0, microsecond=0)
+
+
+def test_energy_text_may_be_surrounded_by_any_white_space(spark):
+    df = spark.createDataFrame([("\t0.5\n",), (" \r1.25 ",)], "e string")
+    assert [r[0] for r in df.select(parse_energy("e")).collect()] == [0.5, 1.25]

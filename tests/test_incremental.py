@@ -46,6 +46,15 @@ def test_upsert_equals_dedup_whatever_the_grouping(spark, tmp_path, days_per_mer
     assert _rows(U.upsert_readings(spark, raw, store, days_per_merge), cols) == _rows(want, cols)
 
 
+@pytest.mark.parametrize("job", [U.upsert_readings, U.daily_usage_upsert])
+def test_rows_that_arrive_later_on_an_applied_day_are_merged(spark, tmp_path, job):
+    raw = _raw(spark)
+    morning = raw.where("hour(received_at) < 3")
+    assert job(spark, morning, str(tmp_path / "store")).count() > 0
+    cols = ["lclid", "ts", "kwh"] if job is U.upsert_readings else ["lclid", "day", "n_readings", "total_kwh"]
+    assert _rows(job(spark, raw, str(tmp_path / "store")), cols) == _rows(job(spark, raw, str(tmp_path / "fresh")), cols)
+
+
 def test_replayed_days_change_nothing(spark, tmp_path):
     raw = _raw(spark)
     store = str(tmp_path / "store")

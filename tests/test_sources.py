@@ -13,6 +13,7 @@ from meterlab.plans import readings as R
 from meterlab.plans import weather as Wp
 from meterlab.sources import HOUSEHOLDS_SCHEMA, READINGS_SCHEMA, csv_multi_scan, csv_scan
 from meterlab.sources.shards import shard_names
+from meterlab.sources.tables import block_file_scan
 
 BLOCKS = {
     "block_0": [
@@ -145,3 +146,15 @@ def test_reordered_header_fails(spark, tmp_path):
     _csv(p, ["tstp", "lclid", "energy_kwh_hh", "block", "received_at"], [("2013-01-01 00:00:00", "M1", "1", "block_x", "2013-01-02 00:00:00")])
     with pytest.raises((AnalysisException, PySparkException, Exception)):
         csv_multi_scan(spark, [str(p)], READINGS_SCHEMA).collect()
+
+
+def test_all_shard_names_are_listed(spark):
+    shards = spark.range(10_500).selectExpr("concat('block_', id) AS file")
+    assert len(shard_names(shards)) == 10_500
+
+
+def test_original_block_files_are_read_under_the_library_names(spark, tmp_path):
+    path = tmp_path / "block_7.csv"
+    _csv(path, ["LCLid", "tstp", "energy(kWh/hh)"], [("M1", "2013-01-01 00:30:00.0000000", " 0.25 ")])
+    row = block_file_scan(spark, [str(path)]).first()
+    assert (row.lclid, row.tstp, row.energy_kwh_hh.strip(), row.block) == ("M1", "2013-01-01 00:30:00.0000000", "0.25", "block_7")
