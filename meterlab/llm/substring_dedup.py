@@ -42,7 +42,8 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, groups: int, window: int) ->
         least = np.empty_like(owner)
         least[order] = owner[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else owner
         later = owner > least
-        prefix = np.concatenate([found.gram[~common], whole[~later], whole[later]])
+        # What is settled here needs no group, and is spread by place.
+        prefix = np.concatenate([found.gram[~common], whole[~later], begin[later].astype(np.uint64)])
         at = np.concatenate([found.begin[~common], begin[~later], begin[later]])
         count = np.concatenate([found.count[~common], np.ones(len(begin), np.int64)])
         first = np.concatenate([ids[text[~common]], owner[~later], owner[later]])
