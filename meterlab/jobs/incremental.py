@@ -20,12 +20,12 @@ def _streams(spark: SparkSession, root: str) -> str:
 
 def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     """Merge readings into a stored table day by day of arrival, newest version winning."""
-    return U.upsert_readings(spark, read_readings(spark, root), stored_path(spark, root, "readings_upserted"))
+    return U.upsert_readings(spark, read_readings(spark, root), stored_path(spark, root, "reading_versions"))
 
 
 def daily_usage_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keep the daily usage table current, recomputing only the meter-days each day touches."""
-    return U.daily_usage_upsert(spark, read_readings(spark, root), stored_path(spark, root, "daily_usage_upserted"))
+    return U.daily_usage_upsert(spark, read_readings(spark, root), stored_path(spark, root, "daily_usage_changes"))
 
 
 def stream_ingest_readings(spark: SparkSession, root: str) -> DataFrame:

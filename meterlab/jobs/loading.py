@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.functions import parse_day
+from meterlab.functions import parse_day, parse_energy, parse_reading_time
 from meterlab.plans import audit as A
 from meterlab.plans import readings as R
 from meterlab.plans.profiles import DEFAULT_SEGMENTS
 from meterlab.sources.shards import shard_pruned_scan
 from meterlab.sources.storage import stored_path, write_table
 from meterlab.sources.tables import (
+    block_file_scan,
     read_acorn_details,
     read_households,
     read_readings,
@@ -40,6 +41,19 @@ def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*TYPED_READING_COLUMNS)
 
 
+def import_block_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Load all original block files in ``folder`` and store typed readings by block at ``store``.
+
+    Every file row is kept. A later read that filters on ``block`` opens only those blocks' folders;
+    a block with very many readings is written as several files.
+    """
+    rows = block_file_scan(spark, [folder])
+    typed = rows.select("lclid", parse_reading_time("tstp").alias("ts"), parse_energy("energy_kwh_hh").alias("kwh"), "block")
+    write_table(typed.hint("rebalance", "block"), store, partition_by=["block"])
+    # The declared type keeps block names text, whatever they look like.
+    return spark.read.schema("lclid string, ts timestamp_ntz, kwh double, block string").parquet(store)
+
+
 def ingest_households(spark: SparkSession, root: str) -> DataFrame:
     """The household register as a dimension keyed by meter; repeated meter ids quarantined."""
     good, bad = A.split_households(read_households(spark, root))

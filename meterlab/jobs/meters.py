@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.functions import is_half_hour_grid
 from meterlab.plans import meters as M
 from meterlab.plans import readings as R
 from meterlab.plans import weather as Wp
 from meterlab.sources.storage import stored_path, write_table
 from meterlab.sources.tables import (
+    read_acorn_details,
     read_households,
+    read_phase2_readings,
     read_readings,
     read_weather_daily,
     read_weather_hourly,
@@ -55,7 +58,8 @@ def meter_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Every run of missing half hours inside each meter's reporting window."""
-    return M.meter_gaps(_grid(spark, root, require_kwh=False))
+    typed = R.typed_readings(read_readings(spark, root))
+    return M.meter_gaps(typed.where(is_half_hour_grid("ts")))
 
 
 def gap_fill_interpolation(spark: SparkSession, root: str) -> DataFrame:
@@ -177,3 +181,31 @@ def usage_temperature_regression(spark: SparkSession, root: str) -> DataFrame:
         M.broadcast_if_small(weather), "day", "inner"
     ).withColumn("y", F.col("total_kwh"))
     return M.usage_temperature_regression(points)
+
+
+def meter_vacancy_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Per meter of both phases, periods of a day or more without use, to flag empty homes."""
+    raw = read_readings(spark, root).unionByName(read_phase2_readings(spark, root))
+    return M.vacancy_periods(R.dedup_readings(raw))
+
+
+def monthly_demand_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, the half hour of greatest total load and how far the meters' own peaks coincide."""
+    return M.monthly_demand_peak(_grid(spark, root))
+
+
+def segment_weather_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment group, how hourly energy changes with temperature on cold and on warm hours."""
+    pairs = M.with_households(_temperature_pairs(spark, root), read_households(spark, root), ["acorn_grouped"])
+    return M.segment_weather_sensitivity(pairs)
+
+
+def household_features(spark: SparkSession, root: str) -> DataFrame:
+    """Register fields and usage measures of every household, stored as a table."""
+    features = M.household_features(_grid(spark, root, require_kwh=False), read_households(spark, root))
+    return write_table(features, stored_path(spark, root, "household_features"))
+
+
+def attribute_usage_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """For each attribute of the segment profile, how closely it goes along with household usage."""
+    return M.attribute_usage_correlation(_grid(spark, root), read_households(spark, root), read_acorn_details(spark, root))

@@ -20,13 +20,13 @@ def meter_load_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_group_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted segment group of every labelled metered household, trained on non-test meters."""
+    """Predicted segment group of every metered household, trained on labelled non-test meters."""
     features = Sh.robust_features(R.grid_readings(read_readings(spark, root)))
     return Sh.segment_group_classifier(features, read_households(spark, root))
 
 
 def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Daily energy forecasts for June 2014 from each meter's own earlier complete days."""
+    """Daily energy forecasts for June 2014 from each meter's own earlier days."""
     return Sh.next_day_forecast(M.daily_usage(R.grid_readings(read_readings(spark, root))))
 
 

@@ -1,20 +1,4 @@
-WITH parsed AS (
-  SELECT lclid, tstp, energy_kwh_hh, block, received_at,
-    CASE WHEN regexp_full_match(tstp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d(\.\d{1,7})?')
-      THEN try_strptime(substr(tstp, 1, 19), '%Y-%m-%d %H:%M:%S')
-           + to_microseconds(CAST(rpad(substr(regexp_extract(tstp, '\.(\d+)$', 1), 1, 6), 6, '0') AS BIGINT))
-    END AS ts,
-    coalesce(regexp_full_match(trim(energy_kwh_hh), '[+-]?(\d+\.?\d*|\.\d+)'), false) AS is_num,
-    trim(energy_kwh_hh) AS etext
-  FROM meter_readings
-),
-typed AS (
-  SELECT *,
-    CASE WHEN is_num THEN CAST(etext AS DOUBLE) END AS kwh_frac,
-    CASE WHEN is_num THEN (CASE WHEN starts_with(etext, '-') THEN -1 ELSE 1 END)
-      * coalesce(TRY_CAST(nullif(regexp_extract(etext, '^[+-]?(\d*)', 1), '') AS INTEGER), 0) END AS kwh_int
-  FROM parsed
-),
+{typed_readings},
 s AS (SELECT lclid, avg(kwh_frac) AS meter_mean, stddev_pop(kwh_frac) AS meter_sd FROM typed WHERE kwh_frac IS NOT NULL GROUP BY lclid)
 SELECT t.lclid, t.tstp, t.kwh_frac AS kwh, s.meter_mean, s.meter_sd, (t.kwh_frac - s.meter_mean) / s.meter_sd AS z
 FROM typed t JOIN s ON t.lclid = s.lclid

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from meterlab.functions import epoch_micros, from_epoch_micros, half_hour_of_day, hour_start, parse_day
 from meterlab.functions.calendar import MICROS_PER_HALF_HOUR
+from meterlab.operators.daymask import HALF_HOURS_PER_DAY, day_masks, gaps_between, half_hour_start, joined_runs, runs_in_days
 from meterlab.operators.enrich import broadcast_if_small
-from meterlab.operators.series import runs_of_consecutive, with_neighbour
+from meterlab.operators.series import with_neighbour
 from meterlab.plans.profiles import top_per_group
 
-HALF_HOURS_PER_DAY = 48
 # Evening peak: half hours starting 16:00 up to 19:30.
 EVENING_PEAK_SLOTS = (32, 40)
 
@@ -77,16 +77,12 @@ def meter_coverage(grid_any: DataFrame) -> DataFrame:
 def meter_gaps(grid_any: DataFrame) -> DataFrame:
     """Every run of missing half hours inside each meter's reporting window.
 
-    A gap lies between two consecutive grid readings more than one half hour apart.
+    ``grid_any`` may repeat a half hour: only which half hours occur matters, so the readings
+    need no deduplication.
     """
-    keyed = grid_any.select("lclid", epoch_micros("ts").alias("us"))
-    pairs = with_neighbour(keyed, ["lclid"], "us", [], "previous", "prev_")
-    gaps = pairs.where(F.col("us") - F.col("prev_us") > MICROS_PER_HALF_HOUR)
-    return gaps.select(
-        "lclid",
-        from_epoch_micros(F.col("prev_us") + MICROS_PER_HALF_HOUR).alias("gap_start"),
-        from_epoch_micros(F.col("us") - MICROS_PER_HALF_HOUR).alias("gap_end"),
-        ((F.col("us") - F.col("prev_us")) / MICROS_PER_HALF_HOUR - 1).cast("long").alias("n_missing"),
+    runs = runs_in_days(day_masks(grid_any, {"reported": F.lit(True)}), "reported")
+    return gaps_between(runs).select(
+        "lclid", half_hour_start("start").alias("gap_start"), half_hour_start("end").alias("gap_end"), F.col("n").alias("n_missing")
     )
 
 
@@ -124,16 +120,43 @@ def gap_fill_interpolation(grid: DataFrame) -> DataFrame:
 
 def zero_usage_runs(grid: DataFrame, min_halves: int = 4) -> DataFrame:
     """Stretches of at least ``min_halves`` consecutive half hours where a meter reports 0 kWh."""
-    zeros = grid.where(F.col("kwh") == 0).select("lclid", epoch_micros("ts").alias("us"))
-    runs = runs_of_consecutive(zeros, ["lclid"], "us", MICROS_PER_HALF_HOUR)
-    return runs.where(F.col("n_steps") >= min_halves).select(
-        "lclid",
-        from_epoch_micros("run_start").alias("run_start"),
-        from_epoch_micros("run_end").alias("run_end"),
-        F.col("n_steps").alias("n_halves"),
+    runs = joined_runs(runs_in_days(day_masks(grid, {"zero": F.col("kwh") == 0}), "zero"))
+    n = F.col("end") - F.col("start") + 1
+    return runs.where(n >= min_halves).select(
+        "lclid", half_hour_start("start").alias("run_start"), half_hour_start("end").alias("run_end"), n.alias("n_halves")
     )
 
 
+def vacancy_periods(readings: DataFrame, min_halves: int = HALF_HOURS_PER_DAY) -> DataFrame:
+    """Periods of at least ``min_halves`` half hours in which a meter shows no use.
+
+    A half hour is in use if any of its readings is above zero; zero, negative, null and missing
+    ones are quiet, so zeros on both sides of a silence form one period. Periods stay inside the
+    time from the meter's first reading to its last. ``n_reported`` counts the half hours of a
+    period that have energy at all.
+    """
+    kwh = F.col("kwh")
+    days = day_masks(readings, {"seen": F.lit(True), "reported": kwh.isNotNull(), "used": F.coalesce(kwh > 0, F.lit(False))})
+    earlier = Window.partitionBy("lclid").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("total", F.coalesce(F.sum(F.bit_count("reported")).over(earlier), F.lit(0)).cast("long"))
+    # ``upto`` and ``below``: half hours with energy up to the end of a run, and before its start.
+    place = lambda c: (F.col(c) - F.floor(F.col(c) / HALF_HOURS_PER_DAY) * HALF_HOURS_PER_DAY).cast("int")
+    lower = lambda bits: F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+    count = lambda bits: F.col("total") + F.bit_count(F.col("reported").bitwiseAND(lower(bits)))
+    used = runs_in_days(days, "used", ("reported", "total")).select(
+        "lclid", "start", "end", count(place("start")).alias("below"), count(place("end") + 1).alias("upto"))
+    # The half hours just outside a meter's readings close its first and last period.
+    seen = runs_in_days(days, "seen").groupBy("lclid").agg(F.min("start").alias("a"), F.max("end").alias("b"))
+    whole = days.groupBy("lclid").agg(F.sum(F.bit_count("reported")).cast("long").alias("all"))
+    none = F.lit(0).cast("long")
+    edge = lambda at, n: F.struct(at.alias("start"), at.alias("end"), n.alias("below"), n.alias("upto"))
+    edges = seen.join(whole, "lclid").select("lclid", F.explode(F.array(edge(F.col("a") - 1, none), edge(F.col("b") + 1, F.col("all")))).alias("e"))
+    periods = gaps_between(used.unionByName(edges.select("lclid", "e.*")), ("below", "upto")).where(F.col("n") >= min_halves)
+    return periods.select(
+        "lclid", half_hour_start("start").alias("period_start"), half_hour_start("end").alias("period_end"),
+        F.col("n").alias("n_halves"), (F.col("below") - F.col("before_upto")).alias("n_reported"))
+
+
 def off_grid_readings(typed: DataFrame) -> DataFrame:
     """Meters with rows off the half-hour grid: rows with a time, off-grid rows and their share."""
     rows = typed.where(F.col("ts").isNotNull())
@@ -439,3 +462,78 @@ def usage_temperature_regression(points: DataFrame) -> DataFrame:
         r2.alias("r2"),
     )
 
+
+def monthly_demand_peak(grid: DataFrame) -> DataFrame:
+    """Per month, the half hour with the greatest load of all meters together, the sum of the
+    meters' own greatest half hours, and the ratio of the two (``coincidence``).
+
+    Loads that agree to nine decimals are equal; the earliest half hour wins.
+    """
+    month = [F.year("ts").alias("year"), F.month("ts").alias("month")]
+    loads = grid.groupBy("ts").agg(F.sum("kwh").alias("load_kwh"), F.count(F.lit(1)).alias("n_meters"))
+    first = F.struct(-F.round("load_kwh", 9), F.col("ts"), F.col("load_kwh"), F.col("n_meters"))
+    peaks = loads.groupBy(*month).agg(F.min(first).alias("p"))
+    own = grid.groupBy("lclid", *month).agg(F.max("kwh").alias("kwh")).groupBy("year", "month").agg(F.sum("kwh").alias("own_peaks_kwh"))
+    return peaks.join(own, ["year", "month"]).select(
+        "year", "month", F.col("p.ts").alias("peak_ts"), F.col("p.load_kwh").alias("load_kwh"), F.col("p.n_meters").alias("n_meters"),
+        "own_peaks_kwh", F.when(F.col("own_peaks_kwh") > 0, F.col("p.load_kwh") / F.col("own_peaks_kwh")).alias("coincidence"))
+
+
+def segment_weather_sensitivity(pairs_with_group: DataFrame, base: float = 15.5) -> DataFrame:
+    """Per segment group, the slope of hourly energy on temperature below and from ``base`` degrees.
+
+    Colder hours show the response of heating, warmer ones that of cooling. A slope is null where
+    its side has no two different temperatures.
+    """
+    x, y = F.col("temperature"), F.col("total_kwh")
+    columns = []
+    for name, side in (("below", x < base), ("above", x >= base)):
+        at = F.when(side, x)
+        columns += [F.count_if(side).alias(f"n_{name}"), F.when(F.min(at) < F.max(at), F.regr_slope(F.when(side, y), at)).alias(f"slope_{name}")]
+    return pairs_with_group.groupBy("acorn_grouped").agg(*columns)
+
+
+def household_features(grid_any: DataFrame, households: DataFrame) -> DataFrame:
+    """Register fields and usage measures of every household, with or without readings.
+
+    All measures come from one summary per meter and day. A measure that has nothing to go by is null.
+    """
+    slot, kwh = half_hour_of_day("ts"), F.col("kwh")
+    days = grid_any.groupBy("lclid", F.to_date("ts").alias("day")).agg(
+        F.count("kwh").alias("n"), F.sum("kwh").alias("kwh"), F.max("kwh").alias("most"), F.min(slot).alias("first"), F.max(slot).alias("last"),
+        F.sum(F.when((slot >= EVENING_PEAK_SLOTS[0]) & (slot < EVENING_PEAK_SLOTS[1]), kwh)).alias("peak"))
+    number = F.datediff("day", F.lit("1970-01-01").cast("date")) * HALF_HOURS_PER_DAY
+    full, weekend = F.col("n") == HALF_HOURS_PER_DAY, F.dayofweek("day").isin(1, 7)
+    mean = lambda rows: F.try_divide(F.sum(F.when(rows, kwh)), F.sum(F.when(rows, F.col("n"))))
+    above = lambda a, b: F.when(b > 0, a / b)
+    measures = days.groupBy("lclid").agg(
+        (F.sum("n") / (F.max(number + F.col("last")) - F.min(number + F.col("first")) + 1)).alias("completeness"),
+        F.count_if(full).alias("n_days"),
+        F.avg(F.when(full, kwh)).alias("daily_kwh"),
+        above(F.try_divide(F.sum("kwh"), F.sum("n")), F.max("most")).alias("load_factor"),
+        above(F.coalesce(F.sum("peak"), F.lit(0.0)), F.sum("kwh")).alias("peak_share"),
+        above(mean(weekend), mean(~weekend)).alias("weekend_ratio"))
+    joined = households.select("lclid", "stdortou", "acorn", "acorn_grouped").join(measures, "lclid", "left")
+    return joined.withColumn("n_days", F.coalesce("n_days", F.lit(0).cast("long")))
+
+
+def attribute_usage_correlation(grid: DataFrame, households: DataFrame, details: DataFrame) -> DataFrame:
+    """For every row of the segment profile table, the correlation of its index with mean usage.
+
+    Every segment that has both an index and readings weighs the same. Usage is at most one number
+    per segment of the profile table and enters the plan as a scalar subquery.
+    """
+    segments = {f"ACORN-{c[-1].upper()}": c for c in details.columns if c.startswith("acorn_")}
+    known = F.col("acorn").isin(list(segments))
+    means = _per_meter_then_register(grid, households, {}, ["acorn"], known).groupBy("acorn").agg(_mean().alias("kwh"))
+    usage = means.agg(F.map_from_entries(F.collect_list(F.struct("acorn", "kwh")))).scalar()
+    pairs = F.array(*[F.struct(F.col(c).alias("x"), F.col("usage")[name].alias("y")) for name, c in segments.items()])
+    rows = details.withColumn("usage", usage).withColumn("pairs", F.filter(pairs, lambda p: p["x"].isNotNull() & p["y"].isNotNull()))
+    total = lambda f: F.aggregate(F.transform("pairs", f), F.lit(0.0), lambda a, v: a + v)
+    rows = rows.withColumns({"n": F.size("pairs").cast("long"), "mx": F.try_divide(total(lambda p: p["x"]), F.size("pairs")), "my": F.try_divide(total(lambda p: p["y"]), F.size("pairs"))})
+    dx, dy = lambda p: p["x"] - F.col("mx"), lambda p: p["y"] - F.col("my")
+    spread = F.sqrt(total(lambda p: dx(p) * dx(p)) * total(lambda p: dy(p) * dy(p)))
+    differ = lambda f: F.array_min(F.transform("pairs", f)) < F.array_max(F.transform("pairs", f))
+    varied = differ(lambda p: p["x"]) & differ(lambda p: p["y"])
+    return rows.select("main_categories", "categories", "reference", F.col("n").alias("n_segments"),
+        F.when(varied, total(lambda p: dx(p) * dy(p)) / spread).alias("corr"))

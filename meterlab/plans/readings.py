@@ -114,33 +114,33 @@ def with_validation_reason(raw: DataFrame, households: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).select(*raw.columns, "reason")
 
 
-def latest_versions(raw: DataFrame, grid_only: bool = False) -> DataFrame:
-    """One row per (lclid, ts): the version with the latest ``received_at``.
+def versions_by(raw: DataFrame, extra: list[str]) -> DataFrame:
+    """One row per (lclid, ts) and value of the ``extra`` columns: the latest received version.
 
     Ties on ``received_at`` go to the energy text (white space removed) that sorts last,
     nulls first. Rows whose time does not parse are dropped. Returns
-    ``(lclid, ts, kwh, received_at, energy_text)``; ``energy_text`` is the kept row's trimmed
-    text, for analyses that need the value exactly as written. With ``grid_only`` only
-    versions on a whole half hour are kept; that test reads the raw text, before the
-    deduplication shuffle.
+    ``(lclid, ts, kwh, received_at, energy_text, *extra)``; ``energy_text`` is the kept row's trimmed
+    text, for analyses that need the value exactly as written.
     """
-    if grid_only:
-        raw = raw.where(reading_time_on_grid("tstp"))
     versions = raw.select(
         "lclid",
         parse_reading_time("tstp").alias("ts"),
         "received_at",
         trimmed_energy_text("energy_kwh_hh").alias("energy_text"),
+        *extra,
     ).where(F.col("ts").isNotNull())
-    latest = keep_latest(
-        versions,
-        ["lclid", "ts"],
-        ["received_at", "energy_text"],
-        ["received_at", "energy_text"],
-    )
-    return latest.select(
-        "lclid", "ts", parse_energy("energy_text").alias("kwh"), "received_at", "energy_text"
-    )
+    order = ["received_at", "energy_text"]
+    latest = keep_latest(versions, ["lclid", "ts", *extra], order, order)
+    return latest.select("lclid", "ts", parse_energy("energy_text").alias("kwh"), *order, *extra)
+
+
+def latest_versions(raw: DataFrame, grid_only: bool = False) -> DataFrame:
+    """One row per (lclid, ts), as in ``versions_by``.
+
+    With ``grid_only`` only versions on a whole half hour are kept; that test reads the raw text,
+    before the deduplication shuffle.
+    """
+    return versions_by(raw.where(reading_time_on_grid("tstp")) if grid_only else raw, [])
 
 
 def dedup_readings(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,69 +103,53 @@ def is_test_meter(lclid: F.Column, share: int = 5) -> F.Column:
     return F.pmod(F.xxhash64(lclid, F.lit(20140601)), F.lit(share)) == 0
 
 
-def _accuracy(pred: DataFrame) -> float:
-    row = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()
-    return row[0] or 0.0
+def segment_group_classifier(features: DataFrame, households: DataFrame) -> DataFrame:
+    """Predict the segment group of every metered household from its load-shape features.
 
-
-def segment_group_classifier(features: DataFrame, households: DataFrame, folds: int = 4) -> DataFrame:
-    """Predict each labelled meter's segment group from its load-shape features.
-
-    A random forest is trained on the non-test meters only. It is kept if,
-    in a cross-validation over the training meters (folds drawn by a hash of the meter id),
-    it beats always answering the most common training label; otherwise that label is the
-    prediction, so the model never does worse than the simplest rule it could be compared
-    with. Returns ``(lclid, is_test, predicted_group)`` for every labelled meter.
+    A random forest learns from the labelled households that are not test meters. Returns
+    ``(lclid, is_test, predicted_group)``; households without one of the three labels are
+    predicted too and are never test meters. With no labelled household to learn from, every
+    prediction is the first group.
     """
-    labels = households.where(F.col("acorn_grouped").isin(list(SEGMENT_GROUPS))).select("lclid", "acorn_grouped")
-    data = features.join(labels, "lclid").withColumn("is_test", is_test_meter(F.col("lclid")))
-    train_rows = data.where(~F.col("is_test"))
-    indexer = StringIndexer(inputCol="acorn_grouped", outputCol="label", stringOrderType="frequencyDesc").fit(train_rows)
-    train = indexer.transform(train_rows).withColumn(
-        "__fold", F.pmod(F.xxhash64("lclid", F.lit(7)), F.lit(folds))
-    ).cache()
-    forest = RandomForestClassifier(numTrees=200, maxDepth=5, seed=1)
-    model_hits = base_hits = 0.0
-    for f in range(folds):
-        fit_part, held = train.where(F.col("__fold") != f), train.where(F.col("__fold") == f)
-        if fit_part.limit(1).count() == 0 or held.limit(1).count() == 0:
-            continue
-        model_hits += _accuracy(forest.fit(fit_part).transform(held))
-        base_hits += _accuracy(held.withColumn("prediction", F.lit(0.0)))
-    names = F.array(*[F.lit(x) for x in indexer.labels])
-    if model_hits > base_hits:
-        scored = forest.fit(train).transform(data)
-        predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
-    else:
-        scored = data
-        predicted = F.lit(indexer.labels[0])
-    train.unpersist()
-    return scored.select("lclid", "is_test", predicted.alias("predicted_group"))
-
-
-def next_day_forecast(daily: DataFrame, start: str = "2014-06-01", end: str = "2014-06-30", weight: float = 0.8) -> DataFrame:
-    """Forecast each complete meter-day in ``[start, end]`` from the meter's complete days before it.
-
-    The forecast blends the same day last week (weight ``weight``) with the mean of the
-    complete days in the week before, which damps one-off spikes. Only days whose meter has a
-    complete day exactly one week earlier are forecast. Windows run over daily rows, at most
-    one per day of the span for any meter.
+    rows = features.join(households.select("lclid", "acorn_grouped"), "lclid")
+    labelled = F.coalesce(F.col("acorn_grouped").isin(list(SEGMENT_GROUPS)), F.lit(False))
+    # Features are saved once: indexing, training and prediction all read them.
+    data = checkpointed(rows.withColumns({"labelled": labelled, "is_test": labelled & is_test_meter(F.col("lclid"))}))
+    train = data.where(F.col("labelled") & ~F.col("is_test"))
+    groups = sorted(r[0] for r in train.select("acorn_grouped").distinct().collect())
+    if len(groups) < 2:
+        return data.select("lclid", "is_test", F.lit((groups or SEGMENT_GROUPS)[0]).alias("predicted_group"))
+    names = F.array(*[F.lit(g) for g in groups])
+    train = train.withColumn("label", (F.array_position(names, F.col("acorn_grouped")) - 1).cast("double"))
+    model = RandomForestClassifier(numTrees=200, maxDepth=5, seed=1).fit(train)
+    predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
+    return model.transform(data).select("lclid", "is_test", predicted.alias("predicted_group"))
+
+
+def next_day_forecast(daily: DataFrame, start: str = "2014-06-01", end: str = "2014-06-30", weeks: int = 4, weight: float = 0.2) -> DataFrame:
+    """Forecast a meter's energy for each of its days in ``[start, end]`` from its days before.
+
+    The energy of a day is its mean half hour times 48, so days with missing half hours count in
+    full. ``naive_kwh`` repeats the day a week earlier or, without one, the latest earlier day. The
+    forecast blends it (``weight``) with the median of the last ``weeks`` weeks, which a rare spike
+    doesn't move. A meter's first day has no forecast. Windows run over daily rows, at most one
+    per day of the span for any meter.
     """
-    complete = daily.where(F.col("n_readings") == HALF_HOURS_PER_DAY).select("lclid", "day", "total_kwh")
-    day_no = F.datediff("day", F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy("lclid").orderBy(day_no)
-    with_history = complete.select(
+    energy = (F.col("mean_kwh") * HALF_HOURS_PER_DAY).alias("kwh")
+    by_day = Window.partitionBy("lclid").orderBy(F.datediff("day", F.lit("1970-01-01").cast("date")))
+    latest = F.last("kwh").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    with_history = daily.select("lclid", "day", energy).select(
         "lclid",
         "day",
-        "total_kwh",
-        F.max("total_kwh").over(w.rangeBetween(-7, -7)).alias("naive_kwh"),
-        F.avg("total_kwh").over(w.rangeBetween(-7, -1)).alias("week_mean"),
-    )
-    rows = with_history.where(
-        (F.col("day") >= F.lit(start).cast("date")) & (F.col("day") <= F.lit(end).cast("date")) & F.col("naive_kwh").isNotNull()
+        "kwh",
+        F.coalesce(F.max("kwh").over(by_day.rangeBetween(-7, -7)), latest).alias("naive_kwh"),
+        F.sort_array(F.collect_list("kwh").over(by_day.rangeBetween(-7 * weeks, -1))).alias("recent"),
     )
-    forecast = F.lit(weight) * F.col("naive_kwh") + F.lit(1.0 - weight) * F.col("week_mean")
-    return rows.select("lclid", "day", forecast.alias("forecast_kwh"), F.col("total_kwh").alias("actual_kwh"), "naive_kwh")
+    rows = with_history.where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")) & F.col("naive_kwh").isNotNull())
+    n = F.size("recent")
+    middle = (F.get("recent", F.floor((n - 1) / 2).cast("int")) + F.get("recent", F.floor(n / 2).cast("int"))) / 2
+    forecast = F.lit(weight) * F.col("naive_kwh") + F.lit(1.0 - weight) * F.coalesce(middle, "naive_kwh")
+    return rows.select("lclid", "day", forecast.alias("forecast_kwh"), F.col("kwh").alias("actual_kwh"), "naive_kwh")
 
 
 def _dot(a: str, b: str) -> F.Column:

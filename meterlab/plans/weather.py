@@ -97,6 +97,11 @@ def condition_profile(uw: DataFrame) -> DataFrame:
     return grouped.dropna()
 
 
+def condition_means(uw: DataFrame) -> DataFrame:
+    """Mean usage and temperature of every condition, the missing label included."""
+    return uw.groupBy("summary").agg(F.avg("kwh").alias("avg_kwh"), F.avg("temperature").alias("avg_temperature"))
+
+
 def condition_ranking(uw: DataFrame) -> DataFrame:
     """``condition_profile`` ranked by mean usage, highest first, ties by label.
 

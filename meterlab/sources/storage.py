@@ -82,6 +82,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def publish_stored(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Store a result at ``path`` and name that copy, so the view outlives the tables it came from."""
+    return publish_view(write_table(df, path), name)
+
+
 def query_view(spark: SparkSession, name: str) -> DataFrame:
     """Read a published view back."""
     return spark.table(name)

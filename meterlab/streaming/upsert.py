@@ -1,15 +1,13 @@
 """Incremental maintenance of the deduplicated readings and the daily usage table.
 
-Arriving readings are applied in batches (calendar days of ``received_at``, in date order).
-The readings store keeps one row per (meter, half hour) with the latest received version;
-the daily table is recomputed only for the meter-days a batch touches. Each applied day is
-recorded in a batch log with its number of rows and its latest arrival, so a restart resumes
-after the last recorded day, and a day that has received more rows since is merged again. A
-replayed day changes nothing because the merge keeps the latest version.
-
-When several days are pending (catching up after downtime, or a first load), consecutive
-days are merged together, at most ``days_per_merge`` at a time. Keeping the latest version
-is order-independent, so this gives the same table as applying the days one by one.
+Arriving readings are applied in batches, one per calendar day of ``received_at``. Both tables are
+kept as changes, partitioned by the day they arrived, and reading a table takes the latest change of
+every key. A batch only ever writes its own partition, however old the readings in it are, many
+pending days are applied by one write, and the table can be read as of any day.
+
+Each applied day is recorded in a batch log with its number of rows and its latest arrival, so a
+restart resumes after the last recorded day, and a day that has received more rows since is
+applied again. Replaying a day replaces its partition by the same rows.
 """
 
 from __future__ import annotations
@@ -21,10 +19,8 @@ from pyspark.sql import functions as F
 
 from meterlab.functions import is_half_hour_grid
 from meterlab.operators.dedup import keep_latest
-from meterlab.plans import meters as M
-from meterlab.plans.readings import latest_versions
-from meterlab.sources.storage import checkpointed
-from meterlab.streaming.merge import applied_batches, merge_partitions, record_batches
+from meterlab.plans.readings import latest_versions, versions_by
+from meterlab.streaming.merge import applied_batches, record_batches
 
 VERSION_COLUMNS = ["lclid", "ts", "kwh", "received_at", "energy_text"]
 DAILY_COLUMNS = ["lclid", "day", "n_readings", "total_kwh", "min_kwh", "max_kwh", "mean_kwh"]
@@ -47,17 +43,6 @@ def keep_latest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.select(*VERSION_COLUMNS, "ym")
 
 
-def merge_versions(spark: SparkSession, store: str, batch_raw: DataFrame) -> DataFrame:
-    """Merge raw rows into the versions store; returns the batch's latest versions.
-
-    The batch's versions are saved once to the checkpoint folder, so listing the touched
-    partitions, merging and any later use read them instead of rescanning the raw rows.
-    """
-    versions = checkpointed(latest_versions(batch_raw).withColumn("ym", month_key("ts")))
-    merge_partitions(spark, store, versions, "ym", keep_latest_versions)
-    return versions
-
-
 def pending_days(spark: SparkSession, raw: DataFrame, log_path: str) -> dict[dt.date, str]:
     """Arrival days not yet applied as they are now, in order, each with its entry for the log."""
     received = raw.where(F.col("received_at").isNotNull()).groupBy(F.to_date("received_at").alias("d"))
@@ -67,10 +52,6 @@ def pending_days(spark: SparkSession, raw: DataFrame, log_path: str) -> dict[dt.
     return {day: entry for day, entry in entries.items() if entry not in done}
 
 
-def day_groups(days: list[dt.date], days_per_merge: int) -> list[list[dt.date]]:
-    return [days[i : i + days_per_merge] for i in range(0, len(days), days_per_merge)]
-
-
 def rows_received(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     """Raw rows received on the given consecutive days (a range filter pushed to the scan)."""
     # Bounds are wall-clock texts cast to timestamp_ntz, which no session time zone shifts.
@@ -81,68 +62,75 @@ def rows_received(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     return raw.where((ra >= start) & (ra < end) & chosen)
 
 
-def upsert_readings(
-    spark: SparkSession, raw: DataFrame, store: str, days_per_merge: int = 31
-) -> DataFrame:
-    """Apply every pending arrival day to the versions store at ``store``; return the store.
+def write_batches(changes: DataFrame, store: str) -> None:
+    """Write changes to ``store``, replacing the partitions of the arrival days they hold.
 
-    Returns ``(lclid, ts, kwh, received_at)``, one row per meter and half hour.
+    Rows are spread over tasks by arrival day, so a day becomes a few files of good size.
     """
+    rows = changes.hint("rebalance", "arrived").write.mode("overwrite").partitionBy("arrived")
+    rows.option("partitionOverwriteMode", "dynamic").parquet(store)
+
+
+def apply_versions(raw: DataFrame, days: list[dt.date], store: str) -> None:
+    """Store the latest version per meter and half hour of each of the given arrival days."""
+    typed = versions_by(rows_received(raw, days).withColumn("arrived", F.to_date("received_at")), ["arrived"])
+    write_batches(typed, store)
+
+
+def stored_changes(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
+    """The changes in ``store``, up to and including arrival day ``until`` if given."""
+    changes = spark.read.parquet(store)
+    return changes if until is None else changes.where(F.col("arrived") <= F.lit(until))
+
+
+def readings_as_of(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
+    """``(lclid, ts, kwh, received_at)``, one row per meter and half hour, as of an arrival day."""
+    latest = keep_latest(stored_changes(spark, store, until), ["lclid", "ts"], ["received_at", "energy_text"], ["kwh", "received_at"])
+    return latest.select("lclid", "ts", "kwh", "received_at")
+
+
+def upsert_readings(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
+    """Apply every pending arrival day to the versions at ``store``; return the current readings."""
     log = store + "__batches"
     pending = pending_days(spark, raw, log)
-    for group in day_groups(list(pending), days_per_merge):
-        merge_versions(spark, store, rows_received(raw, group))
-        record_batches(spark, log, [pending[d] for d in group])
-    return spark.read.parquet(store).select("lclid", "ts", "kwh", "received_at")
+    if pending:
+        apply_versions(raw, list(pending), store)
+        record_batches(spark, log, list(pending.values()))
+    return readings_as_of(spark, store)
 
 
-def _daily_from_versions(versions: DataFrame) -> DataFrame:
-    grid = versions.where(is_half_hour_grid("ts") & F.col("kwh").isNotNull())
-    return M.daily_usage(grid)
+def daily_changes(versions: DataFrame, since: dt.date) -> DataFrame:
+    """Daily usage of every meter-day that a batch touched, as of that batch, for batches from ``since``.
 
+    A meter-day that is left without a usable reading has ``n_readings`` 0.
+    """
+    grid = versions.where(is_half_hour_grid("ts")).withColumn("day", F.to_date("ts"))
+    touched = grid.where(F.col("arrived") >= F.lit(since)).select("lclid", "day", F.col("arrived").alias("batch")).distinct()
+    known = grid.join(touched, ["lclid", "day"]).where(F.col("arrived") <= F.col("batch"))
+    latest = keep_latest(known, ["batch", "lclid", "ts"], ["received_at", "energy_text"], ["kwh"])
+    total, n = F.sum("kwh"), F.count("kwh")
+    return latest.groupBy("lclid", F.to_date("ts").alias("day"), F.col("batch").alias("arrived")).agg(
+        n.alias("n_readings"), total.alias("total_kwh"), F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"),
+        F.try_divide(total, n).alias("mean_kwh"))
 
-def daily_usage_upsert(
-    spark: SparkSession, raw: DataFrame, store: str, days_per_merge: int = 31
-) -> DataFrame:
-    """Keep a daily usage table current, recomputing only the meter-days each batch touches.
 
-    The versions store lives beside the daily table at ``store + "__versions"``. For a batch,
-    the touched meter-days are those of its rows on the half-hour grid; their daily rows are
-    recomputed from the merged versions and replace the stored ones (a meter-day left with no
-    usable reading is removed).
+def daily_usage_as_of(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
+    """The daily usage table as of an arrival day."""
+    latest = keep_latest(stored_changes(spark, store, until), ["lclid", "day"], ["arrived"], DAILY_COLUMNS[2:])
+    return latest.where(F.col("n_readings") > 0).select(*DAILY_COLUMNS)
+
+
+def daily_usage_upsert(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
+    """Apply every pending arrival day to the daily usage table at ``store``; return the table.
+
+    Only the meter-days that a batch touches are computed again, from the versions kept at
+    ``store + "__versions"``. If a day before the last applied one has changed, the batches after it
+    are computed again too, since each holds its meter-days as of its own day.
     """
-    versions_store = store + "__versions"
-    log = store + "__batches"
+    versions, log = store + "__versions", store + "__batches"
     pending = pending_days(spark, raw, log)
-    for group in day_groups(list(pending), days_per_merge):
-        batch = merge_versions(spark, versions_store, rows_received(raw, group))
-        touched = checkpointed(
-            batch.where(is_half_hour_grid("ts"))
-            .select("lclid", F.to_date("ts").alias("day"))
-            .distinct()
-            .withColumn("ym", month_key("day"))
-        )
-        months = [r[0] for r in touched.select("ym").distinct().collect()]
-        stored_versions = spark.read.parquet(versions_store).where(F.col("ym").isin(months))
-        in_touched = stored_versions.withColumn("day", F.to_date("ts")).join(
-            touched.select("lclid", "day"), ["lclid", "day"], "left_semi"
-        )
-        fresh = _daily_from_versions(in_touched.drop("day")).withColumn("ym", month_key("day"))
-
-        def replace_days(current: DataFrame, updates: DataFrame) -> DataFrame:
-            kept = current.join(touched.select("lclid", "day"), ["lclid", "day"], "left_anti")
-            return kept.unionByName(updates)
-
-        merge_partitions(
-            spark, store, fresh.select(*DAILY_COLUMNS, "ym").unionByName(_touched_placeholder(touched, fresh)), "ym",
-            lambda cur, upd: replace_days(cur, upd.where(F.col("n_readings").isNotNull())),
-        )
-        record_batches(spark, log, [pending[d] for d in group])
-    return spark.read.parquet(store).select(*DAILY_COLUMNS)
-
-
-def _touched_placeholder(touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    """One empty-valued row per touched month, so months whose days all vanished are rewritten."""
-    months = touched.select("ym").distinct()
-    nulls = {c: F.lit(None).cast(fresh.schema[c].dataType) for c in DAILY_COLUMNS}
-    return months.select(*[nulls[c].alias(c) for c in DAILY_COLUMNS], "ym")
+    if pending:
+        apply_versions(raw, list(pending), versions)
+        write_batches(daily_changes(spark.read.parquet(versions), min(pending)), store)
+        record_batches(spark, log, list(pending.values()))
+    return daily_usage_as_of(spark, store)

@@ -5,14 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-from importlib import resources
 
-TABLES = ["meter_readings", "households", "weather_hourly", "weather_daily", "acorn_details"]
-
-
-def reference_sql(name: str) -> str | None:
-    f = resources.files("meterlab.plans").joinpath(f"{name}.sql")
-    return f.read_text() if f.is_file() else None
+TABLES = ["meter_readings", "phase2_readings", "households", "weather_hourly", "weather_daily", "acorn_details"]
 
 
 def duckdb_rows(root: str, sql: str) -> list[tuple]:

@@ -34,16 +34,18 @@ def _rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-@pytest.mark.parametrize("days_per_merge", [1, 2, 31])
-def test_upsert_equals_dedup_whatever_the_grouping(spark, tmp_path, days_per_merge):
-    raw = _raw(spark)
-    store = str(tmp_path / "store")
-    got = U.upsert_readings(spark, raw, store, days_per_merge)
-    want = R.dedup_readings(raw)
-    cols = ["lclid", "ts", "kwh", "received_at"]
-    assert _rows(got, cols) == _rows(want, cols)
+READING, DAILY = ["lclid", "ts", "kwh", "received_at"], U.DAILY_COLUMNS
+
+
+def test_upsert_equals_dedup_as_of_every_arrival_day(spark, tmp_path):
+    raw, store = _raw(spark), str(tmp_path / "store")
+    got = U.upsert_readings(spark, raw, store)
+    assert _rows(got, READING) == _rows(R.dedup_readings(raw), READING)
     # A rerun finds every day in the log and changes nothing.
-    assert _rows(U.upsert_readings(spark, raw, store, days_per_merge), cols) == _rows(want, cols)
+    assert _rows(U.upsert_readings(spark, raw, store), READING) == _rows(R.dedup_readings(raw), READING)
+    for day in sorted({r[0] for r in raw.select(F.to_date("received_at")).collect()}):
+        so_far = R.dedup_readings(raw.where(F.to_date("received_at") <= F.lit(day)))
+        assert _rows(U.readings_as_of(spark, store, day), READING) == _rows(so_far, READING)
 
 
 @pytest.mark.parametrize("job", [U.upsert_readings, U.daily_usage_upsert])
@@ -58,19 +60,23 @@ def test_rows_that_arrive_later_on_an_applied_day_are_merged(spark, tmp_path, jo
 def test_replayed_days_change_nothing(spark, tmp_path):
     raw = _raw(spark)
     store = str(tmp_path / "store")
-    U.upsert_readings(spark, raw, store, 2)
-    before = _rows(spark.read.parquet(store), ["lclid", "ts", "kwh", "received_at"])
+    before = _rows(U.upsert_readings(spark, raw, store), READING)
     days = sorted({r[0] for r in raw.select(F.to_date("received_at")).collect()})
-    U.merge_versions(spark, store, U.rows_received(raw, days[:3]))
-    assert _rows(spark.read.parquet(store), ["lclid", "ts", "kwh", "received_at"]) == before
+    U.apply_versions(raw, days[:3], store)
+    assert _rows(U.readings_as_of(spark, store), READING) == before
 
 
-def test_daily_upsert_equals_daily_usage(spark, tmp_path):
-    raw = _raw(spark)
-    got = U.daily_usage_upsert(spark, raw, str(tmp_path / "daily"), 2)
-    want = M.daily_usage(R.grid_readings(raw))
-    cols = ["lclid", "day", "n_readings", "total_kwh", "min_kwh", "max_kwh", "mean_kwh"]
-    assert _rows(got, cols) == _rows(want, cols)
+@pytest.mark.parametrize("first_until", [None, 2, 4])
+def test_daily_upsert_equals_daily_usage_as_of_every_arrival_day(spark, tmp_path, first_until):
+    raw, store = _raw(spark), str(tmp_path / "daily")
+    days = sorted({r[0] for r in raw.select(F.to_date("received_at")).collect()})
+    if first_until:  # the first run sees a few days only, and an hour less of the first
+        part = raw.where((F.to_date("received_at") <= F.lit(days[first_until])) & ((F.to_date("received_at") > F.lit(days[0])) | (F.hour("received_at") > 0)))
+        U.daily_usage_upsert(spark, part, store)
+    assert _rows(U.daily_usage_upsert(spark, raw, store), DAILY) == _rows(M.daily_usage(R.grid_readings(raw)), DAILY)
+    for day in days:
+        so_far = R.grid_readings(raw.where(F.to_date("received_at") <= F.lit(day)))
+        assert _rows(U.daily_usage_as_of(spark, store, day), DAILY) == _rows(M.daily_usage(so_far), DAILY)
 
 
 def test_stream_restart_resumes_without_duplicates(spark, data_dir, tmp_path):

@@ -72,27 +72,26 @@ def test_column_profile_counts(spark, data_dir):
 
 
 def test_next_day_forecast_uses_only_the_past(spark):
-    # Made-up daily rows: a meter with a weekly pattern and one spike.
+    # Made-up daily rows: a meter with a weekly pattern and one spike, and a day left out.
     import datetime as dt
+    from statistics import median
 
-    rows = []
-    for i in range(60):
-        day = dt.date(2014, 5, 1) + dt.timedelta(days=i)
-        total = 10.0 + (day.weekday() == 5) * 5 + (i == 40) * 30
-        rows.append(("m", day, 48, total, 0.0, total, total / 48))
-    rows.append(("m", dt.date(2014, 6, 20), 47, 99.0, 0.0, 99.0, 1.0))
+    first = dt.date(2014, 5, 1)
+    energy = {first + dt.timedelta(days=i): 9.6 + (i % 7 == 5) * 4.8 + (i == 40) * 48 for i in range(60) if i != 45}
+    rows = [("m", day, 24, e / 2, 0.0, e / 48, e / 48) for day, e in energy.items()]
+    rows.append(("new", dt.date(2014, 6, 3), 48, 5.0, 0.0, 1.0, 5.0 / 48))
     daily = spark.createDataFrame(
-        [r for r in rows if not (r[1] == dt.date(2014, 6, 20) and r[2] == 48)],
-        "lclid string, day date, n_readings long, total_kwh double, min_kwh double, max_kwh double, mean_kwh double",
+        rows, "lclid string, day date, n_readings long, total_kwh double, min_kwh double, max_kwh double, mean_kwh double"
     )
     got = {r.day: r for r in models.Sh.next_day_forecast(daily).collect()}
-    complete = {r[1]: r[3] for r in rows if r[2] == 48 and r[1] != dt.date(2014, 6, 20)}
+    assert set(got) == {d for d in energy if d.month == 6}
     for day, r in got.items():
-        week = [complete[day - dt.timedelta(days=k)] for k in range(1, 8) if day - dt.timedelta(days=k) in complete]
-        assert r.naive_kwh == complete[day - dt.timedelta(days=7)]
-        assert r.forecast_kwh == pytest.approx(0.8 * r.naive_kwh + 0.2 * sum(week) / len(week))
-        assert r.actual_kwh == complete[day]
-    assert dt.date(2014, 6, 20) not in got and dt.date(2014, 6, 27) not in got
+        week_ago = day - dt.timedelta(days=7)
+        naive = energy.get(week_ago, energy.get(day - dt.timedelta(days=1)))
+        recent = median(energy[d] for d in energy if 1 <= (day - d).days <= 28)
+        assert r.lclid == "m" and r.actual_kwh == pytest.approx(energy[day])
+        assert r.naive_kwh == pytest.approx(naive)
+        assert r.forecast_kwh == pytest.approx(0.2 * naive + 0.8 * recent)
 
 
 def test_forecast_beats_naive_where_rows_exist(spark, data_dir):
@@ -101,19 +100,22 @@ def test_forecast_beats_naive_where_rows_exist(spark, data_dir):
     assert (fc.forecast_kwh - fc.actual_kwh).abs().mean() <= (fc.naive_kwh - fc.actual_kwh).abs().mean()
 
 
-def test_classifier_covers_labelled_meters_and_beats_majority(spark, data_dir):
-    root = f"{data_dir}/sf0.1"
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_classifier_predicts_every_metered_household(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
     pred = models.segment_group_classifier(spark, root).toPandas()
-    labelled = _duck(root, """SELECT DISTINCT h.lclid, h.acorn_grouped FROM households h
-        JOIN meter_readings r ON r.lclid = h.lclid
-        WHERE h.acorn_grouped IN ('Affluent', 'Comfortable', 'Adversity')""")
-    # Only meters with a usable grid reading are labelled; all of them must be predicted.
-    assert set(pred.lclid) <= set(labelled.lclid) and pred.lclid.is_unique
+    metered = meters._grid(spark, root).select("lclid").distinct().toPandas()
+    households = loading.read_households(spark, root).toPandas().merge(metered, on="lclid")
+    assert pred.lclid.is_unique and set(pred.lclid) == set(households.lclid)
     assert set(pred.predicted_group) <= {"Affluent", "Comfortable", "Adversity"}
-    test = pred[pred.is_test].merge(labelled, on="lclid")
-    assert 0.1 < len(test) / len(pred) < 0.3
-    accuracy = (test.predicted_group == test.acorn_grouped).mean()
-    assert accuracy >= test.acorn_grouped.value_counts(normalize=True).max()
+    both = pred.merge(households, on="lclid")
+    labelled = both.acorn_grouped.isin(["Affluent", "Comfortable", "Adversity"])
+    assert not both[~labelled].is_test.any()
+    test = both[both.is_test]
+    assert 0.1 < len(test) / labelled.sum() < 0.3
+    # What chance allows when only a few meters are tested.
+    right = (test.predicted_group == test.acorn_grouped).sum()
+    assert right >= test.acorn_grouped.value_counts().max() - 1.5 * math.sqrt(len(test))
 
 
 def test_clusters_cover_complete_meters(spark, data_dir):

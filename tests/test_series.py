@@ -141,3 +141,14 @@ def test_hot_meter_and_hot_copies(spark):
     want = [(base + dt.timedelta(minutes=30 * i), 1) for i in range(3000) if i % 7 == 3 and 0 < i < 2999]
     assert hot_gaps == want
     assert sorted(g.n_missing for g in gaps if g.lclid == "cold") == [1] * 29
+
+
+def test_vacancy_joins_zeros_across_silence_and_ends_with_one_use(spark):
+    # Made-up readings: use, 30 zeros, silence, a null and a negative, use again, then silence at the end.
+    t0 = dt.datetime(2013, 3, 1, 12, 0)
+    at = lambda i: t0 + dt.timedelta(minutes=30 * i)
+    rows = [("m", at(0), 0.5), *[("m", at(i), 0.0) for i in range(1, 31)], ("m", at(90), None), ("m", at(91), -0.1), ("m", at(92), 0.3), ("m", at(200), 0.0)]
+    rows += [("quiet", at(0), None), ("quiet", at(47) + dt.timedelta(minutes=7), None), ("short", at(0), 0.0), ("short", at(46), 0.0)]
+    readings = spark.createDataFrame(rows, "lclid string, ts timestamp_ntz, kwh double")
+    got = sorted(tuple(r) for r in M.vacancy_periods(readings).collect())
+    assert got == [("m", at(1), at(91), 91, 31), ("m", at(93), at(200), 108, 1), ("quiet", at(0), at(47), 48, 0)]

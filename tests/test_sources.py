@@ -5,9 +5,12 @@ number, two pooled Januaries, a tied peak, a junk energy value, an unrequested s
 a daylight-saving gap, a meter with no household and a condition with no temperature.
 """
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from meterlab.jobs import charts, loading, segments, weather
 from meterlab.plans import profiles as P
 from meterlab.plans import readings as R
 from meterlab.plans import weather as Wp
@@ -158,3 +161,28 @@ def test_original_block_files_are_read_under_the_library_names(spark, tmp_path):
     _csv(path, ["LCLid", "tstp", "energy(kWh/hh)"], [("M1", "2013-01-01 00:30:00.0000000", " 0.25 ")])
     row = block_file_scan(spark, [str(path)]).first()
     assert (row.lclid, row.tstp, row.energy_kwh_hh.strip(), row.block) == ("M1", "2013-01-01 00:30:00.0000000", "0.25", "block_7")
+
+
+def test_block_files_are_stored_by_block_whatever_the_order_of_their_columns(spark, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    _csv(files / "block_7.csv", ["LCLid", "tstp", "energy(kWh/hh)"], [("M1", "2013-01-01 00:30:00.0000000", " 0.25 "), ("M1", "bad", "Null")])
+    _csv(files / "block_8.csv", ["energy(kWh/hh)", "LCLid", "tstp"], [("1.5", "M2", ""), ("1.5", "M2", "")])
+    stored = loading.import_block_files(spark, str(files), str(tmp_path / "store"))
+    rows = sorted((tuple(r) for r in stored.collect()), key=str)
+    half_past = dt.datetime(2013, 1, 1, 0, 30)
+    assert rows == sorted([("M1", half_past, 0.25, "block_7"), ("M1", None, None, "block_7"), ("M2", None, 1.5, "block_8"), ("M2", None, 1.5, "block_8")], key=str)
+    chosen = stored.where("block = 'block_8'")
+    opened = {r[0] for r in chosen.select("_metadata.file_path").distinct().collect()}
+    assert opened and all("block=block_8" in f for f in opened)
+    assert "PartitionFilters: [isnotnull(block" in chosen._jdf.queryExecution().toString()
+
+
+def test_charts_can_be_read_after_the_usage_table_is_stored_again(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    segments.segment_report(spark, root)
+    charts.published_charts(spark, root)
+    names = [charts.view_name(c) for c in charts.CHARTS] + [weather.USAGE_CHART_VIEW, weather.TEMPERATURE_CHART_VIEW]
+    before = [sorted(map(str, spark.table(n).collect())) for n in names]
+    segments.usage_table(spark, root)
+    assert all(before) and [sorted(map(str, spark.table(n).collect())) for n in names] == before
