@@ -178,7 +178,7 @@ def usage_temperature_regression(spark: SparkSession, root: str) -> DataFrame:
         "day", ((F.col("temperature_max") + F.col("temperature_min")) / 2).alias("x")
     )
     points = M.with_households(daily, read_households(spark, root), ["acorn_grouped"]).join(
-        M.broadcast_if_small(weather), "day", "inner"
+        weather, "day", "inner"
     ).withColumn("y", F.col("total_kwh"))
     return M.usage_temperature_regression(points)
 

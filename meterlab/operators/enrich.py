@@ -1,10 +1,9 @@
 """Joins that attach households and weather to readings.
 
 Readings are the fact table and grow without bound; households grow with the number of
-meters, and hourly weather is bounded by the time span (one row per hour). A side is
-broadcast only after a cheap bounded count proves it small (``broadcast_if_small``);
-otherwise the join is left to Spark's sort-merge join, where adaptive execution splits a
-skewed meter's partition on the readings side.
+meters, and hourly weather is bounded by the time span (one row per hour). Whether a side is
+broadcast is left to Spark, which decides by its size in bytes, again at run time; a side above
+the limit is joined by a shuffle, where adaptive execution splits a skewed meter's partition.
 """
 
 from __future__ import annotations
@@ -19,28 +18,11 @@ from meterlab.functions.calendar import (
     hour_start,
 )
 
-# Largest side, in rows, that the joins here will broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check is a bounded count (``limit(max_rows + 1).count()``), so it stops reading once
-    the bound is passed. Beyond the bound the frame is returned unchanged and Spark plans a
-    shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_households(
     readings: DataFrame,
     households: DataFrame,
     cols: list[str] | None = None,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach household columns to readings on exact ``lclid``.
 
@@ -50,7 +32,7 @@ def join_households(
     """
     cols = cols if cols is not None else ["stdortou", "acorn", "acorn_grouped", "file"]
     dim = households.select("lclid", *cols)
-    return readings.join(broadcast_if_small(dim, max_broadcast_rows), "lclid", how)
+    return readings.join(dim, "lclid", how)
 
 
 def join_weather(
@@ -65,7 +47,7 @@ def join_weather(
     ``align="exact"`` matches a reading's ``ts`` to the weather ``ts`` exactly, so readings at
     half past the hour find nothing. ``align="hour"`` matches the start of the reading's hour.
     Repeated weather hours multiply readings (plain join semantics). Weather is bounded by
-    the time span, so it is broadcast after a size check.
+    the time span.
     """
     cols = cols if cols is not None else ["temperature", "summary"]
     if align == "exact":
@@ -75,7 +57,7 @@ def join_weather(
     else:
         raise ValueError(f"unknown alignment {align!r}")
     right = weather.where(F.col("ts").isNotNull()).select(F.col("ts").alias("__wts"), *cols)
-    joined = readings.join(broadcast_if_small(right), key == F.col("__wts"), how)
+    joined = readings.join(right, key == F.col("__wts"), how)
     return joined.drop("__wts")
 
 
@@ -90,8 +72,8 @@ def asof_weather(
     by the time span. Because the tolerance is at most one hour, every candidate for a
     reading lies in the reading's own hour or the hour before. The weather side is therefore
     regrouped into one small array of candidates per hour bucket (rows of that hour and the
-    previous one) and broadcast; each reading does one hash lookup on its hour and picks the
-    latest qualifying candidate with array functions. Readings are never shuffled and no
+    previous one); each reading does one hash lookup on its hour and picks the
+    latest qualifying candidate with array functions. No
     range join or Python is involved. Adds ``weather_ts``, ``temperature`` and ``summary``.
     """
     if tolerance_micros > MICROS_PER_HOUR:
@@ -112,7 +94,7 @@ def asof_weather(
     )
     us = epoch_micros("ts")
     keyed = readings.withColumn("__bucket", F.floor(us / MICROS_PER_HOUR))
-    joined = keyed.join(broadcast_if_small(by_bucket), "__bucket", "left")
+    joined = keyed.join(by_bucket, "__bucket", "left")
     best = F.array_max(
         F.filter(
             F.col("__cands"),
@@ -129,9 +111,7 @@ def asof_weather(
 
 
 __all__ = [
-    "DEFAULT_BROADCAST_ROWS",
     "asof_weather",
-    "broadcast_if_small",
     "from_epoch_micros",
     "join_households",
     "join_weather",

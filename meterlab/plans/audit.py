@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions import energy_is_number, parse_energy, parse_reading_time, truncate_energy
-from meterlab.operators.enrich import broadcast_if_small
 from meterlab.operators.quality import column_profile as _column_profile
 from meterlab.plans.profiles import top_per_group
 from meterlab.plans.readings import CLEAN_COLUMNS, add_calendar, parse_readings
@@ -98,7 +97,7 @@ def meters_without_household(raw: DataFrame, households: DataFrame) -> DataFrame
     """Meters that send readings but are not in the register, with rows and distinct blocks."""
     known = households.select("lclid").distinct()
     per_block = raw.groupBy("lclid", "block").agg(F.count(F.lit(1)).alias("n"))
-    unknown = per_block.join(broadcast_if_small(known), "lclid", "left_anti")
+    unknown = per_block.join(known, "lclid", "left_anti")
     return unknown.groupBy("lclid").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_blocks")
     )

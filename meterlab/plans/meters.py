@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from meterlab.functions import epoch_micros, from_epoch_micros, half_hour_of_day, hour_start, parse_day
 from meterlab.functions.calendar import MICROS_PER_HALF_HOUR
 from meterlab.operators.daymask import HALF_HOURS_PER_DAY, day_masks, gaps_between, half_hour_start, joined_runs, runs_in_days
-from meterlab.operators.enrich import broadcast_if_small
 from meterlab.operators.series import with_neighbour
 from meterlab.plans.profiles import top_per_group
 
@@ -172,7 +171,7 @@ def off_grid_readings(typed: DataFrame) -> DataFrame:
 def with_households(grid: DataFrame, households: DataFrame, cols: list[str]) -> DataFrame:
     """Grid readings of known meters with the given household columns (inner join)."""
     dim = households.select("lclid", *cols)
-    return grid.join(broadcast_if_small(dim), "lclid", "inner")
+    return grid.join(dim, "lclid", "inner")
 
 
 def _per_meter_then_register(
@@ -192,7 +191,7 @@ def _per_meter_then_register(
         F.sum("kwh").alias("__s"), F.count(F.lit(1)).alias("__n")
     )
     dim = households if register_filter is None else households.where(register_filter)
-    return sums.join(broadcast_if_small(dim.select("lclid", *register_cols)), "lclid", "inner")
+    return sums.join(dim.select("lclid", *register_cols), "lclid", "inner")
 
 
 def _mean() -> Column:
@@ -307,7 +306,7 @@ def tou_peak_share_by_month(grid: DataFrame, households: DataFrame) -> DataFrame
     """Evening-peak share per tariff and month, from summed energy (never averaged shares)."""
     per_meter = evening_peak_share(grid)
     dim = households.where(F.col("stdortou").isin("Std", "ToU")).select("lclid", "stdortou")
-    joined = per_meter.join(broadcast_if_small(dim), "lclid", "inner")
+    joined = per_meter.join(dim, "lclid", "inner")
     agg = joined.groupBy("stdortou", "year", "month").agg(
         F.count(F.lit(1)).alias("n_meters"),
         F.sum("total_kwh").alias("total_kwh"),
@@ -339,7 +338,7 @@ def anomalous_readings(typed_raw: DataFrame, threshold: float = 4.0) -> DataFram
     stats = rows.groupBy("lclid").agg(
         F.avg("kwh").alias("meter_mean"), F.stddev_pop("kwh").alias("meter_sd")
     )
-    joined = rows.join(broadcast_if_small(stats), "lclid")
+    joined = rows.join(stats, "lclid")
     flagged = joined.where(
         (F.col("meter_sd") > 0)
         & (F.abs(F.col("kwh") - F.col("meter_mean")) > F.lit(threshold) * F.col("meter_sd"))
@@ -388,7 +387,7 @@ def matched_hours(hourly: DataFrame, weather_one_per_hour: DataFrame) -> DataFra
         F.col("ts").alias("hour_ts"), "temperature"
     )
     complete = hourly.where(F.col("n_halves") == 2)
-    return complete.join(broadcast_if_small(w), "hour_ts", "inner")
+    return complete.join(w, "hour_ts", "inner")
 
 
 def usage_by_temperature_band(pairs: DataFrame, width: int = 2) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlab.operators.enrich import broadcast_if_small
 
 # The four segments the stated analyses cover.
 DEFAULT_SEGMENTS = ("ACORN-A", "ACORN-B", "ACORN-C", "ACORN-D")
@@ -174,12 +173,12 @@ def segment_rollup(usage: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
         F.avg("kwh").alias("avg_kwh"),
         F.grouping_id().alias("__gid"),
     )
-    level = (
-        F.when(F.col("__gid") == 0, F.lit("segment"))
-        .when(F.col("__gid") == 1, F.lit("group"))
-        .otherwise(F.lit("all"))
-    )
-    return cube.select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
+    level = F.when(F.col("__gid") == 0, F.lit("segment")).otherwise(F.lit("group"))
+    parts = cube.where(F.col("__gid") < 3).select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
+    # A rollup of no rows has no grand total; a global aggregate always has one.
+    total = joined.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("n_readings"), _mean().alias("avg_kwh"))
+    none = F.lit(None).cast("string")
+    return parts.unionByName(total.select(F.lit("all").alias("level"), none.alias("acorn_grouped"), none.alias("acorn"), "n_readings", "avg_kwh"))
 
 
 # Aggregating before the household join.
@@ -205,7 +204,7 @@ def _with_segments(sums: DataFrame, households: DataFrame, segments: Sequence[st
     dim = households
     if segments is not None:
         dim = dim.where(F.col("acorn").isin(list(segments)))
-    return sums.join(broadcast_if_small(dim.select("lclid", *cols)), "lclid")
+    return sums.join(dim.select("lclid", *cols), "lclid")
 
 
 def segment_means(
@@ -280,9 +279,9 @@ def segment_rollup_of(clean: DataFrame, households: DataFrame, year: int = PROFI
     cube = joined.rollup("acorn_grouped", "acorn").agg(
         F.sum("__rows").cast("long").alias("n_readings"), _mean().alias("avg_kwh"), F.grouping_id().alias("__gid")
     )
-    level = (
-        F.when(F.col("__gid") == 0, F.lit("segment"))
-        .when(F.col("__gid") == 1, F.lit("group"))
-        .otherwise(F.lit("all"))
-    )
-    return cube.select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
+    level = F.when(F.col("__gid") == 0, F.lit("segment")).otherwise(F.lit("group"))
+    parts = cube.where(F.col("__gid") < 3).select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
+    # A rollup of no rows has no grand total; a global aggregate always has one.
+    total = joined.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("n_readings"), _mean().alias("avg_kwh"))
+    none = F.lit(None).cast("string")
+    return parts.unionByName(total.select(F.lit("all").alias("level"), none.alias("acorn_grouped"), none.alias("acorn"), "n_readings", "avg_kwh"))

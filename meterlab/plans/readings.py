@@ -22,7 +22,7 @@ from meterlab.functions import (
     truncate_energy,
 )
 from meterlab.operators.dedup import keep_latest
-from meterlab.operators.enrich import broadcast_if_small, join_households
+from meterlab.operators.enrich import join_households
 from meterlab.operators.quality import impute_mean
 
 CLEAN_COLUMNS = [
@@ -110,7 +110,7 @@ def with_validation_reason(raw: DataFrame, households: DataFrame) -> DataFrame:
         .when(F.col("__known").isNull(), F.lit("unknown_meter"))
         .otherwise(F.lit("ok"))
     )
-    joined = raw.join(broadcast_if_small(known), "lclid", "left")
+    joined = raw.join(known, "lclid", "left")
     return joined.withColumn("reason", reason).select(*raw.columns, "reason")
 
 

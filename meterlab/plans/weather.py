@@ -1,7 +1,7 @@
 """Weather preparation and the usage-under-weather analyses.
 
-Hourly weather is bounded by the time span (about 8,800 rows a year), so it is broadcast
-to the readings after a size check; readings are never shuffled to meet it. Condition
+Hourly weather is bounded by the time span (about 8,800 rows a year), so it is small and broadcast
+to the readings by Spark, which checks its size in bytes. Condition
 analyses group by the condition label, a handful of keys, with map-side partial aggregation.
 """
 

@@ -17,25 +17,23 @@ WORK_SUBDIR = "meterlab"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``.
+    """The shared folder that the session names in ``spark.checkpoint.dir`` or ``setCheckpointDir``.
 
     On a cluster this must be a shared file system, so the library never invents one there
     and raises instead. A single-machine session (``local`` master) without the setting gets
-    a fresh temporary folder, since its executors share the machine's disk.
+    a temporary folder, since its executors share the machine's disk, and keeps it.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder before running "
-                "jobs that store tables or checkpoint state"
-            )
-        root = tempfile.mkdtemp(prefix="meterlab-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not root and not context.getCheckpointDir() and not context.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder before running "
+            "jobs that store tables or checkpoint state"
+        )
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="meterlab-"))
+    # Spark checkpoints into a new subfolder for every session; the folder above it stays the same.
+    return (root or context.getCheckpointDir().rsplit("/", 1)[0]).rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from meterlab.functions import epoch_micros, hour_start, is_half_hour_grid, parse_reading_time
 from meterlab.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR
-from meterlab.operators.enrich import broadcast_if_small
 from meterlab.sources.storage import checkpointed
 from meterlab.sources.tables import READINGS_SCHEMA, table_path
 from meterlab.streaming.merge import merge_partitions, read_if_exists
@@ -182,7 +181,7 @@ def stream_hourly_segment_load(spark: SparkSession, root: str, work: str, househ
         usable = stored.where(is_half_hour_grid("ts") & F.col("kwh").isNotNull())
         in_hours = usable.withColumn("hour_ts", hour_start("ts")).join(hours, "hour_ts", "left_semi")
         fresh = (
-            in_hours.join(broadcast_if_small(groups), "lclid", "left")
+            in_hours.join(groups, "lclid", "left")
             .groupBy("hour_ts", "acorn_grouped")
             .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("kwh").alias("total_kwh"))
             .withColumn("ym", month_key("hour_ts"))

@@ -14,6 +14,7 @@ from meterlab.jobs import charts, loading, segments, weather
 from meterlab.plans import profiles as P
 from meterlab.plans import readings as R
 from meterlab.plans import weather as Wp
+from meterlab.sources import storage
 from meterlab.sources import HOUSEHOLDS_SCHEMA, READINGS_SCHEMA, csv_multi_scan, csv_scan
 from meterlab.sources.shards import shard_names
 from meterlab.sources.tables import block_file_scan
@@ -186,3 +187,13 @@ def test_charts_can_be_read_after_the_usage_table_is_stored_again(spark, data_di
     before = [sorted(map(str, spark.table(n).collect())) for n in names]
     segments.usage_table(spark, root)
     assert all(before) and [sorted(map(str, spark.table(n).collect())) for n in names] == before
+
+
+def test_rollup_of_no_readings_still_has_its_total(spark, data_dir):
+    clean = R.clean_readings(spark.createDataFrame([], READINGS_SCHEMA), truncate=False)
+    rows = P.segment_rollup_of(clean, loading.read_households(spark, f"{data_dir}/sf0.001")).collect()
+    assert [tuple(r) for r in rows] == [("all", None, None, 0, None)]
+
+
+def test_the_work_folder_stays_the_same(spark):
+    assert storage.work_dir(spark, "/data/meters") == storage.work_dir(spark, "/data/meters/")
