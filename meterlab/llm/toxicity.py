@@ -13,9 +13,11 @@ Null and empty texts have no match. Training texts of one class only give a cons
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -80,8 +82,9 @@ class Lexicon:
                 self._automaton.add_word(f" {phrase} ", (len(phrase) + 2, None))
             self._automaton.make_automaton()
         found = [(end - length + 1, end + 1, weight) for end, (length, weight) in self._automaton.iter(text)]
-        allowed = [(a, b) for a, b, weight in found if weight is None]
-        return [m for m in found if m[2] is not None and not any(a <= m[0] and m[1] <= b for a, b in allowed)]
+        allowed = sorted((a, b) for a, b, weight in found if weight is None)
+        begins, furthest = [a for a, _ in allowed], [0, *accumulate((b for _, b in allowed), max)]
+        return [m for m in found if m[2] is not None and furthest[bisect_right(begins, m[0])] < m[1]]
 
     def level(self, text: str) -> float:
         """Weighted matches, normalised by length."""
