@@ -7,7 +7,7 @@ sequence leads to first (optimal densification). Bands of four bins are the buck
 In a bucket every member is compared with one centre only, the member that meets most others over
 all buckets, so the number of pairs grows with the members and not with their square. Links are
 confirmed on the full sets. A member that is similar to the centre, but not enough for a link, may
-still link with others around it; it is compared with these through an index of their shingles.
+still link with others around it; these links are found by the rarest shingles of the sets.
 
 Documents with equal sets are one node, found by hash, however many there are. Null and empty
 texts have no shingles and link with nothing. Rows with equal ``doc_id`` and text share a result.
@@ -36,7 +36,8 @@ LAST_ID = 2**63 - 1
 #: Two sets that are both near a third are half like each other at least: in percent, and in bins
 #: that then agree with near certainty.
 LOOSE, LOOSE_BINS = 50, 44
-BLOCK = 4096
+#: Sets that a frequent shingle is compared for in one part.
+PART = 4096
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -120,41 +121,29 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.sequence(F.lit(1), F.lit(BINS)), lambda i: F.substring(a, i, F.lit(1)) == F.substring(b, i, F.lit(1))))
 
 
-def _across(outside: DataFrame, inside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between different components that no centre has shown.
+def _across(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between nodes of different components in ``near`` (``node, component, n``).
 
-    ``outside`` (``main, node, component``) are members that a centre of component ``main`` met
-    without a link; ``inside`` are all nodes that they may link with. These are split into blocks of
-    bounded size, and in a block common shingles are counted through an index of the shingles. One
-    link from a node to each component is enough.
+    The shingles of every set are ordered from the rarest to the most frequent. Two similar sets
+    have all that they share from their first common shingle on, so this one comes early in both, and
+    earliest in the smaller set. Pairs are met at such shingles only, where enough is left of both
+    sets for a link, and confirmed on the full sets. A frequent shingle is dealt out in parts.
     """
-    blocks = inside.groupBy("main").agg((1 + F.floor(F.count("*") / BLOCK)).alias("blocks"))
-    left = inside.join(blocks, "main").select("main", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "component").join(sets, "node")
-    right = outside.join(blocks, "main").select("main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "node", "component").join(sets, "node")
-    right = right.select(*[F.col(c).alias(c) for c in right.columns])  # columns of its own, beside the same tables on the left
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        links = []
-        if left.num_rows and right.num_rows:
-            left, right = left.combine_chunks(), right.combine_chunks()
-            lists = left["shingles"].chunk(0)
-            sizes = np.diff(lists.offsets.to_numpy())
-            values, member = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-            order = np.argsort(values, kind="stable")
-            values, member = values[order], member[order]
-            nodes, parts = left["node"].to_numpy(), left["component"].to_numpy()
-            lists = right["shingles"].chunk(0)
-            for i, (node, part) in enumerate(zip(right["node"].to_pylist(), right["component"].to_pylist(), strict=True)):
-                own = lists[i].values.to_numpy()
-                low, n = np.searchsorted(values, own), np.searchsorted(values, own, "right")
-                n -= low
-                common = np.bincount(member[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sizes))
-                hit = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common)) & (parts != part))
-                _, first = np.unique(parts[hit], return_index=True)
-                links += [(node, int(x)) for x in nodes[hit[first]]]
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
-
-    return left.groupBy("main", "block").cogroup(right.groupBy("main", "block")).applyInArrow(compare, "a long, b long")
+    each = near.select("node").join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often")).filter("often > 1")
+    shared = each.join(often, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("shared"))
+    spare = 100 * F.size("shared") - percent * F.col("n")
+    early = F.slice("shared", F.lit(1), (1 + F.floor(spare / 100)).cast("int"))
+    places = near.join(shared, "node").filter(spare >= 0).select("node", "component", "n", F.size("shared").alias("size"), F.posexplode(early).alias("place", "at"))
+    places = saved(places.select("node", "component", "n", (F.col("size") - F.col("place")).alias("left"), "at.shingle", F.floor(F.col("at.often") / PART).alias("last")))
+
+    larger = places.withColumn("part", F.pmod(F.xxhash64("node"), F.col("last") + 1))
+    smaller = places.filter((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).select(
+        "shingle", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("part"), F.struct("n", "node", "component", "left").alias("s"))
+    pairs = larger.join(smaller, ["shingle", "part"]).filter(
+        (F.struct("s.n", "s.node") < F.struct("n", "node")) & (F.col("s.component") != F.col("component"))
+        & ((100 + percent) * F.least("left", "s.left") >= percent * (F.col("n") + F.col("s.n"))))
+    return _confirmed(pairs.select(F.col("node").alias("a"), F.col("s.node").alias("b")).distinct(), sets, percent)
 
 
 def grouped(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -184,15 +173,15 @@ def grouped(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # A member may link with another of its bucket but not with the centre. Then it is half like the
     # centre at least, and is compared with all that the centre is connected to.
-    placed = saved(wanted.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))).join(nodes.select("node", "bins"), "node")
+    placed = saved(wanted.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))).join(nodes.select("node", "n", "bins"), "node")
     of = lambda x: placed.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in"), F.col("bins").alias(f"{x}_bins"))
     apart = stars.select("a", "b").join(of("a"), "a").join(of("b"), "b").filter((F.col("a_in") != F.col("b_in")) & (_agreeing(F.col("a_bins"), F.col("b_bins")) >= LOOSE_BINS))
-    outside = saved(apart.select(F.col("b_in").alias("main"), F.col("a").alias("node"), F.col("a_in").alias("component")).distinct())
-    mains = outside.select("main").distinct()
-    inside = placed.join(mains, F.col("component") == F.col("main")).select("main", "node", "component").union(outside)
-    more = saved(_across(outside, inside, sets, percent))
+    apart = saved(apart.select("a", F.col("b_in").alias("component")))
+    near = placed.join(apart.select("component").distinct(), "component").select("node", "component", "n").union(
+        placed.join(apart.select(F.col("a").alias("node")).distinct(), "node").select("node", "component", "n"))
+    more = saved(_across(saved(near.distinct()), sets, percent))
     if not more.isEmpty():
-        found = saved(components(links.union(more)))
+        found = saved(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))
 
     placed = nodes.select("node", "first").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("first").alias("least"))

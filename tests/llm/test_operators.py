@@ -111,6 +111,41 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert minhash_dedup.deduplicated(nothing).count() == 0
 
 
+def test_links_in_a_large_loose_group_are_found_without_gathering_it(spark, monkeypatch):
+    r = random.Random(6)
+    text = lambda n: [r.choice(WORDS) + str(r.randrange(10**6)) for _ in range(n)]
+    base, tails = text(80), [text(19) for _ in range(150)]
+    rows = [(i, " ".join(base + tails[i // 2] + text(1))) for i in range(300)]
+    plans, compared = [], []
+    saved, confirmed = minhash_dedup.saved, minhash_dedup._confirmed
+
+    def save(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return saved(df)
+
+    def confirm(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(minhash_dedup, "saved", save)
+    monkeypatch.setattr(minhash_dedup, "_confirmed", confirm)
+    got = minhash_dedup.grouped(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x["doc_id"]: x["component_id"] for x in got} == {i: i - i % 2 for i, _ in rows}
+    assert compared[-1] <= len(rows)
+    assert plans and not any("CoGroup" in x for x in plans)
+
+
+def test_links_between_components_match_all_pairs(spark, monkeypatch):
+    r = random.Random(7)
+    sets = {i: set(r.sample(range(i % 3 * 100, i % 3 * 100 + r.choice([40, 46, 52])), r.choice([36, 38, 40]))) for i in range(150)}
+    near = spark.createDataFrame([(i, i // 2, len(x)) for i, x in sets.items()], "node long, component long, n long")
+    table = spark.createDataFrame([(i, sorted(x)) for i, x in sets.items()], "node long, shingles array<long>")
+    want = {(i, j) for i, a in sets.items() for j, b in sets.items() if i < j and i // 2 != j // 2 and 100 * len(a & b) >= 75 * len(a | b)}
+    monkeypatch.setattr(minhash_dedup, "PART", 8)
+    got = [tuple(sorted(x)) for x in minhash_dedup._across(near, table, 75).collect()]
+    assert len(got) == len(want) > 100 and set(got) == want
+
+
 def test_mix_meets_its_targets(spark, nothing):
     rows = [(i, " ".join(["w"] * (1 + i % 40)), "en", "a" if i % 3 else (None if i % 2 else "b")) for i in range(6000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("target", F.lit("other"))
