@@ -3,8 +3,9 @@
 Every benchmark item is compared with windows of its own length in words. Windows are placed where
 a document shares a shingle with an item. A 64-bit SimHash of the weighted words of each window is
 looked up in a multi-index: fingerprints are cut into one block more than the radius, so one within
-the radius agrees in a block at least. What is found is verified by the exact similarity of the
-shingles, weighted by how often they occur.
+the radius agrees in a block at least. A similar passage can lie beyond the radius, so every window
+is also taken that has as many shingles of its item as the similarity needs. What is found is
+verified by the exact similarity of the shingles, weighted by how often they occur.
 
 Items are taken in sets of bounded size, each held by every task while it passes over the
 documents. Letters A-Z count as a-z. Null or empty texts and items match nothing. Extra columns of
@@ -98,7 +99,7 @@ class Items:
             return best
         codes = word_codes(raw, starts, ends)
         ranges, text = RangeHash(codes), np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        windows = []
+        windows, sure = [], []
         for width, (hashes, item, place) in self.shingles.items():
             begin = np.flatnonzero(np.arange(len(starts)) + width <= first[1:][text])
             own = ranges(begin, begin + width)
@@ -108,12 +109,20 @@ class Items:
             which = np.repeat(low[hit], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             at = np.repeat(begin[hit], n)
             start = np.maximum(at - place[which], first[:-1][text[at]])
-            windows.append(np.stack([start, np.minimum(at - place[which] + self.sizes[item[which]], first[1:][text[at]])], axis=1))
+            end = np.minimum(at - place[which] + self.sizes[item[which]], first[1:][text[at]])
+            windows.append(np.stack([start, end], axis=1))
+            # No more shingles can be common than places in the window where one of the item begins.
+            row = item[which] * len(starts)
+            shared = np.unique(row + at)
+            common = np.searchsorted(shared, row + end - width, "right") - np.searchsorted(shared, row + start)
+            both = end - start + self.sizes[item[which]] - 2 * (width - 1)
+            enough = (1 + SIMILARITY) * common >= SIMILARITY * both
+            sure.append(np.stack([start, end, item[which]], axis=1)[enough])
         windows = np.unique(np.concatenate(windows), axis=0)
         if not len(windows):
             return best
-        for w, item in self.near(fingerprints(codes, windows[:, 0], windows[:, 1])):
-            a, b = windows[w]
+        near = [(*windows[w], item) for w, item in self.near(fingerprints(codes, windows[:, 0], windows[:, 1]))]
+        for a, b, item in np.unique(np.concatenate([np.array(near, np.int64).reshape(-1, 3), *sure]), axis=0).tolist():
             alike = similarity(raw[starts[a] : ends[b - 1]].tobytes().split(), self.words[item])
             key = int(text[a]), item
             if alike >= SIMILARITY and alike > best.get(key, (0.0,))[0]:

@@ -208,6 +208,17 @@ def test_leaks_are_found_and_clean_documents_kept(spark, docs, nothing):
     assert decontamination.leaks(nothing, items).count() == 0 and decontamination.leaks(table, items.limit(0)).count() == 0
 
 
+def test_every_similar_passage_is_found():
+    r = random.Random(9)
+    word = lambda: r.choice(WORDS) + str(r.randrange(10**6))
+    items = [[word() for _ in range(r.randrange(18, 60))] for _ in range(1000)]
+    # As many last words are replaced as a similarity of 0.75 allows.
+    texts = [" ".join([word(), *x[: len(x) - (len(x) - 4) // 7], *(word() for _ in range((len(x) - 4) // 7)), word()]) for x in items]
+    found = decontamination.Items(list(range(1000)), [" ".join(x) for x in items]).matches(*decontamination.flat(decontamination.pa.array(texts)))
+    assert set(found) == {(i, i) for i in range(1000)}
+    assert all(like >= 0.75 and begin == 1 for like, begin in found.values())
+
+
 def test_classifiers_on_texts_they_have_not_seen(docs):
     r = random.Random(5)
     text = lambda bad, n: " ".join(r.choice(WORDS) + ("%%%" if bad else "") for _ in range(n))
