@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.llm import decontamination, minhash_dedup, mixing, quality_classifier, quality_rules, sharding, substring_dedup, suffix_array_dedup, toxicity
+from meterlab.llm import (
+    decontamination,
+    minhash_dedup,
+    mixing,
+    periodic_runs,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    suffix_array_dedup,
+    toxicity,
+    warc,
+    whitening,
+)
 from meterlab.llm.repeats import LAST_ID, text_keys
 from meterlab.llm.samples import labelled_texts
+from meterlab.sources.storage import checkpoint_root
 
 SHARDS = 24
 #: Labelled documents of each class that a classifier is fitted on, at most.
@@ -95,3 +111,39 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return _by_text(docs, texts).select(
         "doc_id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.col("n_removed")).alias("n_removed"),
         F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and what the archives then say of each: its digest, and which page holds its payload."""
+    index = warc.write_archive(_table(spark, folder, "pages"), f"{checkpoint_root(spark)}/pages-{uuid.uuid4().hex}")
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the longest one, and digests of all runs and of the words left."""
+    rows = periodic_runs.with_runs(docs.select("doc_id", "text"), "found").select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    rows = rows.select("doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return rows.select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256", "n_words")
+
+
+def whitened_components(rows: DataFrame, components: int = 8) -> DataFrame:
+    """One row per vector and main component. ``rows`` has ``vec_id`` and ``vector``, an array of whole numbers.
+
+    ``deviation`` is the squared distance from the mean times the squared number of vectors, which is
+    a whole number; null if it needs more than 64 bits.
+    """
+    fit = whitening.fitted(rows, "vector", components)
+    sums = F.array(*[F.lit(s) for s in fit.sums]).cast("array<long>")
+    squares = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(fit.n).cast("long"), x), s))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    found = whitening.whitened(rows.select("vec_id", "vector", deviation.alias("deviation")), fit, "vector")
+    explained = F.array(*[F.lit(float(x)) for x in fit.explained()]).cast("array<double>")
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "place").alias("explained"), F.lit(fit.identity_error()).alias("identity_error"))
