@@ -30,7 +30,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.llm.joins import saved
+from meterlab.llm.joins import saved, small_side
 
 #: A payload that at least one in so many pages has is frequent. There are no more such payloads.
 FREQUENT = 1000
@@ -108,7 +108,7 @@ def _with_roles(pages: DataFrame, min_bytes: int) -> DataFrame:
     # Pages with a frequent payload find it in a table of at most FREQUENT rows, and then spread by id.
     often = repeated.filter(F.col("n") * FREQUENT >= total).select("sha1", F.col("last").alias("often"))
     rows = rows.join(F.broadcast(often), "sha1", "left")
-    seldom = repeated.filter(F.col("n") * FREQUENT < total).select(F.col("sha1").alias("match"), "last")
+    seldom = small_side(repeated.filter(F.col("n") * FREQUENT < total).select(F.col("sha1").alias("match"), "last"))
     match = F.when(F.col("often").isNull(), F.col("sha1")).otherwise(F.xxhash64("page_id", "url").cast("string"))
     rows = rows.withColumn("own", match).join(seldom, F.col("own") == F.col("match"), "left")
     last = F.coalesce("often", "last")
