@@ -24,6 +24,8 @@ from meterlab.llm.repeats import Units, candidates, covered, pieces, runs, share
 from meterlab.llm.text import RangeHash, flat
 
 WINDOW, RUN = 400, 32
+#: Pieces of text whose suffixes make one bucket, on average.
+PIECES_PER_BUCKET = 2
 _SPANS = "piece long, at long, count long, meeting long, windows binary"
 
 
@@ -139,8 +141,8 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     (begin and end of the byte runs that ``window``-byte repeats cover) and ``kept``, the other bytes."""
     texts, count = pieces(docs)
     anchors = shared_anchors(texts, count, False, window, RUN)
-    suffixes = _suffixes(texts, anchors, window)
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // 8)
+    suffixes = saved(_suffixes(texts, anchors, window))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // PIECES_PER_BUCKET)
 
     def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)

@@ -88,13 +88,13 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n-1 at least, modulo 2 to the 64th; kept for the next call."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        have = np.ones(1, np.uint64)
+    """``base`` to the powers 0 to n-1 at least, modulo 2 to the 64th; kept for the next call unless very many."""
+    have = _powers.get(base, np.ones(1, np.uint64))
+    if len(have) < n:
         while len(have) < n:
-            have = np.concatenate([have, have * np.uint64(pow(base, len(have), 2**64))])
-        _powers[base] = have
+            have = np.concatenate([have, have[: n - len(have)] * np.uint64(pow(base, len(have), 2**64))])
+        if n <= 2 * PIECE_BYTES:
+            _powers[base] = have
     return have
 
 
