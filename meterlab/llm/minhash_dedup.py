@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.llm.components import components
-from meterlab.llm.joins import saved
+from meterlab.llm.joins import key_filter, saved
 from meterlab.llm.shingles import set_keys, shingle_sets
 from meterlab.llm.text import flat, mixed, slices
 
@@ -104,7 +104,8 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for part in slices(batches, "text"):
             yield pa.RecordBatch.from_arrays([part.column("node"), _rows_of(*shingle_sets(*flat(part.column("text"))))], ["node", "shingles"])
 
-    texts = docs.select(row_key(docs).alias("row"), "text").join(wanted, "row").select("node", "text")
+    texts = docs.select(row_key(docs).alias("row"), "text").filter(key_filter(wanted.select("row"))(F.col("row")))
+    texts = texts.join(wanted, "row").select("node", "text")
     return texts.mapInArrow(expand, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
@@ -166,7 +167,7 @@ def grouped(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     stars = members.join(centres, "bucket").filter(F.col("node") != F.col("c.node"))
     fits = lambda percent: 100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")
     stars = saved(stars.filter(fits(LOOSE)).select(F.col("node").alias("a"), F.col("c.node").alias("b"), fits(percent).alias("fits")).distinct())
-    wanted = members.select("node").distinct().join(nodes, "node").select("node", F.col("first.row").alias("row"))
+    wanted = saved(members.select("node").distinct().join(nodes, "node").select("node", F.col("first.row").alias("row")))
     sets = saved(_sets(docs, wanted))
     links = saved(_confirmed(stars.filter("fits").select("a", "b"), sets, percent))
     found = saved(components(links))
@@ -198,6 +199,11 @@ def deduplicated(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Documents without words are all kept, except for repeated rows.
     """
-    chosen = grouped(docs, percent).filter("row = first_row").select(F.col("row").alias("_row")).distinct()
-    rows = docs.select(F.struct("*").alias("_doc"), row_key(docs).alias("_row"))
-    return rows.join(chosen, "_row").dropDuplicates(["_row"]).select("_doc.*")
+    rows = saved(grouped(docs, percent).select("row", "first_row"))
+    repeated = rows.groupBy("row").count().filter("count > 1").select("row")
+    may_go = key_filter(saved(rows.filter("row != first_row").select("row").union(repeated)))
+    keyed = docs.select(F.struct("*").alias("_doc"), row_key(docs).alias("_row"))
+    # Most documents stay for certain, so their texts needn't move.
+    chosen = rows.filter("row = first_row").select(F.col("row").alias("_row")).distinct()
+    others = keyed.filter(may_go(F.col("_row"))).join(chosen, "_row").dropDuplicates(["_row"])
+    return keyed.filter(~may_go(F.col("_row"))).unionByName(others).select("_doc.*")
