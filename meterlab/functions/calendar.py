@@ -57,12 +57,6 @@ def from_epoch_micros(us: str | Column) -> Column:
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, sec.cast("decimal(8,6)"))
 
 
-def floor_to(ts: str | Column, micros: int) -> Column:
-    """Cut a wall-clock time down to a multiple of ``micros`` (for example the hour)."""
-    us = epoch_micros(ts)
-    return from_epoch_micros(F.floor(us / F.lit(micros)).cast("long") * F.lit(micros))
-
-
 def hour_start(ts: str | Column) -> Column:
     """The start of the hour that contains ``ts``, assembled from its calendar fields."""
     t = as_col(ts)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.operators.enrich import join_weather
-from meterlab.plans import profiles as P
 from meterlab.plans import readings as R
+from meterlab.plans import summary as S
 from meterlab.plans import weather as Wp
-from meterlab.sources.storage import checkpointed, publish_stored, query_view, stored_path
+from meterlab.sources.storage import checkpointed, query_view, stored_path
 from meterlab.sources.tables import read_households, read_readings, read_weather_hourly
+from meterlab.sources.versions import publish_version
 
 CHARTS = ("monthly_usage", "usage_by_condition", "temperature_by_condition", "condition_profile")
 
@@ -27,8 +28,9 @@ def view_name(chart: str) -> str:
 
 def chart_rows(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """``series, label, avg_kwh, avg_temperature`` of every chart."""
-    clean = R.clean_readings(read_readings(spark, root), truncate=True)
-    months = P.monthly_profile_of(clean, read_households(spark, root))
+    raw = read_readings(spark, root)
+    clean = R.clean_readings(raw, truncate=True)
+    months = S.monthly_profile(S.with_segments(checkpointed(S.usage_summary(raw)), read_households(spark, root), whole=True))
     weather = Wp.prepare_weather(read_weather_hourly(spark, root))
     # The three weather charts show the same means, one row per condition.
     means = checkpointed(Wp.condition_means(join_weather(clean, weather, align="exact")))
@@ -45,6 +47,6 @@ def chart_rows(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def published_charts(spark: SparkSession, root: str) -> DataFrame:
     """Store and publish the data of all charts, and return it as read through their views."""
     for chart, rows in chart_rows(spark, root).items():
-        publish_stored(rows, stored_path(spark, root, view_name(chart)), view_name(chart))
+        publish_version(rows, stored_path(spark, root, view_name(chart)), view_name(chart))
     views = [query_view(spark, view_name(c)).select(F.lit(c).alias("chart"), "series", "label", "avg_kwh", "avg_temperature") for c in CHARTS]
     return reduce(DataFrame.unionByName, views)

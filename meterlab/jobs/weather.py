@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from meterlab.operators.enrich import asof_weather, join_weather
 from meterlab.plans import readings as R
 from meterlab.plans import weather as Wp
-from meterlab.sources.storage import checkpointed, publish_stored, publish_view, stored_path
+from meterlab.sources.storage import checkpointed, publish_view, stored_path
 from meterlab.sources.tables import read_households, read_readings, read_weather_hourly
+from meterlab.sources.versions import publish_version
 
 USAGE_CHART_VIEW = "usage_by_weather_condition"
 TEMPERATURE_CHART_VIEW = "temperature_by_weather_condition"
@@ -115,9 +116,9 @@ def publish_weather_charts(
 ) -> None:
     """Store and publish the usage and the temperature of each condition for ``usage``."""
     means = checkpointed(Wp.condition_means(Wp.usage_with_weather(usage, _weather(spark, root))))
-    publish_stored(means.select("summary", "avg_kwh"), stored_path(spark, root, usage_view), usage_view)
+    publish_version(means.select("summary", "avg_kwh"), stored_path(spark, root, usage_view), usage_view)
     temperatures = means.select("summary", "avg_temperature").dropna()
-    publish_stored(temperatures, stored_path(spark, root, temperature_view), temperature_view)
+    publish_version(temperatures, stored_path(spark, root, temperature_view), temperature_view)
 
 
 def condition_profile_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -35,8 +35,3 @@ def keep_latest(
     fields += [F.col(c).alias(c) for c in payload if c not in names]
     best = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats counted once; nulls in the same column compare equal."""
-    return df.dropDuplicates()

@@ -27,13 +27,6 @@ def missing(df: DataFrame, col: str, nan_is_missing: bool = True) -> Column:
     return c.isNull()
 
 
-def null_counts(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """Nulls per column in one pass: ``(column_name, n_null)``. NaN is not counted as null."""
-    cols = list(cols) if cols is not None else df.columns
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return counts.unpivot([], cols, "column_name", "n_null")
-
-
 def column_profile(df: DataFrame) -> DataFrame:
     """One-scan audit of a table: ``(position, column_name, data_type, n_rows, n_null)``.
 
@@ -67,7 +60,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def fill_nulls(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Replace nulls with a constant per column, cast to the column's own type."""
+    """Replace nulls with one value per column, a constant or an expression, cast to the column's own type."""
     return df.withColumns(
         {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in values.items()}
     )
@@ -97,27 +90,6 @@ def impute_mean(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns(filled)
 
 
-def drop_null_rows(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
-    """Drop rows with a null (or NaN) in any of ``cols`` (all columns by default)."""
-    return df.dropna(subset=list(cols) if cols is not None else None)
-
-
-def drop_null_groups(grouped: DataFrame) -> DataFrame:
-    """After an aggregation, drop groups whose key or any aggregate is null."""
-    return grouped.dropna()
-
-
-def missing_share(df: DataFrame, col: str) -> DataFrame:
-    """What dropping missing values of ``col`` would lose: ``(n_rows, n_missing, missing_fraction)``.
-
-    NaN counts as missing for floating columns; the fraction is null on empty input.
-    """
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(missing(df, col)).alias("n_missing"),
-    ).withColumn("missing_fraction", F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows")))
-
-
 def missing_report(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Per column, rows lacking a value (null, or NaN for floating columns), in one pass.
 

@@ -1,8 +1,6 @@
-"""Segment usage profiles: mean usage per weekday and per month, and their peaks.
+"""Cohorts of readings, the first rows of each group, and the peaks of a profile.
 
-All requested segments are answered by one grouped plan with the segment as a grouping key,
-so adding segments adds groups, not scans. Means are always taken over readings; a peak is
-picked from the profile rows after aggregation, so ranking touches a handful of rows.
+A peak is picked from the profile rows after aggregation, so ranking touches a handful of rows.
 """
 
 from __future__ import annotations
@@ -37,11 +35,6 @@ def filter_cohort(
     return usage.where(cond)
 
 
-def group_mean(df: DataFrame, keys: Sequence[str | Column], col: str = "kwh", name: str = "avg_kwh") -> DataFrame:
-    """Mean of ``col`` per key (nulls ignored; a null key forms its own group)."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(name))
-
-
 def top_per_group(
     df: DataFrame,
     by: Sequence[str],
@@ -61,227 +54,13 @@ def top_per_group(
     return ranked.drop("__rank")
 
 
-def weekday_profile(
-    usage: DataFrame,
-    segments: Sequence[str] = DEFAULT_SEGMENTS,
-    years: Sequence[int] = DEFAULT_YEARS,
-) -> DataFrame:
-    """Mean usage per segment and weekday, Sunday (1) first:
-    ``(segment, day_of_week, weekday_name, avg_kwh)``."""
-    rows = filter_cohort(usage, segments, years)
-    prof = group_mean(rows, [F.col("acorn").alias("segment"), "day_of_week", "weekday_name"])
-    return prof.orderBy("segment", "day_of_week")
-
-
-def peak_weekday(
-    usage: DataFrame,
-    segments: Sequence[str] = DEFAULT_SEGMENTS,
-    years: Sequence[int] = DEFAULT_YEARS,
-) -> DataFrame:
-    """Per segment, the weekday with the highest mean usage; ties go to the lowest weekday."""
-    return peak_of_weekday_profile(weekday_profile(usage, segments, years))
-
-
 def peak_of_weekday_profile(profile: DataFrame) -> DataFrame:
+    """Per segment, the weekday with the highest mean usage; ties go to the lowest weekday."""
     top = top_per_group(profile, ["segment"], [F.desc("avg_kwh"), F.asc("day_of_week")])
     return top.orderBy("segment")
 
 
-def monthly_profile(
-    usage: DataFrame,
-    segments: Sequence[str] | None = DEFAULT_SEGMENTS,
-    years: Sequence[int] = (PROFILE_YEAR,),
-) -> DataFrame:
-    """Mean usage per segment and month, January first: ``(segment, month, month_name, avg_kwh)``."""
-    rows = filter_cohort(usage, segments, years)
-    prof = group_mean(rows, [F.col("acorn").alias("segment"), "month", "month_name"])
-    return prof.orderBy("segment", "month")
-
-
-def peak_month(
-    usage: DataFrame,
-    segments: Sequence[str] = DEFAULT_SEGMENTS,
-    years: Sequence[int] = (PROFILE_YEAR,),
-) -> DataFrame:
-    """Per segment, the month with the highest mean usage; ties go to the lowest month."""
-    return peak_of_monthly_profile(monthly_profile(usage, segments, years))
-
-
 def peak_of_monthly_profile(profile: DataFrame) -> DataFrame:
+    """Per segment, the month with the highest mean usage; ties go to the lowest month."""
     top = top_per_group(profile, ["segment"], [F.desc("avg_kwh"), F.asc("month")])
     return top.orderBy("segment")
-
-
-def selected_months_profile(
-    usage: DataFrame,
-    segments: Sequence[str] = DEFAULT_SEGMENTS,
-    years: Sequence[int] = DEFAULT_YEARS,
-    months: Sequence[int] = QUARTER_MONTHS,
-) -> DataFrame:
-    """Mean usage per segment and month over the chosen months, the years pooled into one mean."""
-    rows = filter_cohort(usage, segments, years, months)
-    return group_mean(rows, [F.col("acorn").alias("segment"), "month", "month_name"])
-
-
-def monthly_profile_pivot(usage: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
-    """One row per segment (every value, null included) with twelve monthly means ``m01``..``m12``.
-
-    Only readings that found a household count. The pivot values are listed up front, so
-    Spark does not run an extra job to discover them.
-    """
-    rows = usage.where(F.col("file").isNotNull() & (F.col("year") == year))
-    months = list(range(1, 13))
-    pivoted = rows.groupBy(F.col("acorn").alias("segment")).pivot("month", months).agg(F.avg("kwh"))
-    return pivoted.select("segment", *[F.col(str(m)).alias(f"m{m:02d}") for m in months])
-
-
-def year_over_year(
-    usage: DataFrame,
-    segments: Sequence[str] = DEFAULT_SEGMENTS,
-    months: Sequence[int] = QUARTER_MONTHS,
-    years: tuple[int, int] = (2013, 2014),
-) -> DataFrame:
-    """Per segment and month, the mean of each of two years side by side, their change and counts."""
-    first, second = years
-    rows = filter_cohort(usage, segments, years, months)
-    agg = rows.groupBy(F.col("acorn").alias("segment"), "month").agg(
-        F.avg(F.when(F.col("year") == first, F.col("kwh"))).alias(f"avg_{first}"),
-        F.avg(F.when(F.col("year") == second, F.col("kwh"))).alias(f"avg_{second}"),
-        F.count_if(F.col("year") == first).alias(f"n_{first}"),
-        F.count_if(F.col("year") == second).alias(f"n_{second}"),
-    )
-    return agg.select(
-        "segment",
-        "month",
-        f"avg_{first}",
-        f"avg_{second}",
-        (F.col(f"avg_{second}") - F.col(f"avg_{first}")).alias("change"),
-        f"n_{first}",
-        f"n_{second}",
-    )
-
-
-def segment_rollup(usage: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
-    """Mean usage per (segment group, segment), per segment group and overall, from readings.
-
-    One ``GROUPING SETS`` aggregation computes all three levels in one pass; ``grouping_id``
-    tells a null that stands for "all" from a null segment value.
-    """
-    rows = usage.where(F.col("file").isNotNull() & (F.col("year") == year))
-    cube = rows.rollup("acorn_grouped", "acorn").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.avg("kwh").alias("avg_kwh"),
-        F.grouping_id().alias("__gid"),
-    )
-    level = F.when(F.col("__gid") == 0, F.lit("segment")).otherwise(F.lit("group"))
-    parts = cube.where(F.col("__gid") < 3).select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
-    # A rollup of no rows has no grand total; a global aggregate always has one.
-    total = joined.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("n_readings"), _mean().alias("avg_kwh"))
-    none = F.lit(None).cast("string")
-    return parts.unionByName(total.select(F.lit("all").alias("level"), none.alias("acorn_grouped"), none.alias("acorn"), "n_readings", "avg_kwh"))
-
-
-# Aggregating before the household join.
-#
-# A mean over readings equals the sum of per-meter sums over the sum of per-meter counts, so
-# readings are first reduced to one row per meter and grouping key (combined map-side, which
-# also collapses a busy meter), and only those rows meet the household register. The
-# shuffle then carries per-meter partial sums instead of every reading.
-
-
-def per_meter_sums(readings: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """``(lclid, *keys, __s, __n, __rows)``: sum and count of non-null ``kwh`` and all rows."""
-    return readings.groupBy("lclid", *keys).agg(
-        F.sum("kwh").alias("__s"), F.count("kwh").alias("__n"), F.count(F.lit(1)).alias("__rows")
-    )
-
-
-def _mean(s: str = "__s", n: str = "__n") -> Column:
-    return F.try_divide(F.sum(s).cast("double"), F.sum(n))
-
-
-def _with_segments(sums: DataFrame, households: DataFrame, segments: Sequence[str] | None, cols=("acorn",)) -> DataFrame:
-    dim = households
-    if segments is not None:
-        dim = dim.where(F.col("acorn").isin(list(segments)))
-    return sums.join(dim.select("lclid", *cols), "lclid")
-
-
-def segment_means(
-    clean: DataFrame,
-    households: DataFrame,
-    keys: Sequence[str],
-    segments: Sequence[str] | None = DEFAULT_SEGMENTS,
-    years: Sequence[int] | None = None,
-    months: Sequence[int] | None = None,
-) -> DataFrame:
-    """Mean ``kwh`` per segment and ``keys`` over cleaned readings whose meter is registered in
-    one of ``segments`` (all segments when ``None``), aggregated before the join."""
-    rows = filter_cohort(clean, None, years, months)
-    joined = _with_segments(per_meter_sums(rows, keys), households, segments)
-    return joined.groupBy(F.col("acorn").alias("segment"), *keys).agg(_mean().alias("avg_kwh"))
-
-
-def weekday_profile_of(clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, years=DEFAULT_YEARS) -> DataFrame:
-    """``weekday_profile`` computed from cleaned readings and the register directly."""
-    prof = segment_means(clean, households, ["day_of_week", "weekday_name"], segments, years)
-    return prof.orderBy("segment", "day_of_week")
-
-
-def monthly_profile_of(clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, years=(PROFILE_YEAR,)) -> DataFrame:
-    """``monthly_profile`` computed from cleaned readings and the register directly."""
-    prof = segment_means(clean, households, ["month", "month_name"], segments, years)
-    return prof.orderBy("segment", "month")
-
-
-def selected_months_profile_of(
-    clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, years=DEFAULT_YEARS, months=QUARTER_MONTHS
-) -> DataFrame:
-    """``selected_months_profile`` computed from cleaned readings and the register directly."""
-    return segment_means(clean, households, ["month", "month_name"], segments, years, months)
-
-
-def monthly_profile_pivot_of(clean: DataFrame, households: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
-    """``monthly_profile_pivot`` from cleaned readings: every segment value of registered meters."""
-    prof = segment_means(clean, households, ["month"], None, (year,))
-    months = list(range(1, 13))
-    pivoted = prof.groupBy("segment").pivot("month", months).agg(F.first("avg_kwh"))
-    return pivoted.select("segment", *[F.col(str(m)).alias(f"m{m:02d}") for m in months])
-
-
-def year_over_year_of(
-    clean: DataFrame, households: DataFrame, segments=DEFAULT_SEGMENTS, months=QUARTER_MONTHS, years: tuple[int, int] = (2013, 2014)
-) -> DataFrame:
-    """``year_over_year`` from cleaned readings, aggregated per meter before the join."""
-    first, second = years
-    rows = filter_cohort(clean, None, years, months)
-    joined = _with_segments(per_meter_sums(rows, ["month", "year"]), households, segments)
-
-    def part(col: str, y: int) -> Column:
-        return F.sum(F.when(F.col("year") == y, F.col(col)))
-
-    agg = joined.groupBy(F.col("acorn").alias("segment"), "month").agg(
-        F.try_divide(part("__s", first).cast("double"), part("__n", first)).alias(f"avg_{first}"),
-        F.try_divide(part("__s", second).cast("double"), part("__n", second)).alias(f"avg_{second}"),
-        F.coalesce(part("__rows", first), F.lit(0)).cast("long").alias(f"n_{first}"),
-        F.coalesce(part("__rows", second), F.lit(0)).cast("long").alias(f"n_{second}"),
-    )
-    return agg.select(
-        "segment", "month", f"avg_{first}", f"avg_{second}",
-        (F.col(f"avg_{second}") - F.col(f"avg_{first}")).alias("change"), f"n_{first}", f"n_{second}",
-    )
-
-
-def segment_rollup_of(clean: DataFrame, households: DataFrame, year: int = PROFILE_YEAR) -> DataFrame:
-    """``segment_rollup`` from cleaned readings, aggregated per meter before the join."""
-    rows = filter_cohort(clean, None, (year,), None)
-    joined = _with_segments(per_meter_sums(rows, []), households, None, ("acorn_grouped", "acorn"))
-    cube = joined.rollup("acorn_grouped", "acorn").agg(
-        F.sum("__rows").cast("long").alias("n_readings"), _mean().alias("avg_kwh"), F.grouping_id().alias("__gid")
-    )
-    level = F.when(F.col("__gid") == 0, F.lit("segment")).otherwise(F.lit("group"))
-    parts = cube.where(F.col("__gid") < 3).select(level.alias("level"), "acorn_grouped", "acorn", "n_readings", "avg_kwh")
-    # A rollup of no rows has no grand total; a global aggregate always has one.
-    total = joined.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("n_readings"), _mean().alias("avg_kwh"))
-    none = F.lit(None).cast("string")
-    return parts.unionByName(total.select(F.lit("all").alias("level"), none.alias("acorn_grouped"), none.alias("acorn"), "n_readings", "avg_kwh"))

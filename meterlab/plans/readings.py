@@ -71,9 +71,9 @@ def clean_readings(raw: DataFrame, truncate: bool = True, fill: bool = True) ->
     return add_calendar(parsed).select(*CLEAN_COLUMNS)
 
 
-def usage(raw: DataFrame, households: DataFrame, truncate: bool = True) -> DataFrame:
+def usage(raw: DataFrame, households: DataFrame, truncate: bool = True, fill: bool = True) -> DataFrame:
     """Cleaned readings with the household columns attached on exact ``lclid`` (left join)."""
-    return join_households(clean_readings(raw, truncate), households, HOUSEHOLD_COLUMNS).select(
+    return join_households(clean_readings(raw, truncate, fill), households, HOUSEHOLD_COLUMNS).select(
         *USAGE_COLUMNS
     )
 

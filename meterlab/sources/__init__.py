@@ -1,6 +1,6 @@
 """Sources and sinks: declared-schema readers, shard-pruned scans and stored tables."""
 
-from meterlab.sources.storage import publish_view, query_view, read_stored, work_dir, write_table
+from meterlab.sources.storage import publish_view, query_view, work_dir, write_table
 from meterlab.sources.tables import (
     ACORN_DETAILS_SCHEMA,
     HOUSEHOLDS_SCHEMA,
@@ -31,7 +31,6 @@ __all__ = [
     "read_acorn_details",
     "read_households",
     "read_readings",
-    "read_stored",
     "read_table",
     "read_weather_daily",
     "read_weather_hourly",

@@ -70,21 +70,12 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a result for SQL and charting, replacing any view of that name."""
     df.createOrReplaceTempView(name)
     return df
 
 
-def publish_stored(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Store a result at ``path`` and name that copy, so the view outlives the tables it came from."""
-    return publish_view(write_table(df, path), name)
-
-
 def query_view(spark: SparkSession, name: str) -> DataFrame:
     """Read a published view back."""
     return spark.table(name)

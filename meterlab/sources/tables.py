@@ -7,11 +7,7 @@ Parquet readers with a declared schema still get column pruning and filter pushd
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import permutations
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -162,27 +158,3 @@ def csv_multi_scan(spark: SparkSession, paths: list[str], schema: StructType) ->
         .schema(schema)
         .csv(list(paths))
     )
-
-
-#: Headers of the original block files, and the names this library uses.
-BLOCK_FILE_COLUMNS = {"LCLid": "lclid", "tstp": "tstp", "energy(kWh/hh)": "energy_kwh_hh"}
-
-
-def block_file_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read original block files: readings as text, with ``block`` taken from each file's name.
-
-    A file may also be a part of a block, in a folder named ``block=<name>``. Columns are found by
-    the header, whose order may differ from file to file: files are read together by their order.
-    """
-    orders = {",".join(order): order for order in permutations(BLOCK_FILE_COLUMNS)}
-    path = F.col("_metadata.file_path")
-    lines = spark.read.text(list(paths), recursiveFileLookup=True).select(F.translate("value", '"', "").alias("header"), path.alias("path"))
-    # One row per file, like the list of files that Spark itself keeps.
-    headers = lines.where(F.col("header").isin(list(orders))).distinct().collect()
-    block = F.coalesce(F.nullif(F.regexp_extract(path, "/block=([^/]+)/", 1), F.lit("")), F.regexp_extract(path, r"([^/]+?)(\.csv)?(\.gz)?$", 1))
-    parts = [spark.createDataFrame([], "lclid string, tstp string, energy_kwh_hh string, block string")]
-    for line, order in orders.items():
-        if files := sorted(r["path"] for r in headers if r["header"] == line):
-            rows = csv_multi_scan(spark, files, StructType([StructField(name, StringType()) for name in order]))
-            parts.append(rows.select(*[F.col(f"`{old}`").alias(new) for old, new in BLOCK_FILE_COLUMNS.items()], block.alias("block")))
-    return reduce(DataFrame.unionByName, parts)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from meterlab.sources.storage import checkpointed
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None. A declared ``schema`` also reads a table to which no row was ever written."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from meterlab.functions import is_half_hour_grid
 from meterlab.operators.dedup import keep_latest
 from meterlab.plans.readings import latest_versions, versions_by
-from meterlab.streaming.merge import applied_batches, record_batches
+from meterlab.streaming.merge import applied_batches, read_if_exists, record_batches
 
 VERSION_COLUMNS = ["lclid", "ts", "kwh", "received_at", "energy_text"]
 DAILY_COLUMNS = ["lclid", "day", "n_readings", "total_kwh", "min_kwh", "max_kwh", "mean_kwh"]
+VERSION_CHANGES = "lclid string, ts timestamp_ntz, kwh double, received_at timestamp_ntz, energy_text string, arrived date"
+DAILY_CHANGES = "lclid string, day date, n_readings long, total_kwh double, min_kwh double, max_kwh double, mean_kwh double, arrived date"
 
 
 def month_key(col: str) -> F.Column:
@@ -77,15 +79,17 @@ def apply_versions(raw: DataFrame, days: list[dt.date], store: str) -> None:
     write_batches(typed, store)
 
 
-def stored_changes(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
-    """The changes in ``store``, up to and including arrival day ``until`` if given."""
-    changes = spark.read.parquet(store)
+def stored_changes(spark: SparkSession, store: str, schema: str, until: dt.date | None = None) -> DataFrame:
+    """The changes in ``store``, up to and including arrival day ``until`` if given; none if nothing was stored yet."""
+    changes = read_if_exists(spark, store, schema)
+    if changes is None:
+        changes = spark.createDataFrame([], schema)
     return changes if until is None else changes.where(F.col("arrived") <= F.lit(until))
 
 
 def readings_as_of(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
     """``(lclid, ts, kwh, received_at)``, one row per meter and half hour, as of an arrival day."""
-    latest = keep_latest(stored_changes(spark, store, until), ["lclid", "ts"], ["received_at", "energy_text"], ["kwh", "received_at"])
+    latest = keep_latest(stored_changes(spark, store, VERSION_CHANGES, until), ["lclid", "ts"], ["received_at", "energy_text"], ["kwh", "received_at"])
     return latest.select("lclid", "ts", "kwh", "received_at")
 
 
@@ -116,7 +120,7 @@ def daily_changes(versions: DataFrame, since: dt.date) -> DataFrame:
 
 def daily_usage_as_of(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
     """The daily usage table as of an arrival day."""
-    latest = keep_latest(stored_changes(spark, store, until), ["lclid", "day"], ["arrived"], DAILY_COLUMNS[2:])
+    latest = keep_latest(stored_changes(spark, store, DAILY_CHANGES, until), ["lclid", "day"], ["arrived"], DAILY_COLUMNS[2:])
     return latest.where(F.col("n_readings") > 0).select(*DAILY_COLUMNS)
 
 
@@ -131,6 +135,6 @@ def daily_usage_upsert(spark: SparkSession, raw: DataFrame, store: str) -> DataF
     pending = pending_days(spark, raw, log)
     if pending:
         apply_versions(raw, list(pending), versions)
-        write_batches(daily_changes(spark.read.parquet(versions), min(pending)), store)
+        write_batches(daily_changes(stored_changes(spark, versions, VERSION_CHANGES), min(pending)), store)
         record_batches(spark, log, list(pending.values()))
     return daily_usage_as_of(spark, store)

@@ -57,6 +57,15 @@ def test_rows_that_arrive_later_on_an_applied_day_are_merged(spark, tmp_path, jo
     assert _rows(job(spark, raw, str(tmp_path / "store")), cols) == _rows(job(spark, raw, str(tmp_path / "fresh")), cols)
 
 
+@pytest.mark.parametrize("job, columns", [(U.upsert_readings, READING), (U.daily_usage_upsert, DAILY)])
+def test_a_table_without_readings_or_valid_times(spark, tmp_path, job, columns):
+    raw = _raw(spark)
+    for name, rows in {"none": raw.limit(0), "no time": raw.where("tstp = 'bad'"), "never received": raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))}.items():
+        store = str(tmp_path / name)
+        assert job(spark, rows, store).count() == 0 and job(spark, rows, store).columns == columns
+        assert job(spark, raw, store).count() > 0
+
+
 def test_replayed_days_change_nothing(spark, tmp_path):
     raw = _raw(spark)
     store = str(tmp_path / "store")

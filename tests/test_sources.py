@@ -5,19 +5,17 @@ number, two pooled Januaries, a tied peak, a junk energy value, an unrequested s
 a daylight-saving gap, a meter with no household and a condition with no temperature.
 """
 
-import datetime as dt
-
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from meterlab.jobs import charts, loading, segments, weather
 from meterlab.plans import profiles as P
 from meterlab.plans import readings as R
+from meterlab.plans import summary as S
 from meterlab.plans import weather as Wp
 from meterlab.sources import storage
 from meterlab.sources import HOUSEHOLDS_SCHEMA, READINGS_SCHEMA, csv_multi_scan, csv_scan
-from meterlab.sources.shards import shard_names
-from meterlab.sources.tables import block_file_scan
+from meterlab.sources.versions import write_version
 
 BLOCKS = {
     "block_0": [
@@ -77,7 +75,7 @@ def _load(spark, files, segments=("ACORN-A", "ACORN-B")):
     folder, paths = files
     households = csv_scan(spark, str(folder / "households.csv"), HOUSEHOLDS_SCHEMA)
     shards = P.filter_cohort(households, segments).select("file").distinct()
-    wanted = [paths[n] for n in shard_names(shards) if n in paths]
+    wanted = [paths[r.file] for r in shards.collect() if r.file in paths]
     return csv_multi_scan(spark, wanted, READINGS_SCHEMA), households
 
 
@@ -98,9 +96,10 @@ def test_profiles_on_golden_blocks(spark, files, truncate):
     assert usage.count() == 12
     filled = [r.kwh for r in usage.where("lclid = 'M3' AND month = 3").collect()]
     assert filled == ([0] if truncate else [1.25])
-    wk = _means(P.weekday_profile(usage, ["ACORN-A", "ACORN-B"]), "weekday_name")
-    mo = _means(P.monthly_profile(usage, ["ACORN-A", "ACORN-B"]), "month_name")
-    q1 = _means(P.selected_months_profile(usage, ["ACORN-A", "ACORN-B"]), "month_name")
+    rows = S.with_segments(S.usage_summary(raw), households, truncate)
+    weekdays, months = S.weekday_profile(rows), S.monthly_profile(rows)
+    wk, mo = _means(weekdays, "weekday_name"), _means(months, "month_name")
+    q1 = _means(S.selected_months_profile(rows), "month_name")
     if truncate:
         assert wk == {("ACORN-A", "Sunday"): 0, ("ACORN-A", "Monday"): 0.5, ("ACORN-A", "Tuesday"): 0,
                       ("ACORN-B", "Sunday"): 2, ("ACORN-B", "Monday"): 2, ("ACORN-B", "Wednesday"): 0}
@@ -112,8 +111,8 @@ def test_profiles_on_golden_blocks(spark, files, truncate):
                       ("ACORN-B", "January"): 2, ("ACORN-B", "February"): 2, ("ACORN-B", "March"): 1.25}
         assert q1 == {("ACORN-A", "January"): 0.666667, ("ACORN-A", "February"): 0.625, ("ACORN-B", "January"): 2,
                       ("ACORN-B", "February"): 2, ("ACORN-B", "March"): 1.25}
-    peak_wk = {r.segment: r.weekday_name for r in P.peak_weekday(usage, ["ACORN-A", "ACORN-B"]).collect()}
-    peak_mo = {r.segment: r.month_name for r in P.peak_month(usage, ["ACORN-A", "ACORN-B"]).collect()}
+    peak_wk = {r.segment: r.weekday_name for r in P.peak_of_weekday_profile(weekdays).collect()}
+    peak_mo = {r.segment: r.month_name for r in P.peak_of_monthly_profile(months).collect()}
     assert peak_wk == {"ACORN-A": "Monday" if truncate else "Sunday", "ACORN-B": "Sunday"}
     assert peak_mo == {"ACORN-A": "February" if truncate else "January", "ACORN-B": "January"}
 
@@ -148,37 +147,10 @@ def test_weather_means_on_golden_blocks(spark, files, align, want):
 def test_reordered_header_fails(spark, tmp_path):
     p = tmp_path / "block_x.csv"
     _csv(p, ["tstp", "lclid", "energy_kwh_hh", "block", "received_at"], [("2013-01-01 00:00:00", "M1", "1", "block_x", "2013-01-02 00:00:00")])
-    with pytest.raises((AnalysisException, PySparkException, Exception)):
+    with pytest.raises(Exception, match="CSV header does not conform to the schema"):
         csv_multi_scan(spark, [str(p)], READINGS_SCHEMA).collect()
 
 
-def test_all_shard_names_are_listed(spark):
-    shards = spark.range(10_500).selectExpr("concat('block_', id) AS file")
-    assert len(shard_names(shards)) == 10_500
-
-
-def test_original_block_files_are_read_under_the_library_names(spark, tmp_path):
-    path = tmp_path / "block_7.csv"
-    _csv(path, ["LCLid", "tstp", "energy(kWh/hh)"], [("M1", "2013-01-01 00:30:00.0000000", " 0.25 ")])
-    row = block_file_scan(spark, [str(path)]).first()
-    assert (row.lclid, row.tstp, row.energy_kwh_hh.strip(), row.block) == ("M1", "2013-01-01 00:30:00.0000000", "0.25", "block_7")
-
-
-def test_block_files_are_stored_by_block_whatever_the_order_of_their_columns(spark, tmp_path):
-    files = tmp_path / "files"
-    files.mkdir()
-    _csv(files / "block_7.csv", ["LCLid", "tstp", "energy(kWh/hh)"], [("M1", "2013-01-01 00:30:00.0000000", " 0.25 "), ("M1", "bad", "Null")])
-    _csv(files / "block_8.csv", ["energy(kWh/hh)", "LCLid", "tstp"], [("1.5", "M2", ""), ("1.5", "M2", "")])
-    stored = loading.import_block_files(spark, str(files), str(tmp_path / "store"))
-    rows = sorted((tuple(r) for r in stored.collect()), key=str)
-    half_past = dt.datetime(2013, 1, 1, 0, 30)
-    assert rows == sorted([("M1", half_past, 0.25, "block_7"), ("M1", None, None, "block_7"), ("M2", None, 1.5, "block_8"), ("M2", None, 1.5, "block_8")], key=str)
-    chosen = stored.where("block = 'block_8'")
-    opened = {r[0] for r in chosen.select("_metadata.file_path").distinct().collect()}
-    assert opened and all("block=block_8" in f for f in opened)
-    assert "PartitionFilters: [isnotnull(block" in chosen._jdf.queryExecution().toString()
-
-
 def test_charts_can_be_read_after_the_usage_table_is_stored_again(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     segments.segment_report(spark, root)
@@ -190,10 +162,27 @@ def test_charts_can_be_read_after_the_usage_table_is_stored_again(spark, data_di
 
 
 def test_rollup_of_no_readings_still_has_its_total(spark, data_dir):
-    clean = R.clean_readings(spark.createDataFrame([], READINGS_SCHEMA), truncate=False)
-    rows = P.segment_rollup_of(clean, loading.read_households(spark, f"{data_dir}/sf0.001")).collect()
+    households = loading.read_households(spark, f"{data_dir}/sf0.001")
+    rows = S.segment_rollup(S.with_segments(S.usage_summary(spark.createDataFrame([], READINGS_SCHEMA)), households, False, ("acorn_grouped", "acorn"))).collect()
     assert [tuple(r) for r in rows] == [("all", None, None, 0, None)]
 
 
 def test_the_work_folder_stays_the_same(spark):
     assert storage.work_dir(spark, "/data/meters") == storage.work_dir(spark, "/data/meters/")
+
+
+def test_profiles_and_reports_read_the_readings_once(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/meter_readings.parquet")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    # Without a stored copy the counter goes up once for each time a reading is used.
+    seen = raw.withColumn("energy_kwh_hh", counted("energy_kwh_hh"))
+    summary = write_version(S.usage_summary(seen), str(tmp_path / "summary"))
+    rows = S.with_segments(summary, loading.read_households(spark, f"{data_dir}/sf0.001"), whole=True)
+    assert segments.build_segment_report(rows, S.weekday_profile(rows), S.monthly_profile(rows), S.selected_months_profile(rows)).count() == 4
+    assert reads.value == raw.count()
