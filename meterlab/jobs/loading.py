@@ -14,7 +14,7 @@ from meterlab.functions import parse_day
 from meterlab.plans import audit as A
 from meterlab.plans import readings as R
 from meterlab.plans.profiles import DEFAULT_SEGMENTS
-from meterlab.sources.storage import stored_path, write_table
+from meterlab.sources.storage import counted, store_by_meter, stored_path, write_table
 from meterlab.sources.tables import (
     read_acorn_details,
     read_households,
@@ -28,16 +28,33 @@ TYPED_READING_COLUMNS = ["lclid", "ts", "kwh", "block", "received_at"]
 def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings partitioned by year and month of their time; bad times quarantined.
 
-    The quarantine keeps the raw row and a reason. Both writes replace their targets.
+    The quarantine keeps the raw row and a reason. Both writes replace their targets. Each write also
+    stores a report of its rows and of the nulls in every column, ``readings_report`` and
+    ``readings_quarantine_report``. Files carry a filter of meter ids, for searches by meter.
     """
     raw = read_readings(spark, root)
     good, bad = A.quarantine_times(raw)
+    bad, bad_report = counted(bad, "quarantined readings")
     write_table(bad, stored_path(spark, root, "readings_quarantine"))
-    typed = R.typed_readings(good).withColumns({"year": F.year("ts"), "month": F.month("ts")})
-    stored = write_table(typed, stored_path(spark, root, "readings"), partition_by=["year", "month"])
+    write_table(bad_report(), stored_path(spark, root, "readings_quarantine_report"))
+    typed, report = counted(R.typed_readings(good), "loaded readings")
+    typed = typed.withColumns({"year": F.year("ts"), "month": F.month("ts")}).hint("rebalance", "year", "month")
+    stored = write_table(typed, stored_path(spark, root, "readings"), partition_by=["year", "month"], find_by="lclid")
+    write_table(report(), stored_path(spark, root, "readings_report"))
     return stored.select(*TYPED_READING_COLUMNS)
 
 
+def readings_by_meter(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated readings with tariff and segment, from tables that are both stored by meter.
+
+    Such tables are joined, and one meter is found, without a shuffle. Later jobs can do the same with the
+    tables ``readings_by_meter`` and ``households_by_meter`` of the session.
+    """
+    readings = store_by_meter(R.dedup_readings(read_readings(spark, root)), stored_path(spark, root, "readings_by_meter"), "readings_by_meter")
+    households = store_by_meter(read_households(spark, root), stored_path(spark, root, "households_by_meter"), "households_by_meter")
+    return readings.join(households, "lclid", "left").select("lclid", "ts", "kwh", "stdortou", "acorn")
+
+
 def ingest_households(spark: SparkSession, root: str) -> DataFrame:
     """The household register as a dimension keyed by meter; repeated meter ids quarantined."""
     good, bad = A.split_households(read_households(spark, root))

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WORK_SUBDIR = "meterlab"
 
@@ -61,15 +64,53 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
+    find_by: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it by default) and return the stored table."""
+    """Write ``df`` as Parquet at ``path`` (replacing it by default) and return the stored table.
+
+    With ``find_by`` files carry a Bloom filter of that column, so that a search for one value skips
+    the parts of files that don't have it, wherever the value lies between others.
+    """
     writer = df.write.mode(mode)
+    if find_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{find_by}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def store_by_meter(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Store ``df`` in one file per group of meters (``lclid``), as table ``name`` of the session.
+
+    Tables stored this way under the same setting of shuffle partitions have the same groups, so a join
+    on the meter moves no rows. Files carry a filter of their meters, for searches. Every run writes a
+    new folder under ``path``.
+    """
+    groups = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt out like the groups, each task writes one file.
+    writer = df.repartition(groups, "lclid").write.mode("overwrite").bucketBy(groups, "lclid").sortBy("lclid")
+    writer.option("parquet.bloom.filter.enabled#lclid", "true").option("path", f"{path}/{uuid.uuid4().hex}").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``df`` to write, and a report to ask for afterwards: ``column_name, n_rows, n_null``.
+
+    The counts are gathered while the rows are written, without another scan.
+    """
+    seen = Observation(name)
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(df.columns)]
+    watched = df.observe(seen, F.count(F.lit(1)).alias("n_rows"), *nulls)
+
+    def report() -> DataFrame:
+        found = seen.get
+        rows = [(c, found["n_rows"], found[f"null_{i}"]) for i, c in enumerate(df.columns)]
+        return df.sparkSession.createDataFrame(rows, "column_name string, n_rows long, n_null long")
+
+    return watched, report
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a result for SQL and charting, replacing any view of that name."""
     df.createOrReplaceTempView(name)
