@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlab.plans import demand as D
 from meterlab.plans import meters as M
 from meterlab.plans import readings as R
 from meterlab.plans import shapes as Sh
-from meterlab.sources.tables import read_households, read_readings
+from meterlab.plans import weather as Wp
+from meterlab.sources.storage import checkpointed
+from meterlab.sources.tables import read_households, read_readings, read_weather_hourly
 
 
 def _shapes(spark: SparkSession, root: str) -> DataFrame:
@@ -33,3 +36,9 @@ def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
 def similar_meters(spark: SparkSession, root: str) -> DataFrame:
     """For each meter, the five meters with the most similar average daily load shape."""
     return Sh.similar_meters(_shapes(spark, root))
+
+
+def hourly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Demand of the average household for each hour of the next day, April to June 2014."""
+    demand = checkpointed(D.hourly_demand(M.hourly_usage(R.grid_readings(read_readings(spark, root)))))
+    return D.hourly_demand_forecast(demand, Wp.weather_dedup(read_weather_hourly(spark, root)))
