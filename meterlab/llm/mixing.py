@@ -78,8 +78,11 @@ def _taken(docs: DataFrame, weights: tuple[float, ...], most: float) -> DataFram
 
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:
-    """``docs`` with ``mix``: size, source_size, target and copies (times that the mix takes it)."""
-    return _taken(docs, weights, most).select("_doc.*", "mix")
+    """``docs`` with ``mix``: size, source_size, target and copies (times that the mix takes it).
+
+    A column of that name is replaced.
+    """
+    return _taken(docs.drop("mix"), weights, most).select("_doc.*", "mix")
 
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_REPEATS) -> DataFrame:

@@ -122,7 +122,11 @@ def trained(texts: list[str], labels: list[int], epochs: int = 12, rate: float =
 
 
 def scored(docs: DataFrame, net: Network, into: str = "score") -> DataFrame:
-    """``docs`` without ``text``, with the probability that each text is good."""
+    """``docs`` without ``text``, with the probability ``into`` that each text is good.
+
+    A column of that name is replaced. Repeated rows are all scored alike; an empty table gives an empty one.
+    """
+    docs = docs.drop(into)
     kept = [c for c in docs.columns if c != "text"]
     schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField(into, T.DoubleType())])
 

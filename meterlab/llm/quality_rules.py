@@ -96,7 +96,8 @@ def limits(docs: DataFrame, few: int = FEW_DOCUMENTS, spreads: float = SPREADS)
     """One row per language and source with the highest rate that each rule accepts.
 
     A limit is the median plus a slack plus ``spreads`` times the distance from the median to
-    the upper quartile. Groups of fewer than ``few`` documents use their language's sketch.
+    the upper quartile. Both quantiles are means of the group's own and its language's, weighed as if
+    ``few`` documents of the language belonged to the group: the larger it is, the more it decides itself.
     """
     groups = saved(_rates(docs).groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in SLACK]))
@@ -104,30 +105,30 @@ def limits(docs: DataFrame, few: int = FEW_DOCUMENTS, spreads: float = SPREADS)
     joined = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def limit(rate: str) -> Column:
-        sketch = F.when(F.col("n") < few, F.col(f"all_{rate}")).otherwise(F.col(rate))
-        at = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        at = lambda q: (F.col("n") * quantile(rate, q) + few * quantile(f"all_{rate}", q)) / (F.col("n") + few)
         return at(0.5) + SLACK[rate] + spreads * (at(0.75) - at(0.5))
 
     return joined.select("lang", "source", *[limit(r).alias(f"max_{r}") for r in SLACK])
 
 
 def judged(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
-    """``docs`` with ``measures``, ``base_failed`` and ``kept``.
+    """``docs`` with ``measures``, ``base_failed`` and ``kept``. Columns of these names are replaced.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent
     of the words in repeated 5-word windows. ``kept``: not ``base_failed``, and no rate above the
     limit of the document's language and source.
     """
-    most = small_side(limits(docs)).select(F.col("lang").alias("_l"), F.col("source").alias("_s"), *[f"max_{r}" for r in SLACK])
+    most = small_side(limits(docs)).select(F.col("lang").alias("_l"), F.col("source").alias("_s"), *[F.col(f"max_{r}").alias(f"_max_{r}") for r in SLACK])
     failed = lambda m: (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
 
     def usual(m: Column) -> Column:
-        within = [m[r] <= F.col(f"max_{r}") for r in SLACK]
+        within = [m[r] <= F.col(f"_max_{r}") for r in SLACK]
         return within[0] & within[1] & within[2]
 
     both = measured(docs).join(most, F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s")))
     return both.withColumns({
-        "base_failed": failed(F.col("measures")), "kept": let(F.col("measures"), lambda m: ~failed(m) & usual(m))}).drop("_l", "_s", *[f"max_{r}" for r in SLACK])
+        "base_failed": failed(F.col("measures")), "kept": let(F.col("measures"), lambda m: ~failed(m) & usual(m))}).drop("_l", "_s", *[f"_max_{r}" for r in SLACK])
 
 
 def passing(docs: DataFrame) -> DataFrame:

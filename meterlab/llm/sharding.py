@@ -102,11 +102,12 @@ def _size(docs: DataFrame) -> Column:
 
 
 def sharded(docs: DataFrame, shards: int | None = None, capacity: int | None = None) -> DataFrame:
-    """``docs`` with ``shard``, from 0.
+    """``docs`` with ``shard``, from 0. A column of that name is replaced.
 
     Give the number of ``shards``, which then come out nearly equal in bytes, or the ``capacity``
     in bytes, for as few shards as this packing needs.
     """
+    docs = docs.drop("shard")
     key = F.md5(F.coalesce(docs["text"], F.lit("")))
     groups = saved(docs.select(key.alias("key"), _size(docs).alias("size")).groupBy("key").agg(F.sum("size").alias("size")))
     total = groups.agg(F.sum("size")).first()[0] or 0

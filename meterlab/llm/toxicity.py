@@ -128,7 +128,11 @@ def learned(texts: Iterable[str], labels: Iterable[int], exceptions: Iterable[st
 
 
 def scored(docs: DataFrame, lexicon: Lexicon, into: str = "score") -> DataFrame:
-    """``docs`` without ``text``, with the probability that each text is toxic."""
+    """``docs`` without ``text``, with the probability ``into`` that each text is toxic.
+
+    A column of that name is replaced. Repeated rows are all scored alike; an empty table gives an empty one.
+    """
+    docs = docs.drop(into)
     kept = [c for c in docs.columns if c != "text"]
     schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField(into, T.DoubleType())])
 

@@ -55,11 +55,12 @@ def trained(labelled: DataFrame, regularisation: float = 0.01) -> tuple[list[flo
 
 
 def judged(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]] = ()) -> DataFrame:
-    """``pages`` with ``host, path, rule, verdict, block_score``.
+    """``pages`` with ``host, path, rule, verdict, block_score``. Columns of these names are replaced.
 
     ``rules`` are pairs such as ``("block", "example.org/es/")``. A rule holds for its host and all
     subdomains of it where the path begins as the rule's; of those that fit, the longest decides.
     """
+    pages = pages.drop("host", "path", "rule", "verdict", "block_score")
     weights, intercept = trained(labelled)
     by_bucket = F.split(F.lit(" ".join(map(repr, weights))), " ").cast("array<double>")
     out = pages.withColumn("_site", host_and_path(F.col("url")))
