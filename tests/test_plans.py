@@ -2,7 +2,9 @@
 
 import pytest
 
-from meterlab.jobs import loading, meters, segments, weather
+from meterlab.jobs import blocks, loading, meters, segments, weather
+from meterlab.plans import summary as S
+from meterlab.sources.blocks import store_by_block
 
 
 @pytest.fixture
@@ -34,10 +36,11 @@ def test_weather_is_broadcast_and_readings_pruned(spark, data_dir, plan):
     assert "received_at" not in text
 
 
-def test_segment_scan_pushes_block_filter(spark, data_dir, plan):
-    df = loading.segment_readings_scan(spark, f"{data_dir}/sf0.001")
-    text = plan(df)
-    assert "PushedFilters: [In(block" in text or "IsNotNull(block), In(block" in text
+def test_segment_scan_skips_the_folders_of_other_blocks(spark, data_dir, plan, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    store_by_block(loading.read_readings(spark, root), str(tmp_path / "store"))
+    text = plan(blocks.segment_readings_scan(spark, str(tmp_path / "store"), loading.read_households(spark, root)))
+    assert "dynamicpruningexpression(block" in text and "BroadcastHashJoin" in text
 
 
 def test_top_k_limits_before_shuffle(spark, data_dir, plan):
@@ -46,7 +49,9 @@ def test_top_k_limits_before_shuffle(spark, data_dir, plan):
 
 
 def test_profiles_aggregate_before_the_register_join(spark, data_dir, plan):
-    text = plan(segments.weekday_profile(spark, f"{data_dir}/sf0.001"))
+    root = f"{data_dir}/sf0.001"
+    summary = S.usage_summary(loading.read_readings(spark, root))
+    text = plan(S.weekday_profile(S.with_segments(summary, loading.read_households(spark, root), whole=True)))
     join_at = text.index("HashJoin")
     # The per-meter partial sums are computed below the join, not above it only.
     assert "HashAggregate" in text[join_at:] or "SortAggregate" in text[join_at:]
