@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.plans import demand as D
 from meterlab.plans import meters as M
+from meterlab.plans import neighbours as N
 from meterlab.plans import readings as R
 from meterlab.plans import shapes as Sh
 from meterlab.plans import weather as Wp
@@ -35,7 +36,7 @@ def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_meters(spark: SparkSession, root: str) -> DataFrame:
     """For each meter, the five meters with the most similar average daily load shape."""
-    return Sh.similar_meters(_shapes(spark, root))
+    return N.similar_meters(_shapes(spark, root))
 
 
 def hourly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:

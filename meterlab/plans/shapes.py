@@ -150,88 +150,3 @@ def next_day_forecast(daily: DataFrame, start: str = "2014-06-01", end: str = "2
     middle = (F.get("recent", F.floor((n - 1) / 2).cast("int")) + F.get("recent", F.floor(n / 2).cast("int"))) / 2
     forecast = F.lit(weight) * F.col("naive_kwh") + F.lit(1.0 - weight) * F.coalesce(middle, "naive_kwh")
     return rows.select("lclid", "day", forecast.alias("forecast_kwh"), F.col("kwh").alias("actual_kwh"), "naive_kwh")
-
-
-def _dot(a: str, b: str) -> F.Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def similar_meters(shapes: DataFrame, k: int = 5, per_bucket: int = 64) -> DataFrame:
-    """For each meter, the ``k`` meters with the most similar load shape (cosine), exactly.
-
-    Shapes become unit vectors; the angle between two of them is a metric, so a meter's
-    angle ``a`` to a fixed pivot (the uniform shape) bounds the angle between meters from
-    below: ``|a_x - a_y| <= angle(x, y)``. Meters are placed in buckets of ``a`` sized to hold
-    about ``per_bucket`` meters each.
-
-    1. Each meter is compared with the meters of its own and the two neighbouring buckets;
-       its ``k``-th best angle there is an upper bound ``r`` of its true ``k``-th best.
-    2. Every meter whose pivot angle lies within ``r`` of its own is a candidate (the bound
-       above shows no true neighbour lies outside); the exact top ``k`` is taken from them,
-       ties broken by the neighbour's id.
-
-    Only pairs inside these bands are formed, never all pairs of meters. Returns
-    ``(lclid, rank, neighbour, similarity)``.
-    """
-    full = complete_shapes(shapes)
-    norm = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda acc, v: acc + v * v))
-    unit = full.withColumn("__n", norm).select(
-        "lclid", F.transform("profile", lambda v: v / F.col("__n")).alias("u")
-    )
-    pivot = 1.0 / (HALF_HOURS_PER_DAY ** 0.5)
-    cos_pivot = F.aggregate("u", F.lit(0.0), lambda acc, v: acc + v * F.lit(pivot))
-    points = unit.withColumn("a", F.acos(F.least(F.greatest(cos_pivot, F.lit(-1.0)), F.lit(1.0))))
-    stats = points.agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("lo"), F.max("a").alias("hi")).first()
-    if not stats["n"]:
-        return spark_empty_neighbours(shapes)
-    n_buckets = max(1, stats["n"] // per_bucket)
-    width = max((stats["hi"] - stats["lo"]) / n_buckets, 1e-9)
-    bucket = F.floor((F.col("a") - F.lit(stats["lo"])) / F.lit(width)).cast("long")
-    points = checkpointed(points.withColumn("b", bucket))
-
-    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.join(right, "b").where(F.col("lclid") != F.col("nb"))
-        return joined.withColumn("sim", _dot("u", "nu"))
-
-    right = points.select(F.col("lclid").alias("nb"), F.col("u").alias("nu"), F.col("a").alias("na"), "b")
-
-    # 1. Upper bound of each meter's k-th best angle from the neighbouring buckets.
-    near = points.select("lclid", "u", "a", F.explode(F.sequence(F.col("b") - 1, F.col("b") + 1)).alias("b"))
-    first = pairs(near, right)
-    kth = (
-        top_per_group_rows(first, k)
-        .groupBy("lclid")
-        .agg(F.count(F.lit(1)).alias("m"), F.min("sim").alias("kth_sim"))
-    )
-    bound = kth.select(
-        "lclid",
-        F.when(F.col("m") >= k, F.acos(F.least(F.col("kth_sim"), F.lit(1.0))) + F.lit(1e-9))
-        .otherwise(F.lit(3.2))
-        .alias("r"),
-    )
-
-    # 2. Exact top k among every meter within the band of its bound.
-    banded = points.join(bound, "lclid", "left").withColumn("r", F.coalesce("r", F.lit(3.2)))
-    lo_b = F.floor((F.col("a") - F.col("r") - F.lit(stats["lo"])) / F.lit(width)).cast("long")
-    hi_b = F.floor((F.col("a") + F.col("r") - F.lit(stats["lo"])) / F.lit(width)).cast("long")
-    reach = banded.select(
-        "lclid", "u", "a", "r",
-        F.explode(F.sequence(F.greatest(lo_b, F.lit(0)), F.least(hi_b, F.lit(n_buckets)))).alias("b"),
-    )
-    second = pairs(reach, right).where(F.abs(F.col("na") - F.col("a")) <= F.col("r"))
-    best = top_per_group_rows(second, k)
-    return best.select(
-        "lclid", F.col("__rank").cast("int").alias("rank"), F.col("nb").alias("neighbour"), F.col("sim").alias("similarity")
-    )
-
-
-def top_per_group_rows(pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` most similar neighbours per meter (ties by neighbour id), with ``__rank``."""
-    w = Window.partitionBy("lclid").orderBy(F.desc("sim"), F.asc("nb"))
-    return pairs.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= k)
-
-
-def spark_empty_neighbours(shapes: DataFrame) -> DataFrame:
-    return shapes.select(
-        "lclid", F.lit(0).alias("rank"), F.col("lclid").alias("neighbour"), F.lit(0.0).alias("similarity")
-    ).limit(0)
