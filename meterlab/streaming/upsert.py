@@ -2,8 +2,9 @@
 
 Arriving readings are applied in batches, one per calendar day of ``received_at``. Both tables are
 kept as changes, partitioned by the day they arrived, and reading a table takes the latest change of
-every key. A batch only ever writes its own partition, however old the readings in it are, many
-pending days are applied by one write, and the table can be read as of any day.
+every key, starting from a snapshot (``meterlab.streaming.snapshots``). A batch only ever writes its
+own partition, however old the readings in it are, many pending days are applied by one write, and the
+table can be read as of any day.
 
 Each applied day is recorded in a batch log with its number of rows and its latest arrival, so a
 restart resumes after the last recorded day, and a day that has received more rows since is
@@ -21,11 +22,14 @@ from meterlab.functions import is_half_hour_grid
 from meterlab.operators.dedup import keep_latest
 from meterlab.plans.readings import latest_versions, versions_by
 from meterlab.streaming.merge import applied_batches, read_if_exists, record_batches
+from meterlab.streaming.snapshots import SNAPSHOT_DAYS, ChangeTable, rows_as_of, snapshot_if_due
 
 VERSION_COLUMNS = ["lclid", "ts", "kwh", "received_at", "energy_text"]
 DAILY_COLUMNS = ["lclid", "day", "n_readings", "total_kwh", "min_kwh", "max_kwh", "mean_kwh"]
-VERSION_CHANGES = "lclid string, ts timestamp_ntz, kwh double, received_at timestamp_ntz, energy_text string, arrived date"
-DAILY_CHANGES = "lclid string, day date, n_readings long, total_kwh double, min_kwh double, max_kwh double, mean_kwh double, arrived date"
+VERSION_CHANGES = "lclid string, ts timestamp_ntz, kwh double, received_at timestamp_ntz, energy_text string"
+DAILY_CHANGES = "lclid string, day date, n_readings long, total_kwh double, min_kwh double, max_kwh double, mean_kwh double"
+READINGS = ChangeTable(VERSION_CHANGES, ("lclid", "ts"), ("received_at", "energy_text"), ("kwh", "received_at"))
+DAILY_USAGE = ChangeTable(DAILY_CHANGES, ("lclid", "day"), ("arrived",), tuple(DAILY_COLUMNS[2:]))
 
 
 def month_key(col: str) -> F.Column:
@@ -79,27 +83,22 @@ def apply_versions(raw: DataFrame, days: list[dt.date], store: str) -> None:
     write_batches(typed, store)
 
 
-def stored_changes(spark: SparkSession, store: str, schema: str, until: dt.date | None = None) -> DataFrame:
-    """The changes in ``store``, up to and including arrival day ``until`` if given; none if nothing was stored yet."""
-    changes = read_if_exists(spark, store, schema)
-    if changes is None:
-        changes = spark.createDataFrame([], schema)
-    return changes if until is None else changes.where(F.col("arrived") <= F.lit(until))
-
-
 def readings_as_of(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
     """``(lclid, ts, kwh, received_at)``, one row per meter and half hour, as of an arrival day."""
-    latest = keep_latest(stored_changes(spark, store, VERSION_CHANGES, until), ["lclid", "ts"], ["received_at", "energy_text"], ["kwh", "received_at"])
-    return latest.select("lclid", "ts", "kwh", "received_at")
+    return rows_as_of(spark, store, READINGS, until)
 
 
-def upsert_readings(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
-    """Apply every pending arrival day to the versions at ``store``; return the current readings."""
+def upsert_readings(spark: SparkSession, raw: DataFrame, store: str, snapshot_days: int = SNAPSHOT_DAYS) -> DataFrame:
+    """Apply every pending arrival day to the versions at ``store``; return the current readings.
+
+    After every ``snapshot_days`` applied days the whole table is stored as a snapshot.
+    """
     log = store + "__batches"
     pending = pending_days(spark, raw, log)
     if pending:
         apply_versions(raw, list(pending), store)
         record_batches(spark, log, list(pending.values()))
+        snapshot_if_due(spark, store, READINGS, snapshot_days)
     return readings_as_of(spark, store)
 
 
@@ -120,21 +119,24 @@ def daily_changes(versions: DataFrame, since: dt.date) -> DataFrame:
 
 def daily_usage_as_of(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
     """The daily usage table as of an arrival day."""
-    latest = keep_latest(stored_changes(spark, store, DAILY_CHANGES, until), ["lclid", "day"], ["arrived"], DAILY_COLUMNS[2:])
-    return latest.where(F.col("n_readings") > 0).select(*DAILY_COLUMNS)
+    return rows_as_of(spark, store, DAILY_USAGE, until).where(F.col("n_readings") > 0).select(*DAILY_COLUMNS)
 
 
-def daily_usage_upsert(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
+def daily_usage_upsert(spark: SparkSession, raw: DataFrame, store: str, snapshot_days: int = SNAPSHOT_DAYS) -> DataFrame:
     """Apply every pending arrival day to the daily usage table at ``store``; return the table.
 
     Only the meter-days that a batch touches are computed again, from the versions kept at
     ``store + "__versions"``. If a day before the last applied one has changed, the batches after it
-    are computed again too, since each holds its meter-days as of its own day.
+    are computed again too, since each holds its meter-days as of its own day. After every
+    ``snapshot_days`` applied days the whole table is stored as a snapshot.
     """
     versions, log = store + "__versions", store + "__batches"
     pending = pending_days(spark, raw, log)
     if pending:
         apply_versions(raw, list(pending), versions)
-        write_batches(daily_changes(stored_changes(spark, versions, VERSION_CHANGES), min(pending)), store)
+        known = read_if_exists(spark, versions, f"{VERSION_CHANGES}, arrived date")
+        if known is not None:
+            write_batches(daily_changes(known, min(pending)), store)
         record_batches(spark, log, list(pending.values()))
+        snapshot_if_due(spark, store, DAILY_USAGE, snapshot_days)
     return daily_usage_as_of(spark, store)

@@ -11,6 +11,7 @@ from meterlab.sources.tables import READINGS_SCHEMA
 from meterlab.streaming import jobs as S
 from meterlab.streaming import upsert as U
 from meterlab.streaming.merge import read_if_exists
+from meterlab.streaming.snapshots import newest_snapshot
 
 
 def _raw(spark):
@@ -88,6 +89,32 @@ def test_daily_upsert_equals_daily_usage_as_of_every_arrival_day(spark, tmp_path
         assert _rows(U.daily_usage_as_of(spark, store, day), DAILY) == _rows(M.daily_usage(so_far), DAILY)
 
 
+@pytest.mark.parametrize("job, as_of, full, columns", [
+    (U.upsert_readings, U.readings_as_of, R.dedup_readings, READING),
+    (U.daily_usage_upsert, U.daily_usage_as_of, lambda raw: M.daily_usage(R.grid_readings(raw)), DAILY),
+])
+def test_snapshots_leave_the_table_right_as_of_every_arrival_day(spark, tmp_path, job, as_of, full, columns):
+    raw, store = _raw(spark), str(tmp_path / "store")
+    received = F.to_date("received_at")
+    days = sorted({r[0] for r in raw.select(received).collect()})
+    late = raw.where("lclid = 'm2' AND hour(received_at) = 1").where(received == F.lit(days[1]))
+    without_late = raw.exceptAll(late)
+    job(spark, without_late.where(received <= F.lit(days[2])), store, snapshot_days=2)
+    assert newest_snapshot(spark, store)["day"] == days[2]
+    # One more day is read on top of the snapshot.
+    part = without_late.where(received <= F.lit(days[3]))
+    assert _rows(job(spark, part, store, snapshot_days=2), columns) == _rows(full(part), columns)
+    assert newest_snapshot(spark, store)["day"] == days[2]
+    # Rows of a day that the snapshot covers arrive later: it no longer fits.
+    part = raw.where(received <= F.lit(days[3]))
+    assert _rows(job(spark, part, store, snapshot_days=99), columns) == _rows(full(part), columns)
+    assert newest_snapshot(spark, store) is None
+    job(spark, raw, store, snapshot_days=1)
+    assert newest_snapshot(spark, store)["day"] == days[-1] and newest_snapshot(spark, store, days[-2]) is None
+    for day in days:
+        assert _rows(as_of(spark, store, day), columns) == _rows(full(raw.where(received <= F.lit(day))), columns)
+
+
 def test_stream_restart_resumes_without_duplicates(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     work = str(tmp_path / "work")
