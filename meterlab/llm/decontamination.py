@@ -3,9 +3,10 @@
 Every benchmark item is compared with windows of its own length in words. Windows are placed where
 a document shares a shingle with an item. A 64-bit SimHash of the weighted words of each window is
 looked up in a multi-index: fingerprints are cut into one block more than the radius, so one within
-the radius agrees in a block at least. A similar passage can lie beyond the radius, so every window
-is also taken that has as many shingles of its item as the similarity needs. What is found is
-verified by the exact similarity of the shingles, weighted by how often they occur.
+the radius agrees in a block at least. The radius is small, which keeps blocks long and lookups
+selective. Passages that were changed more lie beyond it, so every window is also taken that has as
+many shingles of its item as the similarity needs. What is found is verified by the exact similarity
+of the shingles, weighted by how often they occur.
 
 Items are taken in sets of bounded size, each held by every task while it passes over the
 documents. Letters A-Z count as a-z. Null or empty texts and items match nothing. Extra columns of
@@ -26,7 +27,7 @@ from meterlab.llm.shingles import SHINGLE_WORDS
 from meterlab.llm.text import RangeHash, flat, lowered, slices, word_bounds, word_codes
 
 SIMILARITY = 0.75
-RADIUS = 15
+RADIUS = 3
 #: Bytes of items that a task holds at once.
 SET_BYTES = 8 << 20
 _SHIFTS = [np.uint64(i * 64 // (RADIUS + 1)) for i in range(RADIUS + 1)]

@@ -33,6 +33,8 @@ LOOKALIKES = {
 }
 STEM = (4, 12)
 MIN_LOG_ODDS = 3.0
+#: Toxic texts that must have a stem, however many others there are, so words of rare languages count too.
+MIN_TEXTS = 4
 PHRASE_WORDS = 2
 
 
@@ -106,9 +108,8 @@ def learned(texts: Iterable[str], labels: Iterable[int], exceptions: Iterable[st
         words = set(text.split())
         seen[y].update({w[:k] for w in words for k in range(STEM[0], min(len(w), STEM[1]) + 1)})
     odds = lambda s: math.log((seen[1][s] + 0.5) / (n[1] + 1) * (n[0] + 1) / (seen[0][s] + 0.5))
-    enough = max(4, 0.02 * n[1])
     weights = {}
-    for stem in sorted((s for s, k in seen[1].items() if k >= enough and odds(s) >= MIN_LOG_ODDS), key=len):
+    for stem in sorted((s for s, k in seen[1].items() if k >= MIN_TEXTS and odds(s) >= MIN_LOG_ODDS), key=len):
         if not any(stem[:k] in weights for k in range(STEM[0], len(stem))):
             weights[stem] = round(odds(stem) / MIN_LOG_ODDS, 3)
     lexicon = Lexicon(weights)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,6 +220,39 @@ def test_every_similar_passage_is_found():
     assert all(like >= 0.75 and begin == 1 for like, begin in found.values())
 
 
+def test_passages_equal_a_comparison_of_all_windows():
+    r = random.Random(4)
+    items = [[r.choice(WORDS) for _ in range(r.randrange(3, 40))] for _ in range(40)]
+    texts = []
+    for x in items * 3:
+        changed = [r.choice(WORDS) if r.random() < 0.03 else w for w in x]
+        texts.append([*(r.choice(WORDS) for _ in range(r.randrange(6))), *changed, *(r.choice(WORDS) for _ in range(r.randrange(6)))])
+    column = decontamination.pa.array([" ".join(t) for t in texts])
+    found = decontamination.Items(list(range(40)), [" ".join(x) for x in items]).matches(*decontamination.flat(column))
+    alike = lambda t, x: max(decontamination.similarity(t[i : i + len(x)], x) for i in range(max(1, len(t) - len(x) + 1)))
+    expected = {(i, j) for i, t in enumerate(texts) for j, x in enumerate(items) if alike(t, x) >= 0.75}
+    assert len(expected) > 60 and expected <= set(found)
+    assert all(like >= 0.75 for like, _ in found.values())
+
+
+def test_fingerprint_lookups_are_selective_and_miss_none_within_the_radius():
+    r = np.random.default_rng(2)
+    items = decontamination.Items(list(range(3000)), [" ".join(map(str, r.integers(0, 10**6, 30))) for _ in range(3000)])
+    sizes = np.array([len(v) for v in items.blocks.values()])
+    assert (sizes**2).sum() / 3000 < 0.01 * 3000  # items that the lookup of an item returns
+    flips = np.array([np.bitwise_or.reduce(np.uint64(1) << r.choice(64, decontamination.RADIUS, replace=False).astype(np.uint64)) for _ in range(3000)])
+    assert {(i, i) for i in range(3000)} <= set(items.near(items.prints ^ flips))
+
+
+def test_toxic_words_of_a_rare_language_are_learned():
+    r = random.Random(6)
+    text = lambda: " ".join(r.choice(WORDS) for _ in range(20))
+    # Made-up words stand for toxic ones: one in 492 texts, the other in 8.
+    texts = [text() + " dreadful"] * 492 + [text() + " scheusslich"] * 8 + [text() for _ in range(1500)]
+    lexicon = toxicity.learned(texts, [1] * 500 + [0] * 1500)
+    assert lexicon.score("so scheusslich") > 0.5 and lexicon.score("so dreadful") > 0.5 and lexicon.score(text()) < 0.5
+
+
 def test_classifiers_on_texts_they_have_not_seen(docs):
     r = random.Random(5)
     text = lambda bad, n: " ".join(r.choice(WORDS) + ("%%%" if bad else "") for _ in range(n))
