@@ -58,3 +58,11 @@ def test_meters_visit_only_cells_that_can_hold_a_match(spark):
     unit = df.selectExpr("lclid", "transform(profile, v -> v / sqrt(aggregate(profile, 0D, (t, x) -> t + x * x))) AS shape")
     placed, centres = N.in_cells(unit, 50)
     assert N.visits(N.with_reach(placed, 5), centres).count() < 0.5 * 400 * len(centres)
+
+
+def test_a_meter_moves_at_most_once_for_every_block(spark):
+    df = spark.createDataFrame(_shapes(spark, 1, 400, 5.0), SCHEMA)  # spread evenly, so few cells can be skipped
+    unit = df.selectExpr("lclid", "transform(profile, v -> v / sqrt(aggregate(profile, 0D, (t, x) -> t + x * x))) AS shape")
+    placed, centres = N.in_cells(unit, 7)
+    assert len(centres) > 50
+    assert N.visits(N.with_reach(placed, 5), centres).count() <= 16 * 400
