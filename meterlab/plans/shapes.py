@@ -56,7 +56,8 @@ def meter_load_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter
     ``distance`` is the Euclidean distance of the meter's shape to its cluster centre.
     """
     log_rel = F.transform("rel", lambda v: F.log(F.greatest(v, F.lit(0.0)) + 0.05))
-    data = profiles.withColumn("shape", log_rel).withColumn("features", array_to_vector("shape"))
+    # Shapes are saved once: every round of k-means and the assignment read them.
+    data = checkpointed(profiles.select("lclid", "n_readings", log_rel.alias("shape"))).withColumn("features", array_to_vector("shape"))
     if data.limit(2).count() < 2:
         return data.select("lclid", F.lit(0).alias("cluster"), "n_readings", F.lit(0.0).alias("distance"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol).fit(data)
@@ -72,15 +73,18 @@ def robust_profiles(grid: DataFrame) -> DataFrame:
     """Per meter: ``n_readings``, ``median`` and ``p90`` of its readings, and ``rel``, the
     median of each half hour of the day divided by the overall median (1 where the meter never
     reported that half hour). Medians come from mergeable approximate-percentile sketches, so
-    a busy meter is combined map-side like any other."""
-    slot = half_hour_of_day("ts")
-    per_slot = grid.groupBy("lclid", slot.alias("slot")).agg(F.percentile_approx("kwh", 0.5, 1000).alias("m"))
-    per_meter = grid.groupBy("lclid").agg(
-        F.percentile_approx("kwh", [0.5, 0.9], 1000).alias("q"), F.count(F.lit(1)).alias("n_readings")
+    a busy meter is combined map-side like any other. One pass over ``grid`` gives both the
+    half hours and the whole meter."""
+    rows = grid.select("lclid", half_hour_of_day("ts").alias("slot"), "kwh")
+    levels = rows.groupingSets([["lclid", "slot"], ["lclid"]], "lclid", "slot").agg(
+        F.percentile_approx("kwh", [0.5, 0.9], 1000).alias("q"), F.count(F.lit(1)).alias("n"), F.grouping("slot").alias("whole")
     )
+    whole = F.col("whole") == 1
     # At most 48 entries per meter, so collecting a meter's slots into one map is bounded.
-    slots = per_slot.groupBy("lclid").agg(F.map_from_entries(F.collect_list(F.struct("slot", "m"))).alias("slots"))
-    joined = per_meter.join(slots, "lclid").withColumns(
+    slots = F.collect_list(F.when(~whole, F.struct("slot", F.col("q")[0].alias("m"))))
+    joined = levels.groupBy("lclid").agg(
+        F.map_from_entries(slots).alias("slots"), F.first(F.when(whole, F.col("q")), ignorenulls=True).alias("q"), F.max(F.when(whole, F.col("n"))).alias("n_readings")
+    ).withColumns(
         {"median": F.greatest(F.col("q")[0], F.lit(1e-3)), "p90": F.greatest(F.col("q")[1], F.lit(1e-3))}
     )
     rel = F.transform(
