@@ -171,7 +171,8 @@ def stream_hourly_segment_load(spark: SparkSession, root: str, work: str, househ
         timely = batch.where(
             ts.isNotNull() & (epoch_micros("received_at") - epoch_micros(ts) <= IGNORE_AFTER_MICROS)
         )
-        versions = latest_versions(timely).withColumn("ym", month_key("ts"))
+        # The merge and the touched hours both read the batch's versions, which are worked out once.
+        versions = checkpointed(latest_versions(timely).withColumn("ym", month_key("ts")))
         merge_partitions(spark, versions_store, versions, "ym", keep_latest_versions)
         hours = checkpointed(versions.select(hour_start("ts").alias("hour_ts")).distinct())
         months = [r[0] for r in hours.select(month_key("hour_ts")).distinct().collect()]
@@ -179,8 +180,9 @@ def stream_hourly_segment_load(spark: SparkSession, root: str, work: str, househ
             return
         stored = spark.read.parquet(versions_store).where(F.col("ym").isin(months))
         usable = stored.where(is_half_hour_grid("ts") & F.col("kwh").isNotNull())
-        in_hours = usable.withColumn("hour_ts", hour_start("ts")).join(hours, "hour_ts", "left_semi")
-        fresh = (
+        # One row per hour of the span, so every task can hold them.
+        in_hours = usable.withColumn("hour_ts", hour_start("ts")).join(F.broadcast(hours), "hour_ts", "left_semi")
+        fresh = checkpointed(
             in_hours.join(groups, "lclid", "left")
             .groupBy("hour_ts", "acorn_grouped")
             .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("kwh").alias("total_kwh"))
