@@ -110,9 +110,10 @@ def daily_changes(versions: DataFrame, since: dt.date) -> DataFrame:
     grid = versions.where(is_half_hour_grid("ts")).withColumn("day", F.to_date("ts"))
     touched = grid.where(F.col("arrived") >= F.lit(since)).select("lclid", "day", F.col("arrived").alias("batch")).distinct()
     known = grid.join(touched, ["lclid", "day"]).where(F.col("arrived") <= F.col("batch"))
-    latest = keep_latest(known, ["batch", "lclid", "ts"], ["received_at", "energy_text"], ["kwh"])
+    # The join gathers the readings of a meter-day. With the day among the keys they stay where they are.
+    latest = keep_latest(known, ["lclid", "day", "batch", "ts"], ["received_at", "energy_text"], ["kwh"])
     total, n = F.sum("kwh"), F.count("kwh")
-    return latest.groupBy("lclid", F.to_date("ts").alias("day"), F.col("batch").alias("arrived")).agg(
+    return latest.groupBy("lclid", "day", F.col("batch").alias("arrived")).agg(
         n.alias("n_readings"), total.alias("total_kwh"), F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh"),
         F.try_divide(total, n).alias("mean_kwh"))
 
