@@ -65,11 +65,15 @@ def rows_as_of(spark: SparkSession, store: str, table: ChangeTable, until: dt.da
     snapshot = newest_snapshot(spark, store, until)
     if snapshot is None:
         return keep_latest(changes, table.keys, table.order, table.values).select(*table.keys, *table.values)
-    newer = keep_latest(changes.where(F.col("arrived") > F.lit(snapshot["day"])), table.keys, table.order, table.values)
+    stored = spark.read.parquet(snapshot["folder"])
+    later = changes.where(F.col("arrived") > F.lit(snapshot["day"]))
+    if later.isEmpty():
+        return stored  # no row has to move
+    newer = keep_latest(later, table.keys, table.order, table.values)
     newer = newer.select(*table.keys, *table.values)
     changed = newer.select(*[F.col(k).alias(f"changed_{k}") for k in table.keys])
     same = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in table.keys]
-    return spark.read.parquet(snapshot["folder"]).join(changed, same, "left_anti").unionByName(newer)
+    return stored.join(changed, same, "left_anti").unionByName(newer)
 
 
 def snapshot_if_due(spark: SparkSession, store: str, table: ChangeTable, every: int = SNAPSHOT_DAYS) -> bool:

@@ -14,6 +14,7 @@ applied again. Replaying a day replaces its partition by the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from meterlab.plans.readings import latest_versions, versions_by
 from meterlab.streaming.merge import applied_batches, read_if_exists, record_batches
 from meterlab.streaming.snapshots import SNAPSHOT_DAYS, ChangeTable, rows_as_of, snapshot_if_due
 
+#: Rows of one arrival day that a task sorts and writes, about.
+TASK_ROWS = 2_000_000
 VERSION_COLUMNS = ["lclid", "ts", "kwh", "received_at", "energy_text"]
 DAILY_COLUMNS = ["lclid", "day", "n_readings", "total_kwh", "min_kwh", "max_kwh", "mean_kwh"]
 VERSION_CHANGES = "lclid string, ts timestamp_ntz, kwh double, received_at timestamp_ntz, energy_text string"
@@ -77,10 +80,21 @@ def write_batches(changes: DataFrame, store: str) -> None:
     rows.option("partitionOverwriteMode", "dynamic").parquet(store)
 
 
-def apply_versions(raw: DataFrame, days: list[dt.date], store: str) -> None:
-    """Store the latest version per meter and half hour of each of the given arrival days."""
-    typed = versions_by(rows_received(raw, days).withColumn("arrived", F.to_date("received_at")), ["arrived"])
-    write_batches(typed, store)
+def apply_versions(raw: DataFrame, days: list[dt.date], store: str, largest: int = 0) -> None:
+    """Store the latest version per meter and half hour of each of the given arrival days.
+
+    Rows move once, to the task that writes their day. ``largest`` is the number of rows of the largest
+    day; a day of more than ``TASK_ROWS`` is shared by several tasks, each with its own meters.
+    """
+    shares = F.lit(largest // TASK_ROWS + 1)
+    rows = rows_received(raw, days).withColumns({"arrived": F.to_date("received_at"), "share": F.pmod(F.xxhash64("lclid"), shares)})
+    typed = versions_by(rows, ["arrived", "share"], gathered=True).drop("share")
+    typed.write.mode("overwrite").partitionBy("arrived").option("partitionOverwriteMode", "dynamic").parquet(store)
+
+
+def largest_day(entries: Iterable[str]) -> int:
+    """The greatest number of rows that log entries of arrival days name."""
+    return max(int(entry.split("rows=")[1].split()[0]) for entry in entries)
 
 
 def readings_as_of(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
@@ -96,7 +110,7 @@ def upsert_readings(spark: SparkSession, raw: DataFrame, store: str, snapshot_da
     log = store + "__batches"
     pending = pending_days(spark, raw, log)
     if pending:
-        apply_versions(raw, list(pending), store)
+        apply_versions(raw, list(pending), store, largest_day(pending.values()))
         record_batches(spark, log, list(pending.values()))
         snapshot_if_due(spark, store, READINGS, snapshot_days)
     return readings_as_of(spark, store)
@@ -134,7 +148,7 @@ def daily_usage_upsert(spark: SparkSession, raw: DataFrame, store: str, snapshot
     versions, log = store + "__versions", store + "__batches"
     pending = pending_days(spark, raw, log)
     if pending:
-        apply_versions(raw, list(pending), versions)
+        apply_versions(raw, list(pending), versions, largest_day(pending.values()))
         known = read_if_exists(spark, versions, f"{VERSION_CHANGES}, arrived date")
         if known is not None:
             write_batches(daily_changes(known, min(pending)), store)
