@@ -98,7 +98,8 @@ def stream_dedup_readings(spark: SparkSession, root: str, work: str) -> DataFram
             seen = existing.where(F.col("received_date").isin(dates))
             cond = [rows[c].eqNullSafe(seen[c]) for c in cols]
             rows = rows.join(seen, cond, "left_anti")
-        rows.write.mode("append").partitionBy("received_date").parquet(target)
+        # Gathered by arrival date, a date becomes a few files instead of one from every task.
+        rows.hint("rebalance", "received_date").write.mode("append").partitionBy("received_date").parquet(target)
 
     run_to_end(readings_stream(spark, root), f"{work}/checkpoints/stream_dedup_readings", handle)
     return _read_or_empty(spark, target, READINGS_SCHEMA).select(*cols)
