@@ -3,9 +3,9 @@
 A plain ``Window.partitionBy("lclid").orderBy("ts")`` sends all rows of one meter to one
 task; a single busy meter can hold a large share of all rows, so that task would dominate
 the job. The operators here partition by (meter, time bucket) instead. Inside a bucket the
-neighbour comes from ``lag``/``lead``; for the first (or last) row of a bucket it comes from a
-small side table holding one summary row per (meter, bucket), whose size is bounded by the
-time span rather than by the number of readings.
+neighbour comes from ``lag``/``lead``; for the first (or last) row of a bucket it is the edge row of
+the bucket beside it, which joins the bucket as a guest. There is one guest per (meter, bucket), so
+their number is bounded by the time span rather than by the number of readings.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def with_neighbour(
     neighbour exists.
 
     Rows are partitioned by ``keys`` and ``floor(order_col / bucket_width)``; the neighbour
-    across a bucket boundary is found from one summary row per (key, bucket), ordered over
-    buckets. Every task therefore handles one bucket of one key, never a whole key.
+    across a bucket boundary comes along as a guest row of the bucket. Every task therefore handles
+    one bucket of one key, never a whole key, and the rows move once.
     """
     if direction not in ("previous", "next"):
         raise ValueError(f"unknown direction {direction!r}")
@@ -47,30 +47,23 @@ def with_neighbour(
     carry = [c for c in carry if c != order_col]
     cols = [order_col, *carry]
     bucket = "__bucket"
-    # The rows feed three branches below; saving them once to the checkpoint folder keeps
-    # the upstream scan and shuffles from running three times.
+    # The rows feed two branches below; saving them once to the checkpoint folder keeps
+    # the upstream scan and shuffles from running twice.
     bucketed = checkpointed(df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width))))
 
+    # One row per (key, bucket), its last row (for "previous") or its first (for "next"), is the guest of
+    # the bucket after (or before) it.
+    previous = direction == "previous"
+    edge = F.max_by if previous else F.min_by
+    edges = bucketed.groupBy(*keys, bucket).agg(
+        (F.max if previous else F.min)(order_col).alias(order_col), *[edge(c, order_col).alias(c) for c in carry])
+    beside = (F.lead if previous else F.lag)(bucket).over(Window.partitionBy(*keys).orderBy(bucket))
+    guests = edges.withColumn(bucket, beside).where(F.col(bucket).isNotNull()).withColumn("__guest", F.lit(True))
+
     inner = Window.partitionBy(*keys, bucket).orderBy(order_col)
-    step = F.lag if direction == "previous" else F.lead
-    within = bucketed.withColumns({f"{prefix}{c}": step(c).over(inner) for c in cols})
-
-    # One row per (key, bucket): its last row (for "previous") or its first row (for "next").
-    edge_agg = F.max if direction == "previous" else F.min
-    edges = bucketed.groupBy(*keys, bucket).agg(edge_agg(F.struct(*cols)).alias("__edge"))
-    over_buckets = Window.partitionBy(*keys).orderBy(bucket)
-    edges = edges.select(*keys, bucket, step("__edge").over(over_buckets).alias("__across"))
-
-    boundary = F.col(f"{prefix}{order_col}").isNull()
-    settled = within.where(~boundary)
-    at_edge = (
-        within.where(boundary)
-        .drop(*[f"{prefix}{c}" for c in cols])
-        .join(edges, [*keys, bucket], "left")
-        .withColumns({f"{prefix}{c}": F.col(f"__across.{c}") for c in cols})
-        .drop("__across")
-    )
-    return settled.unionByName(at_edge).drop(bucket)
+    step = F.lag if previous else F.lead
+    both = bucketed.withColumn("__guest", F.lit(False)).unionByName(guests, allowMissingColumns=True)
+    return both.withColumns({f"{prefix}{c}": step(c).over(inner) for c in cols}).where(~F.col("__guest")).drop(bucket, "__guest")
 
 
 def runs_of_consecutive(

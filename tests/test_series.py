@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from counting import watched
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import MICROS_PER_HALF_HOUR
@@ -78,6 +79,13 @@ def test_gap_fill_interpolation_matches_brute_force(spark):
     assert not got
 
 
+def test_gap_fill_interpolation_works_out_the_readings_once(spark):
+    rows = [("m", dt.datetime(2013, 1, 1 + i // 10, i % 10), float(i)) for i in range(50)]
+    grid, seen = watched(spark.createDataFrame(rows, "lclid string, ts timestamp_ntz, kwh double"))
+    assert M.gap_fill_interpolation(grid).where("NOT filled").count() == len(rows)
+    assert seen.value == len(rows)
+
+
 def test_weather_half_hourly_matches_brute_force(spark):
     # Made-up hourly weather with a missing hour and a repeated hour.
     raw = [
