@@ -14,7 +14,7 @@ from meterlab.functions import parse_day
 from meterlab.plans import audit as A
 from meterlab.plans import readings as R
 from meterlab.plans.profiles import DEFAULT_SEGMENTS
-from meterlab.sources.storage import counted, store_by_meter, stored_path, write_table
+from meterlab.sources.storage import counted, small_tasks, store_by_meter, stored_path, write_table
 from meterlab.sources.tables import (
     read_acorn_details,
     read_households,
@@ -39,7 +39,8 @@ def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     write_table(bad_report(), stored_path(spark, root, "readings_quarantine_report"))
     typed, report = counted(R.typed_readings(good), "loaded readings")
     typed = typed.withColumns({"year": F.year("ts"), "month": F.month("ts")}).hint("rebalance", "year", "month")
-    stored = write_table(typed, stored_path(spark, root, "readings"), partition_by=["year", "month"], find_by="lclid")
+    with small_tasks(spark):
+        stored = write_table(typed, stored_path(spark, root, "readings"), partition_by=["year", "month"], find_by="lclid")
     write_table(report(), stored_path(spark, root, "readings_report"))
     return stored.select(*TYPED_READING_COLUMNS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlab.functions import epoch_micros, hour_start, is_half_hour_grid, parse_reading_time
 from meterlab.functions.calendar import MICROS_PER_DAY, MICROS_PER_HOUR
-from meterlab.sources.storage import checkpointed
+from meterlab.sources.storage import checkpointed, small_tasks
 from meterlab.sources.tables import READINGS_SCHEMA, table_path
 from meterlab.streaming.merge import merge_partitions, read_if_exists
 from meterlab.streaming.upsert import keep_latest_versions, latest_versions, month_key
@@ -99,7 +99,8 @@ def stream_dedup_readings(spark: SparkSession, root: str, work: str) -> DataFram
             cond = [rows[c].eqNullSafe(seen[c]) for c in cols]
             rows = rows.join(seen, cond, "left_anti")
         # Gathered by arrival date, a date becomes a few files instead of one from every task.
-        rows.hint("rebalance", "received_date").write.mode("append").partitionBy("received_date").parquet(target)
+        with small_tasks(rows.sparkSession):
+            rows.hint("rebalance", "received_date").write.mode("append").partitionBy("received_date").parquet(target)
 
     run_to_end(readings_stream(spark, root), f"{work}/checkpoints/stream_dedup_readings", handle)
     return _read_or_empty(spark, target, READINGS_SCHEMA).select(*cols)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from meterlab.functions import is_half_hour_grid
 from meterlab.operators.dedup import keep_latest
 from meterlab.plans.readings import latest_versions, versions_by
+from meterlab.sources.storage import small_tasks
 from meterlab.streaming.merge import applied_batches, read_if_exists, record_batches
 from meterlab.streaming.snapshots import SNAPSHOT_DAYS, ChangeTable, rows_as_of, snapshot_if_due
 
@@ -77,7 +78,8 @@ def write_batches(changes: DataFrame, store: str) -> None:
     Rows are spread over tasks by arrival day, so a day becomes a few files of good size.
     """
     rows = changes.hint("rebalance", "arrived").write.mode("overwrite").partitionBy("arrived")
-    rows.option("partitionOverwriteMode", "dynamic").parquet(store)
+    with small_tasks(changes.sparkSession):
+        rows.option("partitionOverwriteMode", "dynamic").parquet(store)
 
 
 def apply_versions(raw: DataFrame, days: list[dt.date], store: str, largest: int = 0) -> None:

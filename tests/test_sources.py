@@ -171,6 +171,20 @@ def test_the_work_folder_stays_the_same(spark):
     assert storage.work_dir(spark, "/data/meters") == storage.work_dir(spark, "/data/meters/")
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting, None)
+    # Digests hardly compress: one month of about 30 MB.
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    time, none = F.lit("2013-01-01 00:00:00.0000000"), F.lit(None)
+    rows = spark.range(0, 600_000, 1, 8).select(digest.alias("lclid"), time.alias("tstp"), F.lit("1").alias("energy_kwh_hh"), F.lit("b").alias("block"), none.cast("timestamp_ntz").alias("received_at"))
+    rows.write.parquet(str(tmp_path / "meter_readings.parquet"))
+    spark.createDataFrame(HOUSEHOLDS, HOUSEHOLDS_SCHEMA).write.parquet(str(tmp_path / "households.parquet"))
+    stored = segments.store_usage(spark, str(tmp_path))
+    assert stored.count() == 600_000 and 2 <= len(stored.inputFiles()) <= 6
+    assert spark.conf.get(setting, None) == before
+
+
 def test_profiles_and_reports_read_the_readings_once(spark, data_dir, tmp_path):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/meter_readings.parquet")
     reads = spark.sparkContext.accumulator(0)
