stream_hourly_segment_load: merge arriving versions into stored ones by a join

Symptom: On 0.09 GB of readings the stream shuffled 413 MB. More than half of it was the merge into the versions store, which gathered the batch a second time even when nothing was stored yet.
Evidence: The event log shows two full shuffles of the readings, one to find the latest version in the batch and one to group the same unique rows again with an empty store.
Fix: keep_latest_versions joins the stored and arriving versions, which are unique per meter and half hour, instead of grouping their union. With an empty store Spark drops the join, so no row moves. Null meter ids still match each other.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2056 -> 1389 s, shuffle 4.40 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.33 GB, longest task 65 -> 36 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8072 -> 7542 s, shuffle 26.32 -> 11.42 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 9.10 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1490 -> 1259 s, shuffle 3.78 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.30 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -28,7 +28,6 @@ from meterlab.streaming.snapshots import SNAPSHOT_DAYS, ChangeTable, rows_as_of,
 
 #: Rows of one arrival day that a task sorts and writes, about.
 TASK_ROWS = 2_000_000
-VERSION_COLUMNS = ["lclid", "ts", "kwh", "received_at", "energy_text"]
 DAILY_COLUMNS = ["lclid", "day", "n_readings", "total_kwh", "min_kwh", "max_kwh", "mean_kwh"]
 VERSION_CHANGES = "lclid string, ts timestamp_ntz, kwh double, received_at timestamp_ntz, energy_text string"
 DAILY_CHANGES = "lclid string, day date, n_readings long, total_kwh double, min_kwh double, max_kwh double, mean_kwh double"
@@ -42,15 +41,22 @@ def month_key(col: str) -> F.Column:
 
 
 def keep_latest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Combine stored and arriving versions, keeping the latest per (lclid, ts)."""
-    both = current.unionByName(updates)
-    latest = keep_latest(
-        both,
-        ["lclid", "ts"],
-        ["received_at", "energy_text"],
-        ["kwh", "received_at", "energy_text", "ym"],
-    )
-    return latest.select(*VERSION_COLUMNS, "ym")
+    """Combine stored and arriving versions, keeping the latest per (lclid, ts).
+
+    Each side must have one row per (lclid, ts), so a join finds the two to compare. While nothing is
+    stored, Spark drops the join and no row moves.
+    """
+    stored, arriving = current.alias("stored"), updates.alias("arriving")
+    same = F.col("stored.lclid").eqNullSafe(F.col("arriving.lclid")) & (F.col("stored.ts") == F.col("arriving.ts"))
+
+    def version(side: str) -> F.Column:
+        return F.struct(*[F.col(f"{side}.{c}") for c in ("received_at", "energy_text", "kwh")])
+
+    # Nulls are lowest, so a version that only one side has is the greatest.
+    latest = F.greatest(version("stored"), version("arriving"))
+    keys = [F.coalesce(f"stored.{c}", f"arriving.{c}").alias(c) for c in ("lclid", "ts", "ym")]
+    both = stored.join(arriving, same, "full_outer").select(*keys, latest.alias("latest"))
+    return both.select("lclid", "ts", "latest.kwh", "latest.received_at", "latest.energy_text", "ym")
 
 
 def pending_days(spark: SparkSession, raw: DataFrame, log_path: str) -> dict[dt.date, str]:
