stream_ingest_readings: work out arriving versions once per batch

Symptom: A batch of 8.1 million readings was read three times: for the quarantine, to list the months it touches, and for the merge.
Evidence: The event log shows three stages that scan and parse the whole batch. The second one only finds the months, because merge_partitions evaluated its lazy updates twice.
Fix: merge_partitions saves the updates first and uses the saved rows for the list of months, the merge and its caller. A first merge reads no stored file, so its result is written without being saved again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1099 -> 994 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.81 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6544 -> 5036 s, shuffle 11.41 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 23.45 -> 18.00 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1215 -> 956 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.72 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -173,9 +173,8 @@ def stream_hourly_segment_load(spark: SparkSession, root: str, work: str, househ
         timely = batch.where(
             ts.isNotNull() & (epoch_micros("received_at") - epoch_micros(ts) <= IGNORE_AFTER_MICROS)
         )
-        # The merge and the touched hours both read the batch's versions, which are worked out once.
-        versions = checkpointed(latest_versions(timely).withColumn("ym", month_key("ts")))
-        merge_partitions(spark, versions_store, versions, "ym", keep_latest_versions)
+        versions = latest_versions(timely).withColumn("ym", month_key("ts"))
+        versions = merge_partitions(spark, versions_store, versions, "ym", keep_latest_versions)
         hours = checkpointed(versions.select(hour_start("ts").alias("hour_ts")).distinct())
         months = [r[0] for r in hours.select(month_key("hour_ts")).distinct().collect()]
         if not months:

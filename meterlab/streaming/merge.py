@@ -1,9 +1,9 @@
 """Merging changes into stored Parquet tables, partition by partition.
 
 Without a transactional table format, a merge rewrites only the partitions an update
-touches: it reads those partitions of the target, combines them with the update, saves the
-result to the checkpoint folder (cutting the lineage to the files about to be replaced) and
-overwrites just those partitions (``partitionOverwriteMode=dynamic``). Combining functions
+touches: it saves the update to the checkpoint folder, reads those partitions of the target,
+combines them with the update, saves the result too (cutting the lineage to the files about to be
+replaced) and overwrites just those partitions (``partitionOverwriteMode=dynamic``). Combining functions
 are idempotent (for example "keep the latest version"), so replaying a batch after a crash
 leaves the table unchanged.
 """
@@ -38,27 +38,30 @@ def merge_partitions(
     updates: DataFrame,
     partition_col: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
+) -> DataFrame:
     """Rewrite the partitions of ``target_path`` touched by ``updates`` with ``combine(current, updates)``.
 
     ``current`` holds the target's rows in the touched partitions (empty on the first merge);
-    ``combine`` must return rows with the target's columns, ``partition_col`` included.
+    ``combine`` must return rows with the target's columns, ``partition_col`` included. Returns
+    ``updates`` as saved, so that neither the merge nor its caller works them out again.
     """
+    updates = checkpointed(updates)
     touched = touched_partitions(updates, partition_col)
     if not touched:
-        return
+        return updates
     existing = read_if_exists(spark, target_path)
     if existing is None:
-        current = updates.limit(0)
+        merged = combine(updates.limit(0), updates)  # reads no file of the target
     else:
         current = existing.where(F.col(partition_col).isin(touched)).select(*updates.columns)
-    merged = checkpointed(combine(current, updates.select(*updates.columns)))
+        merged = checkpointed(combine(current, updates))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(target_path)
     )
+    return updates
 
 
 def applied_batches(spark: SparkSession, log_path: str) -> set[str]:
